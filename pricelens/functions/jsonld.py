@@ -10,12 +10,18 @@ standard ``json`` module.  Everything around it stays in the JVM.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PRODUCT_TYPE = T.StructType(
     [
         T.StructField("block_pos", T.IntegerType()),

@@ -16,8 +16,12 @@ from pricelens.defaults import REQUIRED_CHART_COLUMNS, REQUIRED_RAW_COLUMNS
 from pricelens.functions.numbers import parse_price
 from pricelens.functions.text import normalize_key, tidy_product_name
 from pricelens.functions.volume import parse_volume
+from pricelens.functions.html import jsonld_bodies, visible_text
+from pricelens.functions.jsonld import jsonld_products
 from pricelens.operators import clean as C
+from pricelens.operators import extract as X
 from pricelens.operators import reports as R
+from pricelens.sources import pages as P
 from pricelens.sources.catalog import source_catalog as flatten_catalog
 from pricelens.sources.csv import read_listings_csv, scan_text_listings, write_csv
 from pricelens.sources.tables import new_output_dir, read_table
@@ -214,3 +218,177 @@ def quarantine_rejected_listings(spark: SparkSession, data_dir: str) -> DataFram
 
 def drop_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.drop_reason_breakdown(raw_text(spark, data_dir))
+
+
+# ---------------------------------------------------------------- pages and extraction
+
+
+class NoSourcesError(RuntimeError):
+    """The catalog has no enabled source page."""
+
+
+class EmptyExtractionError(RuntimeError):
+    """Extraction gave no listing row."""
+
+
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "retail_catalog")
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "collected_pages")
+
+
+def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.scanned_sources(_catalog(spark, data_dir), X.page_candidates(_pages(spark, data_dir)))
+
+
+def _features_once(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
+    """Selected feature columns, one row per distinct page."""
+    return X.page_features(_pages(spark, data_dir)).select("page_id", *cols).dropDuplicates(["page_id"])
+
+
+def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten_catalog(_catalog(spark, data_dir))
+
+
+def route_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.route_pages(_pages(spark, data_dir))
+
+
+def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.page_scan(_catalog(spark, data_dir), _pages(spark, data_dir))
+
+
+def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.orphan_pages(_catalog(spark, data_dir), _pages(spark, data_dir))
+
+
+def failed_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.failed_page_report(_catalog(spark, data_dir), _pages(spark, data_dir))
+
+
+def html_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = _pages(spark, data_dir).where(F.col("html").isNotNull())
+    return pages.select("page_id", visible_text(F.col("html")).alias("text")).dropDuplicates(["page_id"])
+
+
+def jsonld_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = _pages(spark, data_dir).where(F.col("html").isNotNull())
+    blocks = pages.select("page_id", jsonld_bodies(F.col("html")).alias("bodies")).dropDuplicates(["page_id"])
+    return blocks.select("page_id", F.posexplode("bodies").alias("p0", "body")).select(
+        "page_id", (F.col("p0") + 1).cast("int").alias("block_pos"), "body"
+    )
+
+
+def _products(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = _pages(spark, data_dir).where(F.col("html").isNotNull())
+    prods = pages.select(
+        "page_id", jsonld_products(jsonld_bodies(F.col("html"))).alias("products")
+    ).dropDuplicates(["page_id"])
+    return prods.select("page_id", F.explode("products").alias("p"))
+
+
+def jsonld_products_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _products(spark, data_dir).select(
+        "page_id",
+        F.col("p.block_pos").alias("block_pos"),
+        F.col("p.prod_pos").alias("prod_pos"),
+        F.col("p.name").alias("name"),
+        F.col("p.offers").alias("offers"),
+    )
+
+
+def offer_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _products(spark, data_dir).where(F.col("p.usable")).select(
+        "page_id",
+        F.col("p.block_pos").alias("block_pos"),
+        F.col("p.prod_pos").alias("prod_pos"),
+        F.col("p.name").alias("name"),
+        F.col("p.price_text").alias("price_text"),
+        parse_price(F.col("p.price_text")).alias("price"),
+    )
+
+
+def text_price_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = _features_once(spark, data_dir, ["route", "pairs"])
+    return (
+        feats.where(F.col("route") == "static")
+        .select("page_id", F.posexplode("pairs").alias("p0", "p"))
+        .select(
+            "page_id",
+            (F.col("p0") + 1).cast("int").alias("pair_pos"),
+            F.col("p.name").alias("name"),
+            F.col("p.price_text").alias("price_text"),
+        )
+    )
+
+
+def text_chunk_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = _features_once(spark, data_dir, ["route", "chunks"])
+    return (
+        feats.where(F.col("route") == "static")
+        .select("page_id", F.explode("chunks").alias("c"))
+        .select(
+            "page_id",
+            F.col("c.chunk_pos").cast("int").alias("chunk_pos"),
+            F.col("c.name").alias("name"),
+            F.col("c.price_text").alias("price_text"),
+        )
+    )
+
+
+def rendered_line_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = _features_once(spark, data_dir, ["lines"])
+    return feats.select("page_id", F.explode("lines").alias("l")).select(
+        "page_id",
+        F.col("l.line_no").cast("int").alias("line_no"),
+        F.col("l.name").alias("name"),
+        F.col("l.price_text").alias("price_text"),
+    )
+
+
+def union_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.union_candidates(_scanned(spark, data_dir))
+
+
+def raw_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.raw_listing_rows(_scanned(spark, data_dir))
+
+
+def dedup_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.dedup_page(_scanned(spark, data_dir))
+
+
+def extracted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extraction with its two failure checks (no enabled source, no row)."""
+    catalog = _catalog(spark, data_dir)
+    if flatten_catalog(catalog).where(F.col("url").isNotNull()).isEmpty():
+        raise NoSourcesError("the catalog has no enabled source page")
+    listings = X.extract_listings(X.scanned_sources(catalog, X.page_candidates(_pages(spark, data_dir))))
+    return listings
+
+
+def save_raw_snapshot(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
+    """Write extracted rows with their order column as the raw snapshot; fail when empty."""
+    written = _written_parquet(spark, X.with_order_column(listings), path)
+    if written.isEmpty():
+        raise EmptyExtractionError("extraction gave no listing row")
+    return written
+
+
+def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract raw listings, write them as the raw snapshot (with ``seq``), return them."""
+    out = new_output_dir(spark, "extract_listings")
+    snapshot = save_raw_snapshot(spark, extracted(spark, data_dir), f"{out}/raw_listings")
+    return snapshot.drop("seq")
+
+
+def source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalog, pages = _catalog(spark, data_dir), _pages(spark, data_dir)
+    listings = X.extract_listings(X.scanned_sources(catalog, X.page_candidates(pages)))
+    return X.source_yield(catalog, pages, listings)
+
+
+def method_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.method_yield(_scanned(spark, data_dir))
