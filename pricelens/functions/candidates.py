@@ -43,13 +43,12 @@ def text_pairs(text: Column, keyword: str = KEYWORD) -> Column:
     """Every keyword-then-amount pair, left to right without overlap.
 
     Returns ``array<struct<name, price_text>>``; empty when none match.
+    ``text`` should be a column (not an expression), as it is scanned twice.
     """
     pat = F.lit(pair_pattern(keyword))
     names = F.regexp_extract_all(text, pat, 1)
     prices = F.regexp_extract_all(text, pat, 2)
-    return F.transform(
-        names, lambda n, i: F.struct(n.alias("name"), F.get(prices, i).alias("price_text"))
-    )
+    return F.arrays_zip(names.alias("name"), prices.alias("price_text"))
 
 
 def text_chunks(text: Column, keyword: str = KEYWORD) -> Column:
@@ -84,22 +83,30 @@ def split_lines(text: Column) -> Column:
     return F.split(text, _LINE_BREAK, -1)
 
 
-def rendered_pairs(text: Column, keyword: str = KEYWORD, look_ahead: int = 4) -> Column:
+def rendered_pairs(lines: Column, keyword: str = KEYWORD, look_ahead: int = 4) -> Column:
     """Pair each line holding ``keyword`` with the first currency line among the next ones.
 
-    A currency line holds ``₡`` or ``CRC`` (case-sensitive), optional white
-    space and a digit.  Returns ``array<struct<line_no, name, price_text>>``.
+    ``lines`` is a column holding the page's lines (see ``split_lines``).  A
+    currency line holds ``₡`` or ``CRC`` (case-sensitive), optional white
+    space and a digit.  Each line is zipped with the ``look_ahead`` lines
+    after it, so the array is read a fixed number of times per page.
+    Returns ``array<struct<line_no, name, price_text>>``.
     """
-    lines = split_lines(text)
     price_line = rf"(?U)(?:₡|CRC){WS}*[0-9]"
+    size = F.size(lines)
+    ahead = [F.slice(lines, k + 1, size).alias(f"next{k}") for k in range(1, look_ahead + 1)]
+    zipped = F.arrays_zip(lines.alias("line"), *ahead)
+
+    def first_price(s: Column) -> Column:
+        options = [
+            F.when(s[f"next{k}"].rlike(price_line), s[f"next{k}"]) for k in range(1, look_ahead + 1)
+        ]
+        return F.coalesce(*options)
+
     numbered = F.transform(
-        lines,
-        lambda line, i: F.struct(
-            (i + 1).alias("line_no"),
-            line.alias("line"),
-            F.get(
-                F.filter(F.slice(lines, i + 2, look_ahead), lambda x: x.rlike(price_line)), 0
-            ).alias("price_line"),
+        zipped,
+        lambda s, i: F.struct(
+            (i + 1).alias("line_no"), s["line"].alias("line"), first_price(s).alias("price_line")
         ),
     )
     hits = F.filter(

@@ -60,14 +60,20 @@ def visible_text(html: Column) -> Column:
     return F.array_join(F.filter(cleaned, lambda n: n != ""), " ")
 
 
-def jsonld_bodies(html: Column) -> Column:
-    """Raw bodies of the ``application/ld+json`` script elements, in page order."""
-    body = F.regexp_replace(html, _COMMENT, " ")
+def without_comments(html: Column) -> Column:
+    """The page with its comments blanked out (so commented-out scripts are not elements)."""
+    return F.regexp_replace(html, _COMMENT, " ")
+
+
+def jsonld_bodies(body: Column) -> Column:
+    """Raw bodies of the ``application/ld+json`` script elements, in page order.
+
+    ``body`` is a column holding the page without comments (``without_comments``);
+    it is scanned twice.
+    """
     attrs = F.regexp_extract_all(body, F.lit(_SCRIPT), 1)
     contents = F.regexp_extract_all(body, F.lit(_SCRIPT), 2)
-    scripts = F.transform(
-        attrs, lambda a, i: F.struct(a.alias("attrs"), F.get(contents, i).alias("body"))
-    )
+    scripts = F.arrays_zip(attrs.alias("attrs"), contents.alias("body"))
     return F.transform(
         F.filter(scripts, lambda s: s["attrs"].rlike(_JSONLD_TYPE)), lambda s: s["body"]
     )

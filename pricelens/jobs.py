@@ -16,11 +16,14 @@ from pricelens.defaults import REQUIRED_CHART_COLUMNS, REQUIRED_RAW_COLUMNS
 from pricelens.functions.numbers import parse_price
 from pricelens.functions.text import normalize_key, tidy_product_name
 from pricelens.functions.volume import parse_volume
-from pricelens.functions.html import jsonld_bodies, visible_text
+from pricelens.functions.html import jsonld_bodies, visible_text, without_comments
 from pricelens.functions.jsonld import jsonld_products
 from pricelens.operators import clean as C
 from pricelens.operators import extract as X
+from pricelens.operators import history as H
+from pricelens.operators import indicators as I
 from pricelens.operators import reports as R
+from pricelens.plans import market as M
 from pricelens.sources import pages as P
 from pricelens.sources.catalog import source_catalog as flatten_catalog
 from pricelens.sources.csv import read_listings_csv, scan_text_listings, write_csv
@@ -275,7 +278,10 @@ def html_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jsonld_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir).where(F.col("html").isNotNull())
-    blocks = pages.select("page_id", jsonld_bodies(F.col("html")).alias("bodies")).dropDuplicates(["page_id"])
+    bare = pages.select("page_id", without_comments(F.col("html")).alias("bare"))
+    blocks = bare.select("page_id", jsonld_bodies(F.col("bare")).alias("bodies")).dropDuplicates(
+        ["page_id"]
+    )
     return blocks.select("page_id", F.posexplode("bodies").alias("p0", "body")).select(
         "page_id", (F.col("p0") + 1).cast("int").alias("block_pos"), "body"
     )
@@ -283,9 +289,11 @@ def jsonld_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir).where(F.col("html").isNotNull())
-    prods = pages.select(
-        "page_id", jsonld_products(jsonld_bodies(F.col("html"))).alias("products")
-    ).dropDuplicates(["page_id"])
+    bare = pages.select("page_id", without_comments(F.col("html")).alias("bare"))
+    bodies = bare.select("page_id", jsonld_bodies(F.col("bare")).alias("bodies"))
+    prods = bodies.select("page_id", jsonld_products(F.col("bodies")).alias("products")).dropDuplicates(
+        ["page_id"]
+    )
     return prods.select("page_id", F.explode("products").alias("p"))
 
 
@@ -392,3 +400,132 @@ def source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def method_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.method_yield(_scanned(spark, data_dir))
+
+
+# ---------------------------------------------------------------- end-to-end runs
+
+
+def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, clean and write every report output from the saved raw listings."""
+    out = new_output_dir(spark, "market_report")
+    return M.market_report(spark, raw_text(spark, data_dir), _catalog(spark, data_dir), out)
+
+
+def replay_saved_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the raw listings as CSV, reload the file, then produce every report output."""
+    out = new_output_dir(spark, "replay_saved_raw")
+    raw = read_table(spark, data_dir, "raw_listings")
+    return M.replay_saved_raw(spark, raw, _catalog(spark, data_dir), out)
+
+
+def charts_from_saved_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the chart tables from a saved clean listings CSV; returns the histogram."""
+    out = new_output_dir(spark, "charts_from_saved_clean")
+    return M.charts_from_saved_clean(spark, raw_text(spark, data_dir), _catalog(spark, data_dir), out)
+
+
+def full_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract listings, save the raw snapshot, then produce every report output from it."""
+    out = new_output_dir(spark, "full_market_run")
+    snapshot = save_raw_snapshot(spark, extracted(spark, data_dir), f"{out}/raw_listings")
+    report = M.market_report(spark, snapshot, _catalog(spark, data_dir), f"{out}/reports")
+    raw_row = spark.createDataFrame([("raw_listings", snapshot.count())], "output string, rows bigint")
+    return raw_row.unionByName(report)
+
+
+# ---------------------------------------------------------------- indicators
+
+
+def _indicator_inputs(spark: SparkSession, data_dir: str):
+    return (
+        read_table(spark, data_dir, "indicator_responses"),
+        read_table(spark, data_dir, "indicator_list"),
+    )
+
+
+def indicator_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses, names = _indicator_inputs(spark, data_dir)
+    return I.indicator_xml_scan(responses, names)
+
+
+def indicator_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses, names = _indicator_inputs(spark, data_dir)
+    return I.indicator_range(I.indicator_xml_scan(responses, names), names)
+
+
+def union_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-indicator observation tables of the listed codes, combined by column name."""
+    responses, names = _indicator_inputs(spark, data_dir)
+    obs = I.indicator_xml_scan(responses, names)
+    # The indicator list is a request parameter of a few codes.
+    codes = [r["code"] for r in names.select("code").distinct().orderBy("code").collect()]
+    return I.union_indicators(I.split_by_indicator(obs, codes))
+
+
+def indicator_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested indicators in the default range; unusable responses go to a quarantine table."""
+    responses, names = _indicator_inputs(spark, data_dir)
+    out = new_output_dir(spark, "indicator_load")
+    return I.load_indicators(spark, responses, names, f"{out}/quarantine")
+
+
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses, names = _indicator_inputs(spark, data_dir)
+    ranged = I.indicator_range(I.indicator_xml_scan(responses, names), names)
+    return I.indicator_daily_series(ranged, responses)
+
+
+def indicator_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _daily(spark, data_dir)
+
+
+def indicator_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.indicator_monthly_average(_daily(spark, data_dir))
+
+
+def fx_spread_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.fx_spread_daily(_daily(spark, data_dir), read_table(spark, data_dir, "indicator_list"))
+
+
+def indicator_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses, names = _indicator_inputs(spark, data_dir)
+    return I.indicator_missing_values(I.indicator_range(I.indicator_xml_scan(responses, names), names))
+
+
+def usd_equivalent_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.usd_equivalent_prices(
+        clean_table(spark, data_dir), _daily(spark, data_dir), read_table(spark, data_dir, "indicator_list")
+    )
+
+
+# ---------------------------------------------------------------- weekly history
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "history")
+    return H.merge_snapshots(spark, raw_text(spark, data_dir), f"{out}/history")
+
+
+def listing_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every run date of the raw listings into a fresh history table and return it."""
+    return _history(spark, data_dir)
+
+
+def daily_category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.daily_category_price_index(_history(spark, data_dir))
+
+
+def top_cheapest_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.top_cheapest_per_category(_history(spark, data_dir))
+
+
+def cross_retailer_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.cross_retailer_price_gap(_history(spark, data_dir))
+
+
+def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.price_change_events(_history(spark, data_dir))
+
+
+def new_and_delisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.new_and_delisted_products(_history(spark, data_dir))

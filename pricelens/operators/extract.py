@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.defaults import EXTRACTION_KIND, KEYWORD, RENDERED_HOST_MARKERS
-from pricelens.functions.candidates import rendered_pairs, text_chunks, text_pairs
-from pricelens.functions.html import jsonld_bodies, visible_text
+from pricelens.functions.candidates import rendered_pairs, split_lines, text_chunks, text_pairs
+from pricelens.functions.html import jsonld_bodies, visible_text, without_comments
 from pricelens.functions.jsonld import PRODUCT_TYPE, jsonld_products
 from pricelens.functions.numbers import parse_price, utc_date
 from pricelens.functions.text import tidy_product_name
@@ -71,7 +71,11 @@ def page_features(
     keyword: str = KEYWORD,
     markers: Sequence[str] = RENDERED_HOST_MARKERS,
 ) -> DataFrame:
-    """Per delivered page row: route, failure reason, visible text and every extraction array."""
+    """Per delivered page row: route, failure reason, visible text and every extraction array.
+
+    Built in projection stages so that each page-sized value (text, lines,
+    comment-free HTML) is computed once and then only referenced.
+    """
     r = route(F.col("url"), markers)
     staged = pages.select(
         "page_id",
@@ -85,22 +89,24 @@ def page_features(
     ).select(
         "*",
         F.when(F.col("route") == "static", visible_text(F.col("html"))).alias("text"),
-        jsonld_bodies(F.col("html")).alias("bodies"),
+        without_comments(F.col("html")).alias("bare_html"),
+        F.when(
+            (F.col("route") == "rendered") & F.col("rendered_text").isNotNull(),
+            split_lines(F.col("rendered_text")),
+        ).alias("line_list"),
     )
     with_pairs = staged.select(
         "*",
         _or_empty(text_pairs(F.col("text"), keyword), PAIR).alias("pairs"),
-        jsonld_products(F.col("bodies")).alias("products"),
-    )
+        jsonld_bodies(F.col("bare_html")).alias("bodies"),
+        rendered_pairs(F.col("line_list"), keyword).alias("lines"),
+    ).drop("bare_html", "line_list")
     return with_pairs.select(
         "*",
         F.when(
             F.col("text").isNotNull() & (F.size("pairs") == 0), text_chunks(F.col("text"), keyword)
         ).alias("chunks"),
-        F.when(
-            (F.col("route") == "rendered") & F.col("rendered_text").isNotNull(),
-            rendered_pairs(F.col("rendered_text"), keyword),
-        ).alias("lines"),
+        jsonld_products(F.col("bodies")).alias("products"),
     )
 
 
@@ -126,8 +132,8 @@ def candidates() -> Column:
     return F.when(F.col("route") == "rendered", rendered).otherwise(static)
 
 
-def _enrich(cands: Column) -> Column:
-    """Number candidates, tidy names, parse prices and volumes, and mark page-level keepers."""
+def _parsed(cands: Column) -> Column:
+    """Number candidates, tidy names, parse prices and volumes."""
     parsed = F.transform(
         cands,
         lambda c, i: F.struct(
@@ -139,7 +145,7 @@ def _enrich(cands: Column) -> Column:
             parse_price(c["price_text"]).alias("price"),
         ),
     )
-    sized = F.transform(
+    return F.transform(
         parsed,
         lambda c: F.struct(
             c["cand_pos"].alias("cand_pos"),
@@ -149,28 +155,50 @@ def _enrich(cands: Column) -> Column:
             c["producto"].alias("producto"),
             c["price"].alias("price"),
             parse_volume(c["producto"]).alias("ml"),
-            F.lower(c["producto"]).alias("key"),
         ),
     )
-    # First row per lower-cased name and price among rows with a price.
-    return F.transform(
-        sized,
-        lambda c, i: F.struct(
-            c["cand_pos"].alias("cand_pos"),
-            c["method"].alias("method"),
-            c["name"].alias("name"),
-            c["price_text"].alias("price_text"),
-            c["producto"].alias("producto"),
-            c["price"].alias("price"),
-            c["ml"].alias("ml"),
-            (
-                c["price"].isNotNull()
-                & ~F.exists(
-                    F.slice(sized, 1, i),
-                    lambda d: (d["key"] == c["key"]) & (d["price"] == c["price"]),
-                )
-            ).alias("keep"),
-        ),
+
+
+def _dedup_key(c: Column) -> Column:
+    """Page-level duplicate key of a priced candidate: lower-cased name and price."""
+    return F.when(
+        c["price"].isNotNull(),
+        F.concat(F.lower(c["producto"]), F.lit("\u0001"), c["price"].cast("string")),
+    )
+
+
+def with_candidates(features: DataFrame) -> DataFrame:
+    """Add ``cands``: each readable page's candidates with ``keep`` marking page-level survivors.
+
+    A candidate survives when it has a price and is the first of its page
+    with that lower-cased name and price (``array_position`` over the page's
+    key array, computed once per page).
+    """
+    parsed = features.select(
+        "page_id",
+        "url",
+        "fetched_at",
+        "route",
+        "reason",
+        F.when(F.col("reason").isNull(), _parsed(candidates())).alias("parsed"),
+    )
+    keyed = parsed.select("*", F.transform("parsed", _dedup_key).alias("keys"))
+    return keyed.select(
+        "page_id",
+        "url",
+        "fetched_at",
+        "route",
+        "reason",
+        F.transform(
+            "parsed",
+            lambda c, i: F.struct(
+                *[c[f].alias(f) for f in ("cand_pos", "method", "name", "price_text", "producto", "price", "ml")],
+                (
+                    c["price"].isNotNull()
+                    & (F.array_position(F.col("keys"), _dedup_key(c)) == i + 1)
+                ).alias("keep"),
+            ),
+        ).alias("cands"),
     )
 
 
@@ -185,16 +213,7 @@ def page_candidates(
     about 1%), then copies of a page are removed on these compact rows, so no
     page body crosses the network.
     """
-    features = page_features(pages, keyword, markers)
-    compact = features.select(
-        "page_id",
-        "url",
-        "fetched_at",
-        "route",
-        "reason",
-        F.when(F.col("reason").isNull(), _enrich(candidates())).alias("cands"),
-    )
-    return compact.dropDuplicates(["page_id"])
+    return with_candidates(page_features(pages, keyword, markers)).dropDuplicates(["page_id"])
 
 
 def scanned_sources(catalog: DataFrame, page_cands: DataFrame) -> DataFrame:
@@ -276,14 +295,13 @@ def extract_listings(scanned: DataFrame) -> DataFrame:
 
 
 def with_order_column(listings: DataFrame) -> DataFrame:
-    """Add ``seq``: a unique, sortable bigint in (retailer_id, cat_pos, page_id, pos) order.
+    """Add ``seq``: the sortable order column ``struct(retailer_id, cat_pos, page_id, pos)``.
 
-    A range-partitioned sort followed by ``monotonically_increasing_id``
-    gives increasing ids across ordered partitions without gathering rows
-    in one task.
+    Structs compare field by field, so ``seq`` sorts rows in extraction
+    order without a global sort or a dense numbering pass.
     """
-    ordered = listings.orderBy("retailer_id", "cat_pos", "page_id", "pos")
-    return ordered.select(F.monotonically_increasing_id().alias("seq"), *listings.columns)
+    seq = F.struct("retailer_id", "cat_pos", "page_id", "pos").alias("seq")
+    return listings.select(seq, *listings.columns)
 
 
 def source_yield(catalog: DataFrame, pages: DataFrame, listings: DataFrame, markers=RENDERED_HOST_MARKERS) -> DataFrame:
