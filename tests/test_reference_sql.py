@@ -5,7 +5,8 @@ import os
 import pytest
 
 from pricelens import jobs
-from pricelens.operators import clean_sql, reports_sql
+from pricelens.operators import clean_sql, history_sql, reports_sql
+from pricelens.sources import pages_sql
 
 from sql_compare import compare, duck
 
@@ -36,6 +37,17 @@ CASES = {
     "retailer_volume_mix": (jobs.retailer_volume_mix, reports_sql.RETAILER_VOLUME_MIX),
     "name_variant_clusters": (jobs.name_variant_clusters, reports_sql.NAME_VARIANT_CLUSTERS),
     "table_contract": (jobs.table_contract, reports_sql.TABLE_CONTRACT),
+    "listing_snapshot_merge": (jobs.listing_snapshot_merge, history_sql.LISTING_SNAPSHOT_MERGE),
+    "daily_category_price_index": (jobs.daily_category_price_index, history_sql.DAILY_CATEGORY_PRICE_INDEX),
+    "top_cheapest_per_category": (jobs.top_cheapest_per_category, history_sql.TOP_CHEAPEST_PER_CATEGORY),
+    "cross_retailer_price_gap": (jobs.cross_retailer_price_gap, history_sql.CROSS_RETAILER_PRICE_GAP),
+    "price_change_events": (jobs.price_change_events, history_sql.PRICE_CHANGE_EVENTS),
+    "new_and_delisted_products": (jobs.new_and_delisted_products, history_sql.NEW_AND_DELISTED_PRODUCTS),
+    "source_catalog": (jobs.source_catalog, pages_sql.SOURCE_CATALOG),
+    "route_pages": (jobs.route_pages, pages_sql.ROUTE_PAGES),
+    "page_scan": (jobs.page_scan, pages_sql.PAGE_SCAN),
+    "failed_page_report": (jobs.failed_page_report, pages_sql.FAILED_PAGE_REPORT),
+    "orphan_pages": (jobs.orphan_pages, pages_sql.ORPHAN_PAGES),
 }
 
 
