@@ -16,7 +16,7 @@ from pricelens.functions.text import WS, trim_ws
 # Currency markers before an amount: the colón sign, its ISO code and its
 # unprocessed JSON/Python escape (a backslash followed by u20a1).
 _MARKER = r"(?:₡|CRC|\\u20a1)"
-_AMOUNT_BODY = rf"{_MARKER}{WS}*([0-9][0-9.,\s\x1c-\x1f]{{2,}})"
+_AMOUNT_BODY = rf"{_MARKER}{WS}*([0-9][0-9.,{WS[1:-1]}]{{2,}})"
 
 # Unicode line breaks: CR LF, LF, CR, VT, FF, FS, GS, RS, NEL, LS, PS.
 _LINE_BREAK = r"\r\n|[\n\r\x0B\x0C\x1C\x1D\x1E\x85\u2028\u2029]"
@@ -92,7 +92,7 @@ def rendered_pairs(lines: Column, keyword: str = KEYWORD, look_ahead: int = 4) -
     after it, so the array is read a fixed number of times per page.
     Returns ``array<struct<line_no, name, price_text>>``.
     """
-    price_line = rf"(?U)(?:₡|CRC){WS}*[0-9]"
+    price_line = rf"(?:₡|CRC){WS}*[0-9]"
     size = F.size(lines)
     ahead = [F.slice(lines, k + 1, size).alias(f"next{k}") for k in range(1, look_ahead + 1)]
     zipped = F.arrays_zip(lines.alias("line"), *ahead)

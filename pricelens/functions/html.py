@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import WS
+from pricelens.functions.text import trim_ws
 
 # A comment, or a raw-text element with its content; an unclosed one runs to
 # the end of the page.
@@ -55,7 +55,7 @@ def visible_text(html: Column) -> Column:
     body = F.regexp_replace(html, _HIDDEN, "<x>")
     nodes = F.split(body, _TAG, -1)
     cleaned = F.transform(
-        nodes, lambda n: F.regexp_replace(_decode_entities(n), rf"(?U)^{WS}+|{WS}+$", "")
+        nodes, lambda n: trim_ws(_decode_entities(n))
     )
     return F.array_join(F.filter(cleaned, lambda n: n != ""), " ")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.functions.text import WS, trim_ws
+from pricelens.functions.text import trim_ws
 
 # A plain decimal number: optional sign, digits with an optional fraction or
 # a fraction alone, optional exponent.  Nothing else (no inf, NaN, hex or
@@ -98,7 +98,6 @@ def utc_date(ts: Column) -> Column:
 
 
 __all__ = [
-    "WS",
     "coerce_number",
     "parse_price",
     "round_cents",

@@ -27,7 +27,7 @@ from pricelens.plans import market as M
 from pricelens.sources import pages as P
 from pricelens.sources.catalog import source_catalog as flatten_catalog
 from pricelens.sources.csv import read_listings_csv, scan_text_listings, write_csv
-from pricelens.sources.tables import new_output_dir, read_table
+from pricelens.sources.tables import new_output_dir, read_table, spread
 
 
 # ---------------------------------------------------------------- inputs
@@ -35,7 +35,7 @@ from pricelens.sources.tables import new_output_dir, read_table
 
 def raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved raw listings as a CSV reader sees them (text, missing tokens as NULL)."""
-    return scan_text_listings(read_table(spark, data_dir, "raw_listings"))
+    return scan_text_listings(spread(read_table(spark, data_dir, "raw_listings")))
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "collected_pages")
+    return spread(read_table(spark, data_dir, "collected_pages"))
 
 
 def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,9 +81,14 @@ def with_keys(df: DataFrame) -> DataFrame:
 
 
 def usable_condition() -> Column:
-    """A row can support a price comparison: product key, positive final price, a volume."""
+    """A row can support a price comparison: product key, positive final price, a volume.
+
+    The product key is NULL exactly when ``producto`` is, so the test reads
+    ``producto``: a filter pushed below the projection then does not repeat
+    the key's regular expressions.
+    """
     return (
-        F.col("producto_normalizado").isNotNull()
+        F.col("producto").isNotNull()
         & F.col("precio_final_crc").isNotNull()
         & F.col("presentacion_ml").isNotNull()
         & (F.col("precio_final_crc") > 0)
@@ -191,7 +196,7 @@ def cleaning_outcome(raw: DataFrame) -> DataFrame:
     """
     prepared = prepare(raw)
     reason = (
-        F.when(F.col("producto_normalizado").isNull(), F.lit("no_product"))
+        F.when(F.col("producto").isNull(), F.lit("no_product"))
         .when(F.col("precio_final_crc").isNull(), F.lit("no_price"))
         .when(F.col("presentacion_ml").isNull(), F.lit("no_volume"))
         .when(F.col("precio_final_crc") <= 0, F.lit("non_positive_price"))

@@ -18,6 +18,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a scan over every core when it arrives in fewer partitions than cores.
+
+    A small table stored as one large row group scans as a single task,
+    which leaves the regular-expression and parsing work on one core.  Only
+    then is it repartitioned round-robin; a large table already has at least
+    as many splits as there are cores and is returned untouched, so no
+    shuffle is added at scale.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
