@@ -243,7 +243,9 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.scanned_sources(_catalog(spark, data_dir), X.page_candidates(_pages(spark, data_dir)))
+    catalog = _catalog(spark, data_dir)
+    pages = X.claimed_pages(_pages(spark, data_dir), catalog)
+    return X.scanned_sources(catalog, X.page_candidates(pages))
 
 
 def _features_once(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
@@ -373,8 +375,8 @@ def extracted(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = _catalog(spark, data_dir)
     if flatten_catalog(catalog).where(F.col("url").isNotNull()).isEmpty():
         raise NoSourcesError("the catalog has no enabled source page")
-    listings = X.extract_listings(X.scanned_sources(catalog, X.page_candidates(_pages(spark, data_dir))))
-    return listings
+    pages = X.claimed_pages(_pages(spark, data_dir), catalog)
+    return X.extract_listings(X.scanned_sources(catalog, X.page_candidates(pages)))
 
 
 def save_raw_snapshot(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
@@ -394,7 +396,8 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, pages = _catalog(spark, data_dir), _pages(spark, data_dir)
-    listings = X.extract_listings(X.scanned_sources(catalog, X.page_candidates(pages)))
+    claimed = X.claimed_pages(pages, catalog)
+    listings = X.extract_listings(X.scanned_sources(catalog, X.page_candidates(claimed)))
     return X.source_yield(catalog, pages, listings)
 
 

@@ -216,6 +216,21 @@ def page_candidates(
     return with_candidates(page_features(pages, keyword, markers)).dropDuplicates(["page_id"])
 
 
+def claimed_pages(pages: DataFrame, catalog: DataFrame, max_urls: int = 200_000) -> DataFrame:
+    """Pages whose URL some enabled source claims, when the source URL list is provably small.
+
+    Pruning before extraction saves the HTML work for orphan pages.  The URL
+    list is broadcast into a semi-join only after a bounded count shows at
+    most ``max_urls`` URLs; a larger catalog leaves the pages as they are,
+    and the join after extraction drops the orphans instead (no page body is
+    shuffled either way).
+    """
+    urls = source_catalog(catalog).where(F.col("url").isNotNull()).select("url").distinct()
+    if urls.limit(max_urls + 1).count() > max_urls:
+        return pages
+    return pages.join(F.broadcast(urls), "url", "left_semi")
+
+
 def scanned_sources(catalog: DataFrame, page_cands: DataFrame) -> DataFrame:
     """Readable (source, page) pairs with their candidates: sources joined to pages by URL."""
     sources = source_catalog(catalog).where(F.col("url").isNotNull())
