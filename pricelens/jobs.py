@@ -532,3 +532,11 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_and_delisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.new_and_delisted_products(_history(spark, data_dir))
+
+
+def retailer_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.retailer_price_index(_history(spark, data_dir))
+
+
+def offer_discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.offer_discount_summary(clean_table(spark, data_dir))

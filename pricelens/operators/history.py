@@ -190,3 +190,30 @@ def new_and_delisted_products(history: DataFrame) -> DataFrame:
         "producto_normalizado",
         "change",
     )
+
+
+def retailer_price_index(history: DataFrame) -> DataFrame:
+    """Per run date and retailer key: how its prices compare with other retailers for the same products.
+
+    For each product key sold by two or more retailers on a date, each
+    retailer's lowest 750 ml price is divided by the median of those
+    retailers' prices; ``price_index`` is the mean ratio over the retailer's
+    shared products (1.0 means it prices like the market, 1.1 ten percent
+    above).  Three aggregations, each partial-aggregated, and one join on
+    (date, product); no step gathers a product's raw rows in one task.
+    """
+    per_retailer = (
+        history.where(F.col(PRICE).isNotNull() & F.col("retailer_normalizado").isNotNull())
+        .groupBy("fecha_extraccion", "producto_normalizado", "retailer_normalizado")
+        .agg(F.min(PRICE).alias("price"))
+    )
+    per_product = (
+        per_retailer.groupBy("fecha_extraccion", "producto_normalizado")
+        .agg(F.count(F.lit(1)).alias("retailers"), F.median("price").alias("median_price"))
+        .where((F.col("retailers") >= 2) & (F.col("median_price") > 0))
+    )
+    ratios = per_retailer.join(per_product, ["fecha_extraccion", "producto_normalizado"], "inner")
+    return ratios.groupBy("fecha_extraccion", "retailer_normalizado").agg(
+        F.count(F.lit(1)).alias("shared_products"),
+        F.avg(F.col("price") / F.col("median_price")).alias("price_index"),
+    )

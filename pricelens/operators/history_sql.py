@@ -84,3 +84,14 @@ WHERE s.prev IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM p c WHERE c.retailer_normalizado = s.retailer_normalizado AND c.fecha_extraccion = s.d
     AND c.producto_normalizado = old.producto_normalizado)"""
 )
+
+RETAILER_PRICE_INDEX = (
+    WITH_HISTORY
+    + f""", r AS (SELECT fecha_extraccion, producto_normalizado, retailer_normalizado, min({_P}) AS price
+          FROM history WHERE {_P} IS NOT NULL AND retailer_normalizado IS NOT NULL GROUP BY ALL),
+m AS (SELECT fecha_extraccion, producto_normalizado, count(*) AS retailers, median(price) AS median_price
+      FROM r GROUP BY ALL HAVING count(*) >= 2 AND median(price) > 0)
+SELECT r.fecha_extraccion, r.retailer_normalizado, CAST(count(*) AS BIGINT) AS shared_products,
+  avg(r.price / m.median_price) AS price_index
+FROM r JOIN m USING (fecha_extraccion, producto_normalizado) GROUP BY ALL"""
+)

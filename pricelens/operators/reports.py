@@ -268,3 +268,31 @@ def name_variant_clusters(keyed_raw: DataFrame) -> DataFrame:
     return per_key.where(F.col("variants") >= 2).select(
         "producto_normalizado", "variants", "rows", F.col("top.p").alias("top_spelling")
     )
+
+
+def offer_discount_summary(clean: DataFrame) -> DataFrame:
+    """Per retailer and category: how many clean listings carry a real offer, and how deep it is.
+
+    A real offer is positive and below the list price; ``discount_pct`` is
+    ``(list - offer) / list * 100`` averaged over those offers (NULL when none).
+    """
+    lista, oferta = F.col("precio_lista_crc"), F.col("precio_oferta_crc")
+    real = oferta.isNotNull() & lista.isNotNull() & (oferta > 0) & (oferta < lista)
+    depth = F.when(real, (lista - oferta) / lista * 100.0)
+    return (
+        clean.where(F.col("retailer").isNotNull() & F.col("categoria").isNotNull())
+        .groupBy("retailer", "categoria")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count_if(real).alias("offers"),
+            F.avg(depth).alias("discount_pct"),
+        )
+        .select(
+            "retailer",
+            "categoria",
+            "listings",
+            "offers",
+            (F.col("offers") / F.col("listings")).alias("offer_share"),
+            "discount_pct",
+        )
+    )

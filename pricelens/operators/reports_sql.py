@@ -112,3 +112,16 @@ WHERE variants >= 2"""
 TABLE_CONTRACT = """SELECT * FROM (VALUES ('raw_columns', true, ''), ('chart_columns', true, ''),
   ('catalog_sources', (SELECT count(*) > 0 FROM retail_catalog, unnest(categories) AS u(c)
                        WHERE COALESCE(enabled, true)), '')) AS t(check_name, ok, missing)"""
+
+OFFER_DISCOUNT_SUMMARY = (
+    WITH_CLEAN
+    + """, f AS (SELECT retailer, categoria,
+    precio_oferta_crc IS NOT NULL AND precio_lista_crc IS NOT NULL AND precio_oferta_crc > 0
+      AND precio_oferta_crc < precio_lista_crc AS real_offer,
+    precio_lista_crc, precio_oferta_crc FROM clean WHERE retailer IS NOT NULL AND categoria IS NOT NULL)
+SELECT retailer, categoria, CAST(count(*) AS BIGINT) AS listings,
+  CAST(count(*) FILTER (WHERE real_offer) AS BIGINT) AS offers,
+  CAST(count(*) FILTER (WHERE real_offer) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS offer_share,
+  avg(CASE WHEN real_offer THEN (precio_lista_crc - precio_oferta_crc) / precio_lista_crc * 100.0 END) AS discount_pct
+FROM f GROUP BY ALL"""
+)

@@ -48,6 +48,8 @@ CASES = {
     "page_scan": (jobs.page_scan, pages_sql.PAGE_SCAN),
     "failed_page_report": (jobs.failed_page_report, pages_sql.FAILED_PAGE_REPORT),
     "orphan_pages": (jobs.orphan_pages, pages_sql.ORPHAN_PAGES),
+    "offer_discount_summary": (jobs.offer_discount_summary, reports_sql.OFFER_DISCOUNT_SUMMARY),
+    "retailer_price_index": (jobs.retailer_price_index, history_sql.RETAILER_PRICE_INDEX),
 }
 
 
