@@ -126,3 +126,38 @@ def test_formatted_price_parses_back(spark, cents_value, style):
     want = float(units) if style in ("dot", "comma") else float(f"{units}.{cents:02d}")
     got = spark.range(1).select(parse_price(F.lit(text))).first()[0]
     assert got == want, text
+
+
+def test_daily_page_stream_drops_pages_after_their_day_closed(spark, tmp_path):
+    import datetime as dt
+
+    catalog = spark.createDataFrame(
+        [(1, "Tienda", True, [("Vino tinto", "https://shop.example/tinto")])],
+        "retailer_id long, retailer string, enabled boolean, "
+        "categories array<struct<name:string,url:string>>",
+    )
+    schema = "page_id long, url string, fetched_at timestamp, status int, html string, rendered_text string, ingested_at timestamp"
+    url = "https://shop.example/tinto"
+
+    def page(pid, day, hour=10):
+        t = dt.datetime(2025, 1, day, hour)
+        return (pid, url, t, 200, "<p>x</p>", None, t)
+
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+
+    def land(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+
+    land([page(1, 1), page(2, 1), page(2, 1)])
+    land([page(3, 5)])
+    land([page(5, 9)])
+    # Late rows are judged against the previous batch's watermark (7 January
+    # by now), so this page of the closed first day is dropped.
+    land([page(4, 1, 23)])
+    land([page(6, 15)])
+    S.start_daily_page_stream(
+        spark, landing, catalog, out, ckpt, lateness="2 days", max_files_per_trigger=1
+    ).awaitTermination()
+    got = {(r["fetched_on"].day, r["pages"]) for r in spark.read.parquet(out).collect()}
+    assert (1, 2) in got and (5, 1) in got
+    assert all(d != 15 for d, _ in got)
