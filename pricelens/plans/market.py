@@ -10,6 +10,7 @@ previous one.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -80,9 +81,16 @@ def market_report(
         "price_histogram": R.price_histogram(chart),
     }
     counts = {"clean_listings": clean.count()}
-    for name, df in outputs.items():
-        _write(df, paths[name], fmt)
-        counts[name] = _count_written(spark, paths[name], fmt, df.schema)
+
+    def write_and_count(name: str) -> int:
+        _write(outputs[name], paths[name], fmt)
+        return _count_written(spark, paths[name], fmt, outputs[name].schema)
+
+    # The five reports are independent small jobs over the same clean table;
+    # submitting them from several threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for name, n in zip(outputs, pool.map(write_and_count, list(outputs))):
+            counts[name] = n
     return spark.createDataFrame(
         [(name, int(counts[name])) for name in REPORT_OUTPUTS], "output string, rows bigint"
     )
