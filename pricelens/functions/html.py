@@ -22,7 +22,7 @@ from pricelens.functions.text import trim_ws
 # the end of the page.
 _HIDDEN = (
     r"(?is)<!--.*?(?:-->|\z)"
-    r"|<(script|style|template)\b[^>]*+>.*?(?:</\1" + r"\s*>|\z)"
+    r"""|<(script|style|template)(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\z)"""
 )
 
 # A comment alone, removed before looking for script elements.
@@ -31,11 +31,12 @@ _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 # A tag: '<' then a letter, '/', '!' or '?', up to the first '>' outside quotes.
 _TAG = r"""<[A-Za-z/!?](?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 
-# A script element: its attributes and its raw content.
-_SCRIPT = r"(?is)<script\b([^>]*+)>(.*?)(?:</script\s*>|\z)"
+# A script element: its attributes (quote-aware) and its raw content.
+_SCRIPT = r"""(?is)<script(?=[\s/>])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>(.*?)(?:</script\s*>|\z)"""
 
-# The attribute marking a structured-data script block.
-_JSONLD_TYPE = r"""(?i)(?:^|\s)type\s*=\s*(?:"application/ld\+json"|'application/ld\+json'|application/ld\+json(?=[\s/]|$))"""
+# The attribute marking a structured-data script block: the name in any
+# case, the value exactly.
+_JSONLD_TYPE = r"""(?:^|\s)(?i:type)\s*=\s*(?:"application/ld\+json"|'application/ld\+json'|application/ld\+json(?=[\s/]|$))"""
 
 
 def _decode_entities(node: Column) -> Column:

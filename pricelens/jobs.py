@@ -179,8 +179,7 @@ def retailer_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    chart = R.require_rows(R.chartable_prices(clean_table(spark, data_dir)))
-    return R.price_histogram(chart)
+    return R.price_histogram(R.chartable_prices(clean_table(spark, data_dir)))
 
 
 def retailer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,8 +162,10 @@ def usd_equivalent_prices(
 ) -> DataFrame:
     """Each dated clean price in dollars at the selling rate in force on its run date.
 
-    The as-of lookup is an equi-join on the run date against the rate
-    calendar (one row per day between the first rate and the last run date).
+    The as-of lookup is an equi-join against the rate calendar, one row per
+    day from the first to the last rate date (its size is set by the rate
+    series, not by the listings).  A run date after the last rate date looks
+    up that last day; one before the first rate date finds no rate.
     """
     priced = clean.where(
         F.col("fecha_extraccion").isNotNull() & F.col("precio_equivalente_750ml_crc").isNotNull()
@@ -173,14 +175,8 @@ def usd_equivalent_prices(
         F.col("codigo_indicador") == F.col("c"),
         "left_semi",
     ).select("fecha", "valor")
-    span = sell.agg(F.min("fecha").alias("lo")).crossJoin(
-        priced.agg(F.max("fecha_extraccion").alias("hi"))
-    ).collect()[0]
-    if span["lo"] is None or span["hi"] is None or span["lo"] > span["hi"]:
-        cal = None
-    else:
-        cal = rate_calendar(sell, span["lo"], span["hi"])
-    if cal is None:
+    span = sell.agg(F.min("fecha").alias("lo"), F.max("fecha").alias("hi")).first()
+    if span["lo"] is None:
         return priced.select(
             "seq",
             "fecha_extraccion",
@@ -188,11 +184,9 @@ def usd_equivalent_prices(
             F.lit(None).cast("double").alias("rate"),
             F.lit(None).cast("double").alias("precio_750ml_usd"),
         )
-    joined = priced.join(
-        broadcast_if_small(cal, max_rows=100_000),
-        priced["fecha_extraccion"] == cal["day"],
-        "left",
-    )
+    cal = broadcast_if_small(rate_calendar(sell, span["lo"], span["hi"]), max_rows=100_000)
+    lookup = F.least(F.col("fecha_extraccion"), F.lit(span["hi"]))
+    joined = priced.join(cal, lookup == cal["day"], "left")
     return joined.select(
         "seq",
         "fecha_extraccion",

@@ -137,40 +137,34 @@ def retailer_coverage(catalog: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
-def _edge(i: int):
-    """Histogram edge i: ``lo + i * w``."""
-    return F.col("lo") + F.lit(float(i)) * F.col("w")
+def histogram_edges(lo: float, hi: float, bins: int = HISTOGRAM_BINS) -> list[float]:
+    """Bin edges: ``lo + i * w`` for i below ``bins``, then ``hi``; equal ends widen by 0.5."""
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    w = (hi - lo) / float(bins)
+    return [lo + float(i) * w for i in range(bins)] + [hi]
 
 
 def price_histogram(chartable: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Counts of chartable prices in ``bins`` equal-width bins from min to max, empty bins too.
 
-    Edge i is ``lo + i * w``; the last edge is the maximum.  A value's bin is
-    the number of inner edges at or below it, so the maximum falls in the
-    last bin.  Equal min and max widen to ``±0.5``.
+    One small aggregate gives the bounds (and fails when there are no
+    prices); the binning pass then compares each price with literal edges.
+    A value's bin is the number of inner edges at or below it, so the
+    maximum falls in the last bin.
     """
     v = F.col(PRICE)
-    bounds = chartable.agg(F.min(v).alias("lo0"), F.max(v).alias("hi0")).select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-    ).select("lo", "hi", ((F.col("hi") - F.col("lo")) / float(bins)).alias("w"))
-    # One-row bounds table: broadcasting it is bounded by construction.
-    values = chartable.select(v.alias("v")).crossJoin(F.broadcast(bounds))
-    bin_of = sum((F.when(F.col("v") >= _edge(i), 1).otherwise(0) for i in range(1, bins)), F.lit(0))
-    counts = values.groupBy(bin_of.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    spine = bounds.select(
-        "lo", "hi", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
+    bounds = chartable.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    if bounds["lo"] is None:
+        raise NoChartableRowsError("no clean listing has a retailer and a positive 750 ml price")
+    edges = histogram_edges(bounds["lo"], bounds["hi"], bins)
+    bin_of = sum((F.when(v >= F.lit(edges[i]), 1).otherwise(0) for i in range(1, bins)), F.lit(0))
+    counts = chartable.groupBy(bin_of.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    spine = chartable.sparkSession.createDataFrame(
+        [(i, edges[i], edges[i + 1]) for i in range(bins)], "bin int, lower double, upper double"
     )
-    return (
-        spine.join(counts, "bin", "left")
-        .select(
-            F.col("bin").cast("int").alias("bin"),
-            (F.col("lo") + F.col("bin").cast("double") * F.col("w")).alias("lower"),
-            F.when(F.col("bin") == bins - 1, F.col("hi"))
-            .otherwise(F.col("lo") + (F.col("bin") + 1).cast("double") * F.col("w"))
-            .alias("upper"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        )
+    return spine.join(counts, "bin", "left").select(
+        "bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )
 
 

@@ -164,3 +164,17 @@ def test_page_candidates_dedup_and_order(spark):
     ]
     assert cands[1]["reason"] == "status 404" and cands[1]["cands"] is None
     assert [(c["method"], c["keep"]) for c in cands[2]["cands"]] == [("rendered", True)]
+
+
+def test_script_tags_with_quoted_brackets_and_case(spark):
+    page = (
+        '<SCRIPT TYPE="application/ld+json" data-x="a>b">{"name":"Vino A","offers":{"price":1}}</SCRIPT>'
+        '<script type="Application/LD+JSON">{"name":"Vino B","offers":{"price":2}}</script>'
+        "<style-x>Vino visible ₡ 1.000</style-x><p>fin</p>"
+    )
+    df = spark.createDataFrame([(page,)], "h string")
+    bodies = (
+        df.select(without_comments(F.col("h")).alias("b")).select(jsonld_bodies(F.col("b"))).first()[0]
+    )
+    assert bodies == ['{"name":"Vino A","offers":{"price":1}}']
+    assert df.select(visible_text(F.col("h"))).first()[0] == "Vino visible ₡ 1.000 fin"
