@@ -59,6 +59,17 @@ def merge_snapshots(spark: SparkSession, raw: DataFrame, history_path: str) -> D
     return read_history(spark, history_path)
 
 
+def merge_run_date(spark: SparkSession, raw: DataFrame, run_date: str, history_path: str) -> DataFrame:
+    """Upsert one run date (ISO text) into the history: that date's partition is replaced.
+
+    This is the weekly load; ``merge_snapshots`` is the same upsert for every
+    date present in ``raw`` at once (a backfill).
+    """
+    types = dict((f.name, f.dataType) for f in raw.schema.fields)
+    day = iso_date(F.col("fecha_extraccion"), types.get("fecha_extraccion"))
+    return merge_snapshots(spark, raw.where(day == F.to_date(F.lit(run_date))), history_path)
+
+
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
 

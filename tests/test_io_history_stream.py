@@ -62,6 +62,11 @@ def test_history_reload_replaces_and_order_does_not_matter(spark, mid_dir, tmp_p
     H.merge_snapshots(spark, early, a)
     b = str(tmp_path / "b")
     H.merge_snapshots(spark, raw, b)
+    c = str(tmp_path / "c")
+    for day in reversed(dates):
+        H.merge_run_date(spark, raw, day, c)
+    H.merge_run_date(spark, raw, dates[0], c)
+    assert H.read_history(spark, c).exceptAll(H.read_history(spark, b)).count() == 0
     left = H.read_history(spark, a)
     right = H.read_history(spark, b)
     assert left.count() == right.count()
