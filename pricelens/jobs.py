@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.defaults import REQUIRED_CHART_COLUMNS, REQUIRED_RAW_COLUMNS
 from pricelens.functions.numbers import parse_price
 from pricelens.functions.text import normalize_key, tidy_product_name
 from pricelens.functions.volume import parse_volume
 from pricelens.functions.html import jsonld_bodies, visible_text, without_comments
 from pricelens.functions.jsonld import jsonld_products
 from pricelens.operators import clean as C
+from pricelens.operators.checks import checks_table
 from pricelens.operators import extract as X
 from pricelens.operators import history as H
 from pricelens.operators import indicators as I
@@ -143,20 +143,8 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column and row checks of the inputs; a failed check is reported, not raised."""
-    raw = raw_text(spark, data_dir)
-    catalog = read_table(spark, data_dir, "retail_catalog")
-    raw_missing = C.missing_columns(raw, REQUIRED_RAW_COLUMNS)
-    chart_missing = (
-        C.missing_columns(C.clean_listings(raw), REQUIRED_CHART_COLUMNS) if not raw_missing else []
-    )
-    has_sources = not flatten_catalog(catalog).isEmpty()
-    rows = [
-        ("raw_columns", not raw_missing, ", ".join(raw_missing)),
-        ("chart_columns", not chart_missing and not raw_missing, ", ".join(chart_missing)),
-        ("catalog_sources", has_sources, ""),
-    ]
-    return spark.createDataFrame(rows, "check_name string, ok boolean, missing string")
+    """Column and row checks of the inputs, one row per check (see ``operators.checks``)."""
+    return checks_table(spark, raw_text(spark, data_dir), read_table(spark, data_dir, "retail_catalog"))
 
 
 def retailer_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:

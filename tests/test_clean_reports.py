@@ -159,3 +159,21 @@ def test_chartable_requires_rows(spark):
 def test_segment_share_sums_to_one(clean):
     shares = R.segment_share_by_retailer(clean).groupBy("retailer").agg(F.sum("share").alias("s"))
     assert all(r["s"] == pytest.approx(1.0) for r in shares.collect())
+
+
+def test_input_checks_report_and_enforce(spark, raw):
+    from pricelens.operators.checks import enforce, input_checks
+
+    empty_catalog = spark.createDataFrame(
+        [(1, "A", False, [("x", "u")])],
+        "retailer_id long, retailer string, enabled boolean, categories array<struct<name:string,url:string>>",
+    )
+    checks = input_checks(raw.drop("retailer", "producto"), empty_catalog)
+    assert checks == [
+        ("raw_columns", False, "producto, retailer"),
+        ("chart_columns", False, ""),
+        ("catalog_sources", False, ""),
+    ]
+    with pytest.raises(C.MissingColumnsError) as err:
+        enforce(checks)
+    assert err.value.missing == ["producto", "retailer"]
