@@ -34,13 +34,6 @@ from pricelens.functions.volume import parse_volume
 from pricelens.sources.catalog import source_catalog
 from pricelens.sources.pages import failure_reason, route
 
-CANDIDATE = T.StructType(
-    [
-        T.StructField("method", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("price_text", T.StringType()),
-    ]
-)
 PAIR = T.StructType([T.StructField("name", T.StringType()), T.StructField("price_text", T.StringType())])
 CHUNK = T.StructType(
     [
