@@ -27,9 +27,10 @@ def missing_to_null(c: Column) -> Column:
     return F.when(~c.isin(*MISSING_VALUE_TOKENS), c)
 
 
-def scan_text_listings(raw: DataFrame) -> DataFrame:
+def scan_text_listings(raw: DataFrame, seq_type: str | None = "long") -> DataFrame:
     """Raw listings as a saved file reads: every column but ``seq`` as text, tokens as NULL."""
-    cols = [F.col("seq").cast("long").alias("seq")]
+    seq = F.col("seq").cast(seq_type) if seq_type else F.col("seq")
+    cols = [seq.alias("seq")]
     for name in raw.columns:
         if name == "seq":
             continue
@@ -38,15 +39,22 @@ def scan_text_listings(raw: DataFrame) -> DataFrame:
 
 
 def read_listings_csv(
-    spark: SparkSession, path: str, schema: T.StructType = RAW_TEXT_SCHEMA
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType = RAW_TEXT_SCHEMA,
+    has_seq: bool = True,
 ) -> DataFrame:
     """Read a saved listings CSV with a declared schema and map missing tokens to NULL.
 
     Spark drops the byte-order mark; ``multiLine`` keeps quoted line breaks
-    inside a field.
+    inside a field.  A file saved without the ``seq`` column (``has_seq``
+    false) gets its file order as ``seq``: the struct of file path, split
+    start and the row's increasing id within the split, which sorts rows in
+    file order without a global sort.
     """
+    fields = schema.fields if has_seq else [f for f in schema.fields if f.name != "seq"]
     df = (
-        spark.read.schema(schema)
+        spark.read.schema(T.StructType(fields))
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
@@ -56,6 +64,14 @@ def read_listings_csv(
         .option("emptyValue", "")
         .csv(path)
     )
+    if not has_seq:
+        order = F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+        df = df.select(order.alias("seq"), *[f.name for f in fields])
+        return scan_text_listings(df, seq_type=None)
     return scan_text_listings(df)
 
 

@@ -166,3 +166,27 @@ def test_daily_page_stream_drops_pages_after_their_day_closed(spark, tmp_path):
     got = {(r["fetched_on"].day, r["pages"]) for r in spark.read.parquet(out).collect()}
     assert (1, 2) in got and (5, 1) in got
     assert all(d != 15 for d, _ in got)
+
+
+def test_csv_without_order_column_keeps_file_order(spark, tmp_path):
+    import pandas as pd
+
+    from pricelens.operators import clean as C
+
+    # A raw file as saved without an order column: BOM, header, pandas-style quoting.
+    rows = [
+        ("2025-01-06", "A", "tinto", f"Vino {i % 7}", str(1000 + (i % 5)), "", "0", "750", "u", "k")
+        for i in range(500)
+    ]
+    cols = ["fecha_extraccion", "retailer", "categoria", "producto", "precio_lista_crc",
+            "precio_oferta_crc", "descuento_pct", "presentacion_ml", "url_fuente", "tipo_extraccion"]
+    path = tmp_path / "raw.csv"
+    pd.DataFrame(rows, columns=cols).to_csv(path, index=False, encoding="utf-8-sig")
+    raw = read_listings_csv(spark, str(path), has_seq=False)
+    ordered = [r["producto"] for r in raw.orderBy("seq").collect()]
+    assert ordered == [r[3] for r in rows]
+    clean = C.clean_listings(raw).collect()
+    firsts = {}
+    for i, r in enumerate(rows):
+        firsts.setdefault((r[3].lower(), float(r[4])), i)
+    assert len(clean) == len(firsts)
