@@ -58,12 +58,32 @@ def page_stream(
     return reader.parquet(landing_dir)
 
 
-def _start(writer, available_now: bool, interval: str | None) -> StreamingQuery:
+def _start(
+    writer,
+    available_now: bool,
+    interval: str | None,
+    spark: SparkSession,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets its state-store partition count.
+
+    A stateful query takes its partition count from the session when it
+    first starts and keeps it in the checkpoint; the query copies the
+    session's settings at start, so the session value is restored at once.
+    """
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif interval:
         writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def start_extract_stream(
@@ -75,6 +95,7 @@ def start_extract_stream(
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
     keyword: str = KEYWORD,
     markers: Sequence[str] = RENDERED_HOST_MARKERS,
 ) -> StreamingQuery:
@@ -94,7 +115,7 @@ def start_extract_stream(
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _start(writer, available_now, interval)
+    return _start(writer, available_now, interval, spark, state_partitions)
 
 
 def _sources_per_url(catalog: DataFrame) -> DataFrame:
@@ -149,6 +170,7 @@ def start_run_quality_stream(
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-date run counts up to date as pages arrive; the table at ``out_dir`` is replaced
     with the current counts after every batch (an idempotent write, so a replayed batch is harmless).
@@ -164,7 +186,7 @@ def start_run_quality_stream(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _start(writer, available_now, interval)
+    return _start(writer, available_now, interval, spark, state_partitions)
 
 
 def start_daily_page_stream(
@@ -177,6 +199,7 @@ def start_daily_page_stream(
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Pages per retailer and fetch day, each day written once it closes.
 
@@ -213,4 +236,4 @@ def start_daily_page_stream(
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _start(writer, available_now, interval)
+    return _start(writer, available_now, interval, spark, state_partitions)
