@@ -9,6 +9,9 @@ independent of partitioning.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -64,37 +67,102 @@ QUALITY_METRICS = (
 )
 
 
+def exact_median(df: DataFrame, col: str, max_buckets: int = 65536) -> float | None:
+    """Exact median of a whole-number column (mean of the two middle values), NULLs ignored.
+
+    Two small aggregations replace a buffer of every distinct value: counts
+    per value-range bucket (at most about the square root of the value
+    range, capped by ``max_buckets``), then counts per value inside the one
+    or two buckets that hold the middle ranks.  Both results are small and
+    fixed by the value range, not by the number of rows.
+    """
+    v = F.col(col)
+    stats = df.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    if not n:
+        return None
+    span = int(hi) - int(lo) + 1
+    buckets = max(1, min(max_buckets, math.isqrt(span)))
+    width = -(-span // buckets)
+    bucket = F.floor((v - F.lit(int(lo))) / F.lit(width)).cast("long")
+    counts = sorted(
+        (r["b"], r["c"])
+        for r in df.where(v.isNotNull()).groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()
+    )
+    ranks = ((n - 1) // 2, n // 2)
+    start, seen = {}, 0
+    for b, c in counts:
+        for r in ranks:
+            if seen <= r < seen + c:
+                start[r] = (b, seen)
+        seen += c
+    wanted = sorted({b for b, _ in start.values()})
+    values = sorted(
+        (r["b"], r["x"], r["c"])
+        for r in df.where(bucket.isin(wanted))
+        .groupBy(bucket.alias("b"), v.alias("x"))
+        .agg(F.count(F.lit(1)).alias("c"))
+        .collect()
+    )
+
+    def value_at(rank: int) -> int:
+        b, seen_before = start[rank]
+        for bb, x, c in values:
+            if bb != b:
+                continue
+            if seen_before <= rank < seen_before + c:
+                return x
+            seen_before += c
+        raise AssertionError("rank outside its bucket")
+
+    return (value_at(ranks[0]) + value_at(ranks[1])) / 2.0
+
+
 def quality_report(prepared_raw: DataFrame, clean: DataFrame) -> DataFrame:
     """Nine metrics comparing raw and clean listings, one row each.
 
     ``prepared_raw`` is the raw table after coercion and final price (see
-    ``clean.prepare``).  The median is exact: Spark's ``percentile`` over
-    whole cents, whose buffer holds one entry per distinct price.
+    ``clean.prepare``).  Mean and median are exact over whole cents and
+    rounded to the cent with ties to even; the median comes from
+    ``exact_median``, whose state is bounded by the price range.  The metrics
+    are a handful of small aggregations, so the clean rows are kept
+    (memory, then disk) while they run.
     """
-    raw_stats = prepared_raw.agg(
-        F.count(F.lit(1)).cast("double").alias("filas_raw"),
-        F.count_if(F.col("precio_final_crc").isNull()).cast("double").alias(
-            "faltantes_precio_final_raw"
-        ),
-    )
+    spark = clean.sparkSession
     cents = to_cents(F.col(PRICE))
-    clean_stats = clean.agg(
-        F.count(F.lit(1)).cast("double").alias("filas_clean"),
-        F.count_distinct("retailer").cast("double").alias("retailers"),
-        F.count_distinct("categoria").cast("double").alias("categorias"),
-        F.min(PRICE).alias("precio_min_750ml"),
-        cents_mean(F.sum(cents), F.count(cents)).alias("precio_promedio_750ml"),
-        (F.rint(F.percentile(cents, F.lit(0.5))) / 100.0).alias("precio_mediana_750ml"),
-        F.max(PRICE).alias("precio_max_750ml"),
-    )
-    both = raw_stats.crossJoin(clean_stats)
-    rows = F.array(
-        *[
-            F.struct(F.lit(m).alias("metrica"), F.col(m).cast("double").alias("valor"))
-            for m in QUALITY_METRICS
-        ]
+    kept = clean.select("retailer", "categoria", PRICE, cents.alias("cents")).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
-    return both.select(F.inline(rows))
+    try:
+        raw_stats = prepared_raw.agg(
+            F.count(F.lit(1)).alias("filas_raw"),
+            F.count_if(F.col("precio_final_crc").isNull()).alias("faltantes"),
+        ).first()
+        stats = kept.agg(
+            F.count(F.lit(1)).alias("filas_clean"),
+            F.count_distinct("retailer").alias("retailers"),
+            F.count_distinct("categoria").alias("categorias"),
+            F.min(PRICE).alias("mn"),
+            F.max(PRICE).alias("mx"),
+            cents_mean(F.sum("cents"), F.count("cents")).alias("mean"),
+        ).first()
+        median_cents = exact_median(kept, "cents")
+    finally:
+        kept.unpersist()
+    median = None if median_cents is None else float(round(median_cents)) / 100.0
+    values = [
+        raw_stats["filas_raw"],
+        stats["filas_clean"],
+        raw_stats["faltantes"],
+        stats["retailers"],
+        stats["categorias"],
+        stats["mn"],
+        stats["mean"],
+        median,
+        stats["mx"],
+    ]
+    rows = [(m, None if x is None else float(x)) for m, x in zip(QUALITY_METRICS, values)]
+    return spark.createDataFrame(rows, "metrica string, valor double")
 
 
 def chartable_prices(clean: DataFrame) -> DataFrame:

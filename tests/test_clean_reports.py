@@ -177,3 +177,21 @@ def test_input_checks_report_and_enforce(spark, raw):
     with pytest.raises(C.MissingColumnsError) as err:
         enforce(checks)
     assert err.value.missing == ["producto", "retailer"]
+
+
+def test_exact_median_matches_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    cases = [
+        rng.integers(0, 10, size=1001),
+        rng.integers(100, 10_000_000, size=2000),
+        np.array([5, 5, 5, 5]),
+        np.array([1, 10**9]),
+        np.concatenate([np.full(3000, 42), rng.integers(0, 100, size=11)]),
+    ]
+    for values in cases:
+        df = spark.createDataFrame([(int(v),) for v in values] + [(None,)], "v long")
+        assert R.exact_median(df, "v", max_buckets=64) == float(np.median(values))
+    empty = spark.createDataFrame([(None,)], "v long")
+    assert R.exact_median(empty, "v") is None
