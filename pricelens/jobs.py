@@ -39,6 +39,7 @@ def raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings of the saved raw listings (not written)."""
     return C.clean_listings(raw_text(spark, data_dir))
 
 
@@ -65,6 +66,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five saved raw rows in file order."""
     return R.preview(raw_text(spark, data_dir))
 
 
@@ -72,18 +74,21 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List price, offer, volume and discount as numbers (plain number parsing, invalid text NULL)."""
     return C.coerce_numeric(raw_text(spark, data_dir)).select(
         "seq", "precio_lista_crc", "precio_oferta_crc", "presentacion_ml", "descuento_pct"
     )
 
 
 def final_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer price when present, else list price, per raw row."""
     return C.with_final_price(C.coerce_numeric(raw_text(spark, data_dir))).select(
         "seq", "precio_final_crc"
     )
 
 
 def equivalent_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price per 750 ml of each raw row, rounded to cents (binary, ties to even)."""
     df = C.with_final_price(C.coerce_numeric(raw_text(spark, data_dir)))
     return df.select(
         "seq",
@@ -94,11 +99,13 @@ def equivalent_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price segment of each raw row's rounded 750 ml price."""
     df = equivalent_price(spark, data_dir)
     return df.select("seq", C.price_segment(F.col("precio_equivalente_750ml_crc")).alias("segmento_precio"))
 
 
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product and retailer matching keys of each raw row."""
     return raw_text(spark, data_dir).select(
         "seq",
         normalize_key(F.col("producto")).alias("producto_normalizado"),
@@ -107,26 +114,31 @@ def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tidy_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names with white space collapsed and edge punctuation trimmed."""
     return raw_text(spark, data_dir).select(
         "seq", tidy_product_name(F.col("producto")).alias("producto_tidy")
     )
 
 
 def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List price text with mixed separators parsed to a number."""
     return raw_text(spark, data_dir).select("seq", parse_price(F.col("precio_lista_crc")).alias("price"))
 
 
 def parse_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total volume in ml read from each product name."""
     return raw_text(spark, data_dir).select("seq", parse_volume(F.col("producto")).alias("presentacion_ml"))
 
 
 def usable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that can support a price comparison."""
     return C.usable_listings(C.prepare(raw_text(spark, data_dir))).select(
         "seq", "producto_normalizado", "precio_final_crc", "presentacion_ml"
     )
 
 
 def dedup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First usable row per retailer key, product key and final price, with group size."""
     usable = C.usable_listings(C.prepare(raw_text(spark, data_dir)))
     return C.dedup_listings(usable).select(
         "seq", "retailer_normalizado", "producto_normalizado", "precio_final_crc", "dups"
@@ -148,54 +160,66 @@ def table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retailer_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per retailer and category: products and mean, min, max 750 ml price."""
     return R.retailer_category_summary(clean_table(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine data-quality metrics of raw against clean listings."""
     raw = raw_text(spark, data_dir)
     return R.quality_report(C.prepare(raw), C.clean_listings(raw))
 
 
 def chartable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with a retailer and a positive 750 ml price; fails when none remain."""
     chart = R.chartable_prices(clean_table(spark, data_dir))
     R.require_rows(chart)
     return chart.select("seq", "retailer", R.PRICE)
 
 
 def retailer_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded mean 750 ml price per retailer over chartable rows."""
     return R.retailer_mean_price(R.chartable_prices(clean_table(spark, data_dir)))
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chartable 750 ml prices counted in ten equal-width bins."""
     return R.price_histogram(R.chartable_prices(clean_table(spark, data_dir)))
 
 
 def retailer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enabled catalog retailer with its mean price or a no-data label."""
     means = R.retailer_mean_price(R.chartable_prices(clean_table(spark, data_dir)))
     return R.retailer_coverage(read_table(spark, data_dir, "retail_catalog"), means)
 
 
 def retailer_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retailers ranked by ascending mean 750 ml price."""
     return R.retailer_price_ranking(clean_table(spark, data_dir))
 
 
 def segment_share_by_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of each price segment per retailer."""
     return R.segment_share_by_retailer(clean_table(spark, data_dir))
 
 
 def retailer_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of each pack size per retailer key."""
     return R.retailer_volume_mix(clean_table(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of the 750 ml price per category."""
     return R.approx_price_quantiles(clean_table(spark, data_dir))
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and estimated distinct product keys per retailer key."""
     return R.approx_distinct_products(clean_table(spark, data_dir))
 
 
 def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product keys written several ways, with their most common spelling."""
     return R.name_variant_clusters(C.with_keys(raw_text(spark, data_dir)))
 
 
@@ -207,6 +231,7 @@ def quarantine_rejected_listings(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def drop_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per retailer key by cleaning outcome."""
     return C.drop_reason_breakdown(raw_text(spark, data_dir))
 
 
@@ -241,31 +266,38 @@ def _features_once(spark: SparkSession, data_dir: str, cols: list[str]) -> DataF
 
 
 def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One source row per category page of each enabled retailer."""
     return flatten_catalog(_catalog(spark, data_dir))
 
 
 def route_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is read from rendered text or from HTML."""
     return P.route_pages(_pages(spark, data_dir))
 
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable pages of catalog sources, with retailer and category."""
     return P.page_scan(_catalog(spark, data_dir), _pages(spark, data_dir))
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages no enabled source claims, with the reason."""
     return P.orphan_pages(_catalog(spark, data_dir), _pages(spark, data_dir))
 
 
 def failed_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable catalog pages per retailer, fetch date and reason."""
     return P.failed_page_report(_catalog(spark, data_dir), _pages(spark, data_dir))
 
 
 def html_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of each page's HTML."""
     pages = _pages(spark, data_dir).where(F.col("html").isNotNull())
     return pages.select("page_id", visible_text(F.col("html")).alias("text")).dropDuplicates(["page_id"])
 
 
 def jsonld_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Structured-data script bodies of each page, in document order."""
     pages = _pages(spark, data_dir).where(F.col("html").isNotNull())
     bare = pages.select("page_id", without_comments(F.col("html")).alias("bare"))
     blocks = bare.select("page_id", jsonld_bodies(F.col("bare")).alias("bodies")).dropDuplicates(
@@ -287,6 +319,7 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jsonld_products_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product objects found in each structured-data block."""
     return _products(spark, data_dir).select(
         "page_id",
         F.col("p.block_pos").alias("block_pos"),
@@ -297,6 +330,7 @@ def jsonld_products_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First usable offer price of each structured-data product."""
     return _products(spark, data_dir).where(F.col("p.usable")).select(
         "page_id",
         F.col("p.block_pos").alias("block_pos"),
@@ -308,6 +342,7 @@ def offer_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_price_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword-then-amount pairs in the text of static pages."""
     feats = _features_once(spark, data_dir, ["route", "pairs"])
     return (
         feats.where(F.col("route") == "static")
@@ -322,6 +357,7 @@ def text_price_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_chunk_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chunk candidates of static pages where no pair matched."""
     feats = _features_once(spark, data_dir, ["route", "chunks"])
     return (
         feats.where(F.col("route") == "static")
@@ -336,6 +372,7 @@ def text_chunk_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rendered_line_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product lines of rendered pages paired with their price line."""
     feats = _features_once(spark, data_dir, ["lines"])
     return feats.select("page_id", F.explode("lines").alias("l")).select(
         "page_id",
@@ -346,14 +383,17 @@ def rendered_line_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate of each readable source page, in survival order."""
     return X.union_candidates(_scanned(spark, data_dir))
 
 
 def raw_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate as a raw listing row, before page deduplication."""
     return X.raw_listing_rows(_scanned(spark, data_dir))
 
 
 def dedup_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates that survive the page-level deduplication."""
     return X.dedup_page(_scanned(spark, data_dir))
 
 
@@ -382,6 +422,7 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages, skipped pages and listing rows per catalog source."""
     catalog, pages = _catalog(spark, data_dir), _pages(spark, data_dir)
     claimed = X.claimed_pages(pages, catalog)
     listings = X.extract_listings(X.scanned_sources(catalog, X.page_candidates(claimed)))
@@ -389,6 +430,7 @@ def source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def method_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates and survivors per retailer and extraction method."""
     return X.method_yield(_scanned(spark, data_dir))
 
 
@@ -434,11 +476,13 @@ def _indicator_inputs(spark: SparkSession, data_dir: str):
 
 
 def indicator_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation rows of every readable indicator response."""
     responses, names = _indicator_inputs(spark, data_dir)
     return I.indicator_xml_scan(responses, names)
 
 
 def indicator_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of listed indicators inside the default date range."""
     responses, names = _indicator_inputs(spark, data_dir)
     return I.indicator_range(I.indicator_xml_scan(responses, names), names)
 
@@ -466,23 +510,28 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One value per indicator and day, the latest request winning."""
     return _daily(spark, data_dir)
 
 
 def indicator_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean, min and max of each indicator's daily values."""
     return I.indicator_monthly_average(_daily(spark, data_dir))
 
 
 def fx_spread_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily dollar selling minus buying rate."""
     return I.fx_spread_daily(_daily(spark, data_dir), read_table(spark, data_dir, "indicator_list"))
 
 
 def indicator_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator days present in responses but never with a value."""
     responses, names = _indicator_inputs(spark, data_dir)
     return I.indicator_missing_values(I.indicator_range(I.indicator_xml_scan(responses, names), names))
 
 
 def usd_equivalent_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean 750 ml prices in dollars at the selling rate in force."""
     return I.usd_equivalent_prices(
         clean_table(spark, data_dir), _daily(spark, data_dir), read_table(spark, data_dir, "indicator_list")
     )
@@ -502,28 +551,35 @@ def listing_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category summary per run date from the history."""
     return H.daily_category_price_index(_history(spark, data_dir))
 
 
 def top_cheapest_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten cheapest listings per run date and category."""
     return H.top_cheapest_per_category(_history(spark, data_dir))
 
 
 def cross_retailer_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheapest and dearest price of products sold by several retailers."""
     return H.cross_retailer_price_gap(_history(spark, data_dir))
 
 
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price changes of a retailer's product between its run dates."""
     return H.price_change_events(_history(spark, data_dir))
 
 
 def new_and_delisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products appearing at or leaving a retailer between run dates."""
     return H.new_and_delisted_products(_history(spark, data_dir))
 
 
 def retailer_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each retailer's prices relative to the market median per run date."""
     return H.retailer_price_index(_history(spark, data_dir))
 
 
 def offer_discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share and depth of real offers per retailer and category."""
     return R.offer_discount_summary(clean_table(spark, data_dir))
