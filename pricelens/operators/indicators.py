@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricelens.defaults import INDICATOR_END, INDICATOR_START, USD_BUY_NAME, USD_SELL_NAME
 from pricelens.functions.numbers import round_cents
 from pricelens.operators.joins import broadcast_if_small
+from pricelens.sources.tables import shared_dir
 from pricelens.sources.xml import observations, parsed_response, readable_responses, well_formed
 
 OBS_COLUMNS = ("response_id", "obs_pos", "fecha", "valor", "indicador", "codigo_indicador")
@@ -170,11 +171,15 @@ def usd_equivalent_prices(
     priced = clean.where(
         F.col("fecha_extraccion").isNotNull() & F.col("precio_equivalente_750ml_crc").isNotNull()
     ).select("seq", "fecha_extraccion", "precio_equivalente_750ml_crc")
+    # The selling-rate series has at most one row per day; it is checkpointed
+    # once (into the shared checkpoint folder) so its span, its calendar and
+    # the join do not each parse the responses again.
+    shared_dir(clean.sparkSession)
     sell = daily.join(
         broadcast_if_small(_code_of(indicator_list, sell_name)),
         F.col("codigo_indicador") == F.col("c"),
         "left_semi",
-    ).select("fecha", "valor")
+    ).select("fecha", "valor").checkpoint()
     span = sell.agg(F.min("fecha").alias("lo"), F.max("fecha").alias("hi")).first()
     if span["lo"] is None:
         return priced.select(
