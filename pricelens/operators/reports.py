@@ -277,26 +277,56 @@ def retailer_volume_mix(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_price_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate deciles of the 750 ml price per category (rank error about n / accuracy).
-
-    ``percentile_approx`` merges fixed-size sketches, so a large category
-    never gathers its rows in one place.
+def approx_price_quantiles(
+    clean: DataFrame, accuracy: int = 10000, max_rank_error: float = 0.01
+) -> DataFrame:
+    """Deciles of the 750 ml price per category, each within ``max_rank_error * n`` ranks.
+
+    Large categories use ``percentile_approx``: it merges fixed-size sketches
+    (no category gathers its rows in one task) and returns the value at rank
+    ``ceil(q * n)`` give or take ``n / accuracy``, which stays inside the bound
+    once ``n`` reaches ``1 / (max_rank_error - 1 / accuracy)``.  Smaller
+    categories, below that size by construction, take the exact value at the
+    nearest rank with a window over their few rows.
     """
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
-    sketch = (
-        clean.where(F.col("categoria").isNotNull() & F.col(PRICE).isNotNull())
+    threshold = math.ceil(1.0 / (max_rank_error - 1.0 / accuracy)) + 1
+    priced = clean.where(F.col("categoria").isNotNull() & F.col(PRICE).isNotNull()).select(
+        "categoria", PRICE
+    )
+    sizes = priced.groupBy("categoria").agg(F.count(F.lit(1)).alias("n"))
+    large = sizes.where(F.col("n") >= threshold).select("categoria")
+    small = sizes.where(F.col("n") < threshold)
+    sketched = (
+        priced.join(large, "categoria", "left_semi")
         .groupBy("categoria")
         .agg(F.percentile_approx(PRICE, qs, accuracy).alias("values"))
+        .select(
+            "categoria",
+            F.inline(
+                F.arrays_zip(
+                    F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("values").alias("value")
+                )
+            ),
+        )
+    )
+    order = Window.partitionBy("categoria").orderBy(PRICE)
+    ranked = priced.join(small, "categoria", "inner").select(
+        "categoria", PRICE, "n", F.row_number().over(order).alias("r")
     )
-    return sketch.select(
-        "categoria",
-        F.inline(
-            F.arrays_zip(
-                F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("values").alias("value")
+    targets = F.array(
+        *[
+            F.struct(
+                F.lit(q).alias("q"),
+                F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.lit(q) * F.col("n")).cast("long"))).alias("t"),
             )
-        ),
+            for q in qs
+        ]
     )
+    exact = ranked.select(
+        "categoria", PRICE, F.explode(F.filter(targets, lambda x: x["t"] == F.col("r"))).alias("hit")
+    ).select("categoria", F.col("hit.q").alias("q"), F.col(PRICE).alias("value"))
+    return sketched.unionByName(exact)
 
 
 def approx_distinct_products(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
