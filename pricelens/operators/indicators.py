@@ -214,20 +214,24 @@ def load_indicators(
     """Requested indicators' observations in range; unusable responses go to a quarantine table.
 
     A response counts when its code is requested, its status is 200 and its
-    body is well-formed XML.  The others are written to ``quarantine_path``
-    with their id and reason.  Fails when a requested code has no counting
+    body is well-formed XML.  Every other response is written to
+    ``quarantine_path`` with its id and the first reason it fails.  Fails when a requested code has no counting
     response.
     """
     names = _names(indicator_list)
+    requested_codes = names.select(F.col("codigo_indicador").alias("requested_code"), F.lit(True).alias("requested"))
     requested = responses.join(
         names.select("codigo_indicador"), F.col("code") == F.col("codigo_indicador"), "left_semi"
     )
     doc = parsed_response(F.col("xml"))
-    checked = requested.select(
+    checked = responses.join(
+        requested_codes, F.col("code") == F.col("requested_code"), "left"
+    ).select(
         "response_id",
         "code",
         "status",
-        F.when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string")))
+        F.when(F.col("requested").isNull(), F.lit("code not requested"))
+        .when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string")))
         .when(F.col("xml").isNull(), F.lit("no body"))
         .when(~well_formed(doc), F.lit("malformed xml"))
         .alias("reason"),

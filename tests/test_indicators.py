@@ -83,6 +83,7 @@ def test_load_quarantines_and_fails_without_usable_response(spark, tables, tmp_p
     assert [(r["response_id"], r["reason"]) for r in quarantine] == [
         (3, "malformed xml"),
         (4, "status 500"),
+        (5, "code not requested"),
     ]
     only_buy = names.where(F.col("code") == 317)
     loaded = I.load_indicators(spark, responses, only_buy, str(tmp_path / "q2"))
