@@ -105,7 +105,7 @@ def start_extract_stream(
     arrived, whatever the batch boundaries: a redelivered page adds nothing,
     late pages are included.
     """
-    pages = page_stream(spark, landing_dir, max_files_per_trigger)
+    pages = X.claimed_pages(page_stream(spark, landing_dir, max_files_per_trigger), catalog)
     listings = X.extract_listings(
         X.scanned_sources(catalog, X.page_candidates(pages, keyword, markers))
     )
