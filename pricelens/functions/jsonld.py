@@ -34,10 +34,15 @@ PRODUCT_TYPE = T.StructType(
 )
 
 
+# Keys of an offer object holding a price, in order of preference.
+PRICE_KEYS = ("price", "lowPrice", "highPrice")
+
+
 def _qualifies(node: dict) -> bool:
+    """A product object: typed Product (alone or in a type list), or carrying a name and offers."""
     kind = node.get("@type")
-    kinds = kind if isinstance(kind, list) else [kind]
-    return "Product" in kinds or ("name" in node and "offers" in node)
+    typed = kind == "Product" or (isinstance(kind, list) and "Product" in kind)
+    return typed or {"name", "offers"} <= node.keys()
 
 
 def walk_products(payload: object) -> list[dict]:
@@ -69,14 +74,15 @@ def walk_products(payload: object) -> list[dict]:
 
 
 def offer_price(offers: object) -> object:
-    """First truthy ``price``, ``lowPrice`` or ``highPrice``; lists are searched in order."""
-    if isinstance(offers, list):
-        for offer in offers:
-            price = offer_price(offer)
-            if price:
-                return price
+    """First truthy price of an offer object, or of the first offer in a list that has one.
+
+    Lists are searched element by element (nested lists too); anything else,
+    and offers nested under other keys, give None.
+    """
     if isinstance(offers, dict):
-        return offers.get("price") or offers.get("lowPrice") or offers.get("highPrice")
+        return next((offers[k] for k in PRICE_KEYS if offers.get(k)), None)
+    if isinstance(offers, list):
+        return next((p for p in map(offer_price, offers) if p), None)
     return None
 
 
