@@ -96,8 +96,10 @@ def _as_text(value: object) -> str | None:
 
 def block_products(body: str | None) -> list[dict]:
     """Products of one block body; empty or malformed JSON gives none."""
+    if not body:
+        return []
     try:
-        payload = json.loads(body or "{}")
+        payload = json.loads(body)
     except (ValueError, RecursionError):
         return []
     rows = []
