@@ -18,16 +18,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Spread a scan over every core when it arrives in fewer partitions than cores.
+def spread(df: DataFrame, parallelism: int | None = None, max_tasks: int = 64) -> DataFrame:
+    """Spread a scan over the cores when it arrives in fewer partitions than that.
 
     A small table stored as one large row group scans as a single task,
     which leaves the regular-expression and parsing work on one core.  Only
-    then is it repartitioned round-robin; a large table already has at least
-    as many splits as there are cores and is returned untouched, so no
-    shuffle is added at scale.
+    then is it repartitioned round-robin, into ``parallelism`` (default: the
+    cluster's) partitions but never more than ``max_tasks``: a single split
+    holds at most one row group, so a bounded fan-out is enough and a huge
+    cluster does not cut a small table into thousands of tiny tasks.  A
+    large table already has more splits than that and is returned
+    untouched, so no shuffle is added at scale.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    target = min(parallelism or df.sparkSession.sparkContext.defaultParallelism, max_tasks)
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
