@@ -40,3 +40,12 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_top_k_limits_rows_before_the_shuffle(spark, small_dir):
     plan = _plan(jobs.top_cheapest_per_category(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path):
+    from pricelens.__main__ import job_names, main
+
+    assert "full_market_run" in job_names() and "raw_text" in job_names()
+    out = str(tmp_path / "summary")
+    assert main(["retailer_category_summary", small_dir, "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
