@@ -195,3 +195,29 @@ def test_exact_median_matches_numpy(spark):
         assert R.exact_median(df, "v", max_buckets=64) == float(np.median(values))
     empty = spark.createDataFrame([(None,)], "v long")
     assert R.exact_median(empty, "v") is None
+
+
+def test_market_report_writes_csv_outputs(spark, raw, tmp_path):
+    import os
+
+    from pricelens.plans import market as M
+
+    catalog = spark.createDataFrame(
+        [(1, "A", True, [("tinto", "u")]), (2, "B", None, [("tinto", "v")])],
+        "retailer_id long, retailer string, enabled boolean, categories array<struct<name:string,url:string>>",
+    )
+    out = str(tmp_path / "reports")
+    counts = dict(M.market_report(spark, raw, catalog, out, fmt="csv").collect())
+    assert counts == {
+        "clean_listings": 6,
+        "retailer_category_summary": 3,
+        "quality_report": 9,
+        "retailer_mean_price": 2,
+        "retailer_coverage": 2,
+        "price_histogram": 10,
+    }
+    summary_dir = os.path.join(out, "retailer_category_summary")
+    parts = [f for f in os.listdir(summary_dir) if f.endswith(".csv")]
+    assert parts and all(
+        open(os.path.join(summary_dir, f), "rb").read(3) == b"\xef\xbb\xbf" for f in parts
+    )
