@@ -6,7 +6,7 @@ import pytest
 
 from pricelens import jobs
 from pricelens.operators import clean_sql, history_sql, reports_sql
-from pricelens.sources import pages_sql
+from pricelens.sources import pages_sql, xml_sql
 
 from sql_compare import compare, duck
 
@@ -50,15 +50,25 @@ CASES = {
     "orphan_pages": (jobs.orphan_pages, pages_sql.ORPHAN_PAGES),
     "offer_discount_summary": (jobs.offer_discount_summary, reports_sql.OFFER_DISCOUNT_SUMMARY),
     "retailer_price_index": (jobs.retailer_price_index, history_sql.RETAILER_PRICE_INDEX),
+    "indicator_xml_scan": (jobs.indicator_xml_scan, xml_sql.INDICATOR_XML_SCAN),
+    "indicator_range": (jobs.indicator_range, xml_sql.INDICATOR_RANGE),
+    "union_indicators": (jobs.union_indicators, xml_sql.UNION_INDICATORS),
+    "indicator_load": (jobs.indicator_load, xml_sql.INDICATOR_LOAD),
+    "indicator_daily_series": (jobs.indicator_daily_series, xml_sql.INDICATOR_DAILY_SERIES),
+    "indicator_monthly_average": (jobs.indicator_monthly_average, xml_sql.INDICATOR_MONTHLY_AVERAGE),
+    "fx_spread_daily": (jobs.fx_spread_daily, xml_sql.FX_SPREAD_DAILY),
+    "indicator_missing_values": (jobs.indicator_missing_values, xml_sql.INDICATOR_MISSING_VALUES),
 }
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+@pytest.fixture(scope="module", params=["odd", "sf0.01", "sf0.1"])
 def data_dir(request, data_root):
     return os.path.join(data_root, request.param)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_dir, name):
+    if data_dir.endswith("sf0.1") and not name.startswith(("indicator", "union_ind", "fx_")):
+        pytest.skip("the larger scale is only needed for the XML layout check")
     job, sql = CASES[name]
     compare(job(spark, data_dir), duck(data_dir), sql)
