@@ -125,3 +125,17 @@ SELECT retailer, categoria, CAST(count(*) AS BIGINT) AS listings,
   avg(CASE WHEN real_offer THEN (precio_lista_crc - precio_oferta_crc) / precio_lista_crc * 100.0 END) AS discount_pct
 FROM f GROUP BY ALL"""
 )
+
+MARKET_REPORT_COUNTS = (
+    WITH_CLEAN
+    + f""", {_CHART}, {_MEANS}
+SELECT output, CAST(n AS BIGINT) AS rows FROM (
+  SELECT 'clean_listings' AS output, (SELECT count(*) FROM clean) AS n
+  UNION ALL SELECT 'retailer_category_summary',
+    (SELECT count(*) FROM (SELECT DISTINCT retailer, categoria FROM clean
+                           WHERE retailer IS NOT NULL AND categoria IS NOT NULL))
+  UNION ALL SELECT 'quality_report', 9
+  UNION ALL SELECT 'retailer_mean_price', (SELECT count(*) FROM means)
+  UNION ALL SELECT 'retailer_coverage', (SELECT count(*) FROM retail_catalog WHERE COALESCE(enabled, true))
+  UNION ALL SELECT 'price_histogram', {HISTOGRAM_BINS})"""
+)

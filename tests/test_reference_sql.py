@@ -50,6 +50,10 @@ CASES = {
     "orphan_pages": (jobs.orphan_pages, pages_sql.ORPHAN_PAGES),
     "offer_discount_summary": (jobs.offer_discount_summary, reports_sql.OFFER_DISCOUNT_SUMMARY),
     "retailer_price_index": (jobs.retailer_price_index, history_sql.RETAILER_PRICE_INDEX),
+    "csv_sink": (jobs.csv_sink, clean_sql.CSV_SCAN),
+    "charts_from_saved_clean": (jobs.charts_from_saved_clean, reports_sql.PRICE_HISTOGRAM),
+    "market_report": (jobs.market_report, reports_sql.MARKET_REPORT_COUNTS),
+    "replay_saved_raw": (jobs.replay_saved_raw, reports_sql.MARKET_REPORT_COUNTS),
     "indicator_xml_scan": (jobs.indicator_xml_scan, xml_sql.INDICATOR_XML_SCAN),
     "indicator_range": (jobs.indicator_range, xml_sql.INDICATOR_RANGE),
     "union_indicators": (jobs.union_indicators, xml_sql.UNION_INDICATORS),
