@@ -65,14 +65,22 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.01", "sf0.1"])
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
 def data_dir(request, data_root):
     return os.path.join(data_root, request.param)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_dir, name):
-    if data_dir.endswith("sf0.1") and not name.startswith(("indicator", "union_ind", "fx_")):
-        pytest.skip("the larger scale is only needed for the XML layout check")
+    job, sql = CASES[name]
+    compare(job(spark, data_dir), duck(data_dir), sql)
+
+
+XML_CASES = sorted(n for n in CASES if n.startswith(("indicator", "union_ind", "fx_")))
+
+
+@pytest.mark.parametrize("name", XML_CASES)
+def test_xml_layout_check_agrees_at_larger_scale(spark, data_root, name):
+    data_dir = os.path.join(data_root, "sf0.1")
     job, sql = CASES[name]
     compare(job(spark, data_dir), duck(data_dir), sql)
