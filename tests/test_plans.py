@@ -49,3 +49,15 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_path):
     out = str(tmp_path / "summary")
     assert main(["retailer_category_summary", small_dir, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_dedup_combines_before_the_shuffle(spark, small_dir):
+    plan = _plan(jobs.clean_table(spark, small_dir))
+    assert "partial_min_by" in plan
+
+
+def test_unclaimed_pages_are_dropped_before_extraction(spark, small_dir):
+    plan = _plan(jobs.extracted(spark, small_dir))
+    semi = plan.index("LeftSemi")
+    # The semi-join appears below (after, in the printed tree) the Python step.
+    assert plan.index("ArrowEvalPython") < semi
