@@ -16,7 +16,7 @@ from pricelens.functions.numbers import parse_price
 from pricelens.functions.text import normalize_key, tidy_product_name
 from pricelens.functions.volume import parse_volume
 from pricelens.functions.html import jsonld_bodies, visible_text, without_comments
-from pricelens.functions.jsonld import jsonld_products
+from pricelens.functions import jsonld as J
 from pricelens.operators import clean as C
 from pricelens.operators.checks import checks_table
 from pricelens.operators import extract as X
@@ -312,13 +312,13 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir).where(F.col("html").isNotNull())
     bare = pages.select("page_id", without_comments(F.col("html")).alias("bare"))
     bodies = bare.select("page_id", jsonld_bodies(F.col("bare")).alias("bodies"))
-    prods = bodies.select("page_id", jsonld_products(F.col("bodies")).alias("products")).dropDuplicates(
+    prods = bodies.select("page_id", J.jsonld_products(F.col("bodies")).alias("products")).dropDuplicates(
         ["page_id"]
     )
     return prods.select("page_id", F.explode("products").alias("p"))
 
 
-def jsonld_products_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def jsonld_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product objects found in each structured-data block."""
     return _products(spark, data_dir).select(
         "page_id",
