@@ -13,6 +13,7 @@ import base64
 import os
 import re
 import sys
+import uuid
 from dataclasses import dataclass
 from itertools import chain
 
@@ -112,13 +113,14 @@ class _Encoder:
         return np.frombuffer(b"".join(found), np.int32)
 
 
-_encoders: dict[int, _Encoder] = {}
+# The encoder in use, kept by a Python worker from one task to the next.
+_encoders: dict[str, _Encoder] = {}
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Token ids of each text as ``array<int>``; a null text is an empty one."""
     shared = SparkSession.active().sparkContext.broadcast(vocabulary)
-    key = shared.id if hasattr(shared, "id") else id(shared)
+    key = uuid.uuid4().hex
 
     @F.arrow_udf("array<int>")
     def encode_texts(texts: pa.Array) -> pa.Array:
@@ -166,12 +168,12 @@ def digests(encoded: DataFrame) -> DataFrame:
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document; digests show whether two runs or tools agree.
+def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The multilingual vocabulary of ``tokenizer_dir``, by default the environment's TOKENIZER_DIR."""
+    return Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
-    ``tokenizer_dir`` holds the rank file; it defaults to the environment's TOKENIZER_DIR.
-    """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    vocabulary = Vocabulary.read(os.path.join(folder, VOCABULARY_FILE))
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document; digests show whether two runs or tools agree."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return digests(encode_documents(docs, vocabulary))
+    return digests(encode_documents(docs, default_vocabulary(tokenizer_dir)))

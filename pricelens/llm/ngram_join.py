@@ -210,6 +210,17 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     return grouped.join(lowest, "root").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows of ``docs`` with the smallest ``doc_id`` of their component, with their own columns.
+
+    Rows without words or without ``doc_id`` stay, and so do all rows that repeat
+    the id that stays.
+    """
+    components = near_duplicate_components(docs, similarity)
+    copies = saved(components.where("doc_id <> component_id").select("doc_id").distinct())
+    return docs.join(broadcast_if_small(copies, BROADCAST_CLASSES), "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word shingles or more."""
     return near_duplicate_components(read_table(spark, data_dir, "documents"), Similarity(words=4, percent=85))
