@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with a sentencepiece model built from a rank file.
 
-The vocabulary lists byte sequences by merge rank.  Each byte is mapped to one
-printable character, so a byte sequence becomes a piece of text, and the piece
+The vocabulary lists byte sequences by merge rank.  Each byte is mapped to the
+character of its number, so a byte sequence becomes a piece of text, and the piece
 is scored with its negative rank: sentencepiece then merges the pair of lowest
 rank first, as byte-level BPE does.  Texts are cut into pre-tokens by the split
 pattern and each is encoded on its own; decoding maps the ids back to bytes.
@@ -37,9 +37,13 @@ CACHE_ENTRIES = 300_000
 # The characters that the split pattern's \s matches.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-# Every byte as a character that no normalisation or white-space rule touches.
-_BYTE_CHARS = {byte: chr(0x4E00 + byte) for byte in range(256)}
-_BREAK = " "  # is in no piece
+# Byte 255 is in no UTF-8 text, so it can part words.
+_BREAK = b"\xff"
+
+
+def _as_characters(data: bytes) -> str:
+    """Each byte as the character of its number; sentencepiece allows no null, so that is another."""
+    return data.decode("latin-1").replace("\0", "\u4e00")
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,7 @@ class Vocabulary:
         """The vocabulary as a serialised sentencepiece BPE model."""
         model = sp_model.ModelProto()
         for rank, token in enumerate(self.tokens):
-            model.pieces.add(piece="".join(_BYTE_CHARS[b] for b in token), score=-float(rank))
+            model.pieces.add(piece=_as_characters(token).replace("\xff", "\u4e01"), score=-float(rank))
         model.pieces.add(piece="<unk>", score=0.0, type=sp_model.ModelProto.SentencePiece.UNKNOWN)
         model.trainer_spec.model_type = sp_model.TrainerSpec.BPE
         model.trainer_spec.vocab_size = len(model.pieces)
@@ -89,15 +93,19 @@ class _Encoder:
         self.chunks = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+").findall
 
     def learn(self, chunks: set[str]) -> None:
-        cut = {chunk: [word.encode() for word in self.pre_tokens(chunk)] for chunk in chunks}
+        cut = {
+            chunk: [chunk.encode()]
+            if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha())
+            else [word.encode() for word in self.pre_tokens(chunk)]
+            for chunk in chunks
+        }
         merged = self.merge({w for words in cut.values() for w in words if w not in self.whole})
         for chunk, words in cut.items():
             self.known[chunk] = b"".join([self.whole.get(word) or merged[word] for word in words])
 
     def merge(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of words that are no single token, in one call: the unknown id marks their ends."""
-        mapped = _BREAK.join([word.decode("latin-1").translate(_BYTE_CHARS) for word in words])
-        ids = np.array(self.pieces.encode(mapped), np.int32)
+        ids = np.array(self.pieces.encode(_as_characters(_BREAK.join(words))), np.int32)
         ends = np.flatnonzero(ids == len(self.whole)).tolist()
         joined, bounds = ids.tobytes(), [-1, *ends, len(ids)]
         return {w: joined[4 * a + 4 : 4 * b] for w, a, b in zip(words, bounds, bounds[1:])}
