@@ -30,9 +30,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir", help="folder holding the collection's parquet tables")
     parser.add_argument("--output", help="write the result as parquet here instead of showing it")
+    parser.add_argument("--out-dir", help="folder whose subfolder JOB gets the tables that the job itself writes")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"pricelens-{args.job}").getOrCreate()
+    if args.out_dir:
+        spark.conf.set("spark.pricelens.output.dir", args.out_dir)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -18,21 +18,34 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.text import trim_ws
 
-# A comment, or a raw-text element with its content; an unclosed one runs to
-# the end of the page.
+# The rest of a tag up to its '>'.  A quote opens a value only after '=', so an
+# apostrophe inside an unquoted value or a stray one hides nothing.
+_ATTRS = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+
+
+def _template(depth: int) -> str:
+    """A template element with templates nested up to ``depth`` deep inside."""
+    inner = f"{_template(depth - 1)}|" if depth else ""
+    return rf"<template(?=[\s/>]){_ATTRS}>(?:{inner}(?!</?template[\s/>]).)*+</template\s*>"
+
+
+# A comment, a template, or a raw-text element with its content; an unclosed one
+# runs to the end of the page.
 _HIDDEN = (
-    r"(?is)<!--.*?(?:-->|\z)"
-    r"""|<(script|style|template)(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\z)"""
+    rf"(?is)<!--.*?(?:-->|\z)|{_template(4)}"
+    rf"|<(script|style|template)(?=[\s/>]){_ATTRS}>.*?(?:</\1\s*>|\z)"
 )
 
-# A comment alone, removed before looking for script elements.
-_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
-
 # A tag: '<' then a letter, '/', '!' or '?', up to the first '>' outside quotes.
-_TAG = r"""<[A-Za-z/!?](?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+_TAG = rf"<[A-Za-z/!?]{_ATTRS}>"
 
 # A script element: its attributes (quote-aware) and its raw content.
-_SCRIPT = r"""(?is)<script(?=[\s/>])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>(.*?)(?:</script\s*>|\z)"""
+_SCRIPT = rf"(?is)<script(?=[\s/>])({_ATTRS})>(.*?)(?:</script\s*>|\z)"
+
+# A whole script or style element, or a comment; whichever starts first wins.
+_RAW_OR_COMMENT = (
+    rf"(?is)(<(script|style)(?=[\s/>]){_ATTRS}>.*?(?:</\2\s*>|\z))|<!--.*?(?:-->|\z)"
+)
 
 # The attribute marking a structured-data script block: the name in any
 # case, the value exactly.
@@ -62,8 +75,11 @@ def visible_text(html: Column) -> Column:
 
 
 def without_comments(html: Column) -> Column:
-    """The page with its comments blanked out (so commented-out scripts are not elements)."""
-    return F.regexp_replace(html, _COMMENT, " ")
+    """The page without its comments, so that commented-out scripts are no elements.
+
+    What looks like a comment inside a script is part of the script and stays.
+    """
+    return F.regexp_replace(html, _RAW_OR_COMMENT, "$1")
 
 
 def jsonld_bodies(body: Column) -> Column:

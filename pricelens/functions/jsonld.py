@@ -10,6 +10,7 @@ standard ``json`` module.  Everything around it stays in the JVM.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -34,6 +35,8 @@ PRODUCT_TYPE = T.StructType(
 )
 
 
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+
 # Keys of an offer object holding a price, in order of preference.
 PRICE_KEYS = ("price", "lowPrice", "highPrice")
 
@@ -79,42 +82,48 @@ def offer_price(offers: object) -> object:
     Lists are searched element by element (nested lists too); anything else,
     and offers nested under other keys, give None.
     """
-    if isinstance(offers, dict):
-        return next((offers[k] for k in PRICE_KEYS if offers.get(k)), None)
-    if isinstance(offers, list):
-        return next((p for p in map(offer_price, offers) if p), None)
+    waiting = [offers]
+    while waiting:
+        offer = waiting.pop()
+        if isinstance(offer, list):
+            waiting.extend(reversed(offer))
+        elif isinstance(offer, dict):
+            price = next((offer[k] for k in PRICE_KEYS if offer.get(k)), None)
+            if price:
+                return price
     return None
 
 
 def _as_text(value: object) -> str | None:
+    """Text of a JSON value; half of a surrogate pair, which no text column can hold, is replaced."""
     if value is None:
         return None
-    if isinstance(value, str):
-        return value
-    return str(value)
+    return _HALF_PAIR.sub("\ufffd", value if isinstance(value, str) else str(value))
+
+
+def _no_json(constant: str) -> None:
+    raise ValueError(f"{constant} is no JSON value")
 
 
 def block_products(body: str | None) -> list[dict]:
-    """Products of one block body; empty or malformed JSON gives none."""
+    """Products of one block body; empty or malformed JSON, or nesting too deep to read, gives none."""
     if not body:
         return []
     try:
-        payload = json.loads(body)
+        return [_product_row(product) for product in walk_products(json.loads(body, parse_constant=_no_json))]
     except (ValueError, RecursionError):
         return []
-    rows = []
-    for product in walk_products(payload):
-        name = product.get("name")
-        price = offer_price(product.get("offers"))
-        rows.append(
-            {
-                "name": _as_text(name),
-                "offers": json.dumps(product["offers"]) if "offers" in product else None,
-                "price_text": _as_text(price) if price else None,
-                "usable": bool(name) and bool(price),
-            }
-        )
-    return rows
+
+
+def _product_row(product: dict) -> dict:
+    name = product.get("name")
+    price = offer_price(product.get("offers"))
+    return {
+        "name": _as_text(name),
+        "offers": json.dumps(product["offers"]) if "offers" in product else None,
+        "price_text": _as_text(price) if price else None,
+        "usable": bool(name) and bool(price),
+    }
 
 
 def page_products(bodies: list[str] | None) -> list[dict] | None:

@@ -73,8 +73,12 @@ def round_cents(c: Column) -> Column:
 
 
 def to_cents(c: Column) -> Column:
-    """Whole cents of an amount that is already rounded to cents, as a long."""
-    return F.rint(c * 100.0).cast("long")
+    """Whole cents of an amount that is already rounded to cents, as ``decimal(28, 0)``.
+
+    Infinite amounts and those beyond 28 digits have no cents (NULL) and so take
+    no part in means and medians.
+    """
+    return F.rint(c * 100.0).try_cast("decimal(28,0)")
 
 
 def cents_mean(sum_cents: Column, n: Column) -> Column:

@@ -27,7 +27,7 @@ from pricelens.plans import market as M
 from pricelens.sources import pages as P
 from pricelens.sources.catalog import source_catalog as flatten_catalog
 from pricelens.sources.csv import read_listings_csv, scan_text_listings, write_csv
-from pricelens.sources.tables import new_output_dir, read_table, spread
+from pricelens.sources.tables import job_output_dir, new_output_dir, read_table, spread
 
 
 # ---------------------------------------------------------------- inputs
@@ -58,7 +58,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write raw listings as CSV (BOM, header, doubled quotes) twice, read the result back."""
-    out = new_output_dir(spark, "csv_sink")
+    out = job_output_dir(spark, "csv_sink")
     raw = read_table(spark, data_dir, "raw_listings")
     write_csv(raw, out)
     write_csv(raw, out)
@@ -150,7 +150,7 @@ def dedup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listings, written as a parquet table and read back."""
-    out = new_output_dir(spark, "clean_listings")
+    out = job_output_dir(spark, "clean_listings")
     return _written_parquet(spark, clean_table(spark, data_dir), f"{out}/clean_listings")
 
 
@@ -225,7 +225,7 @@ def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected raw rows with their first reason, written as the quarantine table."""
-    out = new_output_dir(spark, "quarantine")
+    out = job_output_dir(spark, "quarantine")
     rejected = C.rejected_listings(raw_text(spark, data_dir))
     return _written_parquet(spark, rejected, f"{out}/quarantine")
 
@@ -407,16 +407,21 @@ def extracted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_raw_snapshot(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
-    """Write extracted rows with their order column as the raw snapshot; fail when empty."""
-    written = _written_parquet(spark, X.with_order_column(listings), path)
+    """Write extracted rows with their order column as the raw snapshot; fail when empty.
+
+    The rows are written aside first, so an empty extraction leaves the last
+    snapshot at ``path`` as it is.
+    """
+    aside = f"{new_output_dir(spark, 'extraction')}/raw_listings"
+    written = _written_parquet(spark, X.with_order_column(listings), aside)
     if written.isEmpty():
         raise EmptyExtractionError("extraction gave no listing row")
-    return written
+    return _written_parquet(spark, written, path)
 
 
 def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract raw listings, write them as the raw snapshot (with ``seq``), return them."""
-    out = new_output_dir(spark, "extract_listings")
+    out = job_output_dir(spark, "extract_listings")
     snapshot = save_raw_snapshot(spark, extracted(spark, data_dir), f"{out}/raw_listings")
     return snapshot.drop("seq")
 
@@ -439,26 +444,26 @@ def method_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, clean and write every report output from the saved raw listings."""
-    out = new_output_dir(spark, "market_report")
+    out = job_output_dir(spark, "market_report")
     return M.market_report(spark, raw_text(spark, data_dir), _catalog(spark, data_dir), out)
 
 
 def replay_saved_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the raw listings as CSV, reload the file, then produce every report output."""
-    out = new_output_dir(spark, "replay_saved_raw")
+    out = job_output_dir(spark, "replay_saved_raw")
     raw = read_table(spark, data_dir, "raw_listings")
     return M.replay_saved_raw(spark, raw, _catalog(spark, data_dir), out)
 
 
 def charts_from_saved_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the chart tables from a saved clean listings CSV; returns the histogram."""
-    out = new_output_dir(spark, "charts_from_saved_clean")
+    out = job_output_dir(spark, "charts_from_saved_clean")
     return M.charts_from_saved_clean(spark, raw_text(spark, data_dir), _catalog(spark, data_dir), out)
 
 
 def full_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract listings, save the raw snapshot, then produce every report output from it."""
-    out = new_output_dir(spark, "full_market_run")
+    out = job_output_dir(spark, "full_market_run")
     snapshot = save_raw_snapshot(spark, extracted(spark, data_dir), f"{out}/raw_listings")
     report = M.market_report(spark, snapshot, _catalog(spark, data_dir), f"{out}/reports")
     raw_row = spark.createDataFrame([("raw_listings", snapshot.count())], "output string, rows bigint")
@@ -499,7 +504,7 @@ def union_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested indicators in the default range; unusable responses go to a quarantine table."""
     responses, names = _indicator_inputs(spark, data_dir)
-    out = new_output_dir(spark, "indicator_load")
+    out = job_output_dir(spark, "indicator_load")
     return I.load_indicators(spark, responses, names, f"{out}/quarantine")
 
 
@@ -541,7 +546,7 @@ def usd_equivalent_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "history")
+    out = job_output_dir(spark, "history")
     return H.merge_snapshots(spark, raw_text(spark, data_dir), f"{out}/history")
 
 

@@ -70,52 +70,31 @@ QUALITY_METRICS = (
 def exact_median(df: DataFrame, col: str, max_buckets: int = 65536) -> float | None:
     """Exact median of a whole-number column (mean of the two middle values), NULLs ignored.
 
-    Two small aggregations replace a buffer of every distinct value: counts
-    per value-range bucket (at most about the square root of the value
-    range, capped by ``max_buckets``), then counts per value inside the one
-    or two buckets that hold the middle ranks.  Both results are small and
-    fixed by the value range, not by the number of rows.
+    The range of values is cut into buckets, the one that holds the middle rank
+    into buckets again, until a bucket is a single value.  Each pass brings at
+    most ``max_buckets`` counts to the driver, whatever the values are.
     """
-    v = F.col(col)
+    v = F.col(col).cast("decimal(38,0)")
     stats = df.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n:
+    if not stats["n"]:
         return None
-    span = int(hi) - int(lo) + 1
-    buckets = max(1, min(max_buckets, math.isqrt(span)))
-    width = -(-span // buckets)
-    bucket = F.floor((v - F.lit(int(lo))) / F.lit(width)).cast("long")
-    counts = sorted(
-        (r["b"], r["c"])
-        for r in df.where(v.isNotNull()).groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()
-    )
-    ranks = ((n - 1) // 2, n // 2)
-    start, seen = {}, 0
-    for b, c in counts:
-        for r in ranks:
-            if seen <= r < seen + c:
-                start[r] = (b, seen)
-        seen += c
-    wanted = sorted({b for b, _ in start.values()})
-    values = sorted(
-        (r["b"], r["x"], r["c"])
-        for r in df.where(bucket.isin(wanted))
-        .groupBy(bucket.alias("b"), v.alias("x"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .collect()
-    )
-
-    def value_at(rank: int) -> int:
-        b, seen_before = start[rank]
-        for bb, x, c in values:
-            if bb != b:
-                continue
-            if seen_before <= rank < seen_before + c:
-                return x
-            seen_before += c
-        raise AssertionError("rank outside its bucket")
-
-    return (value_at(ranks[0]) + value_at(ranks[1])) / 2.0
+    rank, low, high = (stats["n"] - 1) // 2, int(stats["lo"]), int(stats["hi"])
+    number = lambda x: F.lit(str(x)).cast("decimal(38,0)")
+    while low < high:
+        width = -(-(high - low + 1) // max_buckets)
+        bucket = F.call_function("div", v - number(low), number(width))
+        counted = df.where(v.between(number(low), number(high))).groupBy(bucket.alias("bucket")).count()
+        for row in sorted(counted.collect()):
+            if rank < row["count"]:
+                low += row["bucket"] * width
+                high = min(high, low + width - 1)
+                break
+            rank -= row["count"]
+    if stats["n"] % 2:
+        return float(low)
+    middle = number(low)
+    after = df.agg(F.count_if(v <= middle).alias("seen"), F.min(F.when(v > middle, v)).alias("next")).first()
+    return (low + int(low if after["seen"] > stats["n"] // 2 else after["next"])) / 2.0
 
 
 def quality_report(prepared_raw: DataFrame, clean: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from pricelens.defaults import REQUIRED_CHART_COLUMNS, REQUIRED_RAW_COLUMNS
+from pricelens.defaults import REQUIRED_CHART_COLUMNS
 from pricelens.operators import clean as C
 from pricelens.operators import reports as R
+from pricelens.operators.checks import enforce, input_checks
 from pricelens.sources.csv import (
     read_listings_csv,
     read_report_csv,
@@ -58,15 +59,15 @@ def market_report(
     """Validate raw listings, clean them and write every report under ``out_dir``.
 
     Returns one row per written output with its row count.  Fails before
-    any work when required raw columns are missing, and when no chartable
-    price remains.
+    any work when required columns or every enabled source page are missing, and
+    when no chartable price remains.
     """
-    C.require_columns(raw, REQUIRED_RAW_COLUMNS, "raw listings")
+    enforce(input_checks(raw, catalog))
     paths = {name: os.path.join(out_dir, name) for name in REPORT_OUTPUTS}
 
-    clean_df = C.clean_listings(raw)
-    clean_df.write.mode("overwrite").parquet(paths["clean_listings"] + "_table")
-    clean = spark.read.parquet(paths["clean_listings"] + "_table")
+    table = paths["clean_listings"] if fmt == "parquet" else os.path.join(out_dir, "clean_listings_parquet")
+    C.clean_listings(raw).write.mode("overwrite").parquet(table)
+    clean = spark.read.parquet(table)
     if fmt == "csv":
         write_csv(clean, paths["clean_listings"])
     C.require_columns(clean, REQUIRED_CHART_COLUMNS, "clean listings")

@@ -39,8 +39,9 @@ def spread(df: DataFrame, parallelism: int | None = None, max_tasks: int = 64) -
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    It is ``spark.checkpoint.dir`` as the session names it.  Only when the
-    session names none (a local run) is a fresh local folder created and set.
+    It is ``spark.checkpoint.dir`` as the session names it.  Only when a local
+    session names none is a fresh local folder created and set; on a cluster,
+    where each executor would write to its own disk, that is an error.
     """
     sc = spark.sparkContext
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -52,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     elif conf_dir:
         base = conf_dir
         sc.setCheckpointDir(base)
+    elif not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         base = tempfile.mkdtemp(prefix="pricelens-")
         sc.setCheckpointDir(base)
@@ -62,3 +65,13 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     base = shared_dir(spark)
     return os.path.join(str(base).rstrip("/"), "pricelens-out", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def job_output_dir(spark: SparkSession, job: str) -> str:
+    """Where ``job`` writes its outputs.
+
+    With ``spark.pricelens.output.dir`` set this is that folder's subfolder
+    ``job``, whose tables every run replaces; otherwise a fresh shared folder.
+    """
+    configured = spark.conf.get("spark.pricelens.output.dir", None)
+    return f"{configured.rstrip('/')}/{job}" if configured else new_output_dir(spark, job)
