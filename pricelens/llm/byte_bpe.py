@@ -31,8 +31,8 @@ from pricelens.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# A Python worker forgets its encoded chunks before the next text once it has more than these.
-CACHE_ENTRIES = 300_000
+# A Python worker keeps this many encoded chunks; frequent ones turn up early and stay.
+CACHE_ENTRIES = 500_000
 
 # The characters that the split pattern's \s matches.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -78,7 +78,7 @@ class Vocabulary:
 
 
 class _Encoder:
-    """Token ids by chunk of text, learned as chunks turn up; starts anew when full.
+    """Token ids by chunk of text, learned as chunks turn up and kept while there is room.
 
     A chunk is a word with the one space before it, or white space between
     words.  No pre-token reaches over its ends, so chunks are encoded apart.
@@ -92,7 +92,7 @@ class _Encoder:
         self.pre_tokens = regex.compile(SPLIT_PATTERN).findall
         self.chunks = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+").findall
 
-    def learn(self, chunks: set[str]) -> None:
+    def learn(self, chunks: set[str]) -> dict[str, bytes]:
         cut = {
             chunk: [chunk.encode()]
             if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha())
@@ -100,8 +100,10 @@ class _Encoder:
             for chunk in chunks
         }
         merged = self.merge({w for words in cut.values() for w in words if w not in self.whole})
-        for chunk, words in cut.items():
-            self.known[chunk] = b"".join([self.whole.get(word) or merged[word] for word in words])
+        return {
+            chunk: b"".join([self.whole.get(word) or merged[word] for word in words])
+            for chunk, words in cut.items()
+        }
 
     def merge(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of words that are no single token, in one call: the unknown id marks their ends."""
@@ -112,12 +114,12 @@ class _Encoder:
 
     def ids(self, text: str) -> np.ndarray:
         chunks = self.chunks(text)
-        if len(self.known) > CACHE_ENTRIES:
-            self.known.clear()
         found = list(map(self.known.get, chunks))
         if None in found:
-            self.learn({chunk for chunk, ids in zip(chunks, found) if ids is None})
-            found = map(self.known.__getitem__, chunks)
+            new = self.learn({chunk for chunk, ids in zip(chunks, found) if ids is None})
+            found = [new[chunk] if ids is None else ids for chunk, ids in zip(chunks, found)]
+            if len(self.known) < CACHE_ENTRIES:
+                self.known.update(new)
         return np.frombuffer(b"".join(found), np.int32)
 
 

@@ -8,6 +8,9 @@ three bits agree on one of four blocks of 16 bits, so an index on each block
 finds every pair within that radius.  A candidate is then compared exactly: the
 weighted Jaccard similarity of the item's shingles and those at the same place in
 the document, where shingles that few items hold weigh more.
+
+A copy with changed words is found when at least one of the item's two windows is
+all but intact: a single other word already turns about four bits.
 """
 
 from __future__ import annotations
@@ -52,15 +55,18 @@ class Matching:
     min_words: int = 8
 
 
-def fingerprints(words: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Fingerprints of all windows of a text, in runs; each run with the place of its first window."""
-    for at in range(0, len(words) - window + 1, WINDOWS_AT_ONCE):
-        part = words[at : at + WINDOWS_AT_ONCE + window - 1]
+def fingerprints(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Fingerprints of all windows of the given sizes, in runs: size, place of the first window, codes."""
+    for at in range(0, len(words), WINDOWS_AT_ONCE):
+        part = words[at : at + WINDOWS_AT_ONCE + max(sizes) - 1]
         bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1)
         ones = np.zeros((len(part) + 1, 64), np.uint16)
         np.cumsum(bits, axis=0, dtype=np.uint16, out=ones[1:])
-        majority = ones[window:] - ones[:-window] > window // 2
-        yield at, np.packbits(majority, axis=1).view(np.uint64).ravel()
+        for size in sizes:
+            count = min(WINDOWS_AT_ONCE, len(part) - size + 1)
+            if count > 0:
+                majority = ones[size : size + count] - ones[:count] > size // 2
+                yield size, at, np.packbits(majority, axis=1).view(np.uint64).ravel()
 
 
 class _BlockIndex:
@@ -113,7 +119,7 @@ class ItemIndex:
         for item, words in enumerate(self.words):
             size = min(1 << (len(words).bit_length() - 1), LONGEST_WINDOW)
             for offset in {0, len(words) - size}:
-                (_, code), = fingerprints(words[offset : offset + size], size)
+                ((_, _, code),) = fingerprints(words[offset : offset + size], [size])
                 by_size.setdefault(size, []).append((int(code[0]), item, offset))
         self.by_size = {size: _BlockIndex(found) for size, found in by_size.items()}
 
@@ -133,25 +139,24 @@ class ItemIndex:
         """The best match of every item that the text holds."""
         text = word_hashes(data, lower=True, breaks=_BREAKS)
         best: dict[int, dict] = {}
-        for size, index in self.by_size.items():
-            seen = set()
-            for at, codes in fingerprints(text, size):
-                for place, entry, distance in index.near(codes):
-                    item = int(index.items[entry])
-                    start = max(0, at + place - int(index.offsets[entry]))
-                    if (item, start) in seen:
-                        continue
-                    seen.add((item, start))
-                    words = text[start : start + len(self.words[item])]
-                    similarity = self.similarity(item, words) if len(words) else 0.0
-                    if similarity >= max(self.matching.similarity, best.get(item, {}).get("similarity", 0)):
-                        best[item] = {
-                            "item_id": self.ids[item],
-                            "similarity": similarity,
-                            "distance": distance,
-                            "first_word": start,
-                            "n_words": len(words),
-                        }
+        seen = set()
+        for size, at, codes in fingerprints(text, list(self.by_size)) if self.by_size else ():
+            index = self.by_size[size]
+            for place, entry, distance in index.near(codes):
+                item = int(index.items[entry])
+                start = max(0, at + place - int(index.offsets[entry]))
+                if (item, start) in seen:
+                    continue
+                seen.add((item, start))
+                similarity = self.similarity(item, text[start : start + len(self.words[item])])
+                if similarity >= max(self.matching.similarity, best.get(item, {}).get("similarity", 0)):
+                    best[item] = {
+                        "item_id": self.ids[item],
+                        "similarity": similarity,
+                        "distance": distance,
+                        "first_word": start,
+                        "n_words": min(len(self.words[item]), len(text) - start),
+                    }
         return [best[item] for item in sorted(best)]
 
 
