@@ -2,7 +2,7 @@
 
 A fingerprint has 64 bits; each bit is the majority of that bit over the word
 hashes of a window.  Every item gives the fingerprints of its first and of its
-last words, a power of two of them.  All windows of a document of that many
+last words, a power of two of them up to a limit.  All windows of a document of that many
 words are fingerprinted, at every word.  Two fingerprints that differ in at most
 three bits agree on one of four blocks of 16 bits, so an index on each block
 finds every pair within that radius.  A candidate is then compared exactly: the
@@ -15,8 +15,10 @@ all but intact: a single other word already turns about four bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +31,10 @@ from pricelens.sources.tables import read_table
 RADIUS = 3
 BLOCKS = RADIUS + 1
 BLOCK_BITS = 64 // BLOCKS
-# Fingerprints cover this many words at most; longer items have them at both ends.
-LONGEST_WINDOW = 256
-# Windows of a text that are fingerprinted at once.
-WINDOWS_AT_ONCE = 1 << 16
+# Fingerprints cover this many words at most, so that the counts of a window fit a byte.
+LONGEST_WINDOW = 255
+# Windows that are fingerprinted at once; their counts then stay in the processor's cache.
+WINDOWS_AT_ONCE = 1 << 13
 # Items held by a task at once; more are compared in further slices.
 SLICE_ITEMS = 20_000
 
@@ -60,8 +62,9 @@ def fingerprints(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int
     for at in range(0, len(words), WINDOWS_AT_ONCE):
         part = words[at : at + WINDOWS_AT_ONCE + max(sizes) - 1]
         bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.zeros((len(part) + 1, 64), np.uint16)
-        np.cumsum(bits, axis=0, dtype=np.uint16, out=ones[1:])
+        # Sums wrap around at 256, their differences within a window are right all the same.
+        ones = np.zeros((len(part) + 1, 64), np.uint8)
+        np.cumsum(bits, axis=0, dtype=np.uint8, out=ones[1:])
         for size in sizes:
             count = min(WINDOWS_AT_ONCE, len(part) - size + 1)
             if count > 0:
@@ -76,25 +79,27 @@ class _BlockIndex:
         self.codes = np.array([code for code, _, _ in found], np.uint64)
         self.items = np.array([item for _, item, _ in found])
         self.offsets = np.array([offset for _, _, offset in found])
-        self.order, self.bounds = [], []
+        self.order, self.bounds, self.held = [], [], []
         for block in range(BLOCKS):
             values = self.values(self.codes, block)
             self.order.append(np.argsort(values, kind="stable"))
-            self.bounds.append(np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << BLOCK_BITS))]))
+            counts = np.bincount(values, minlength=1 << BLOCK_BITS)
+            self.bounds.append(np.concatenate([[0], np.cumsum(counts)]))
+            self.held.append(counts > 0)
 
     @staticmethod
     def values(codes: np.ndarray, block: int) -> np.ndarray:
-        return ((codes >> np.uint64(block * BLOCK_BITS)) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
+        return codes.view(f"u{BLOCK_BITS // 8}").reshape(-1, BLOCKS)[:, block]
 
     def near(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(place, entry, distance) of every pair within the radius; pairs may repeat."""
-        for order, bounds, block in zip(self.order, self.bounds, range(BLOCKS)):
+        for block, (order, bounds, held) in enumerate(zip(self.order, self.bounds, self.held)):
             values = self.values(codes, block)
+            places = np.flatnonzero(held[values])
+            values = values[places].astype(np.int64)
             counts = bounds[values + 1] - bounds[values]
-            places = np.flatnonzero(counts)
-            counts = counts[places]
             within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            entries = order[np.repeat(bounds[values[places]], counts) + within]
+            entries = order[np.repeat(bounds[values], counts) + within]
             places = np.repeat(places, counts)
             distance = np.bitwise_count(codes[places] ^ self.codes[entries])
             close = distance <= RADIUS
@@ -135,29 +140,38 @@ class ItemIndex:
         ours, theirs = np.unique(self.shingles(self.words[item])), np.unique(self.shingles(words))
         return self.weight(np.intersect1d(ours, theirs)) / self.weight(np.union1d(ours, theirs))
 
-    def search(self, data: bytes) -> list[dict]:
-        """The best match of every item that the text holds."""
-        text = word_hashes(data, lower=True, breaks=_BREAKS)
-        best: dict[int, dict] = {}
+    def search(self, texts: Iterable[bytes]) -> list[list[dict]]:
+        """For each text the best match of every item that it holds.
+
+        The words of all texts are searched in one line; windows that reach
+        over the end of a text are left out.
+        """
+        words = [word_hashes(data, lower=True, breaks=_BREAKS) for data in texts]
+        bounds = list(accumulate(map(len, words), initial=0))
+        line = np.concatenate([np.empty(0, np.uint64), *words])
+        best: list[dict[int, dict]] = [{} for _ in words]
         seen = set()
-        for size, at, codes in fingerprints(text, list(self.by_size)) if self.by_size else ():
+        for size, at, codes in fingerprints(line, list(self.by_size)) if self.by_size else ():
             index = self.by_size[size]
             for place, entry, distance in index.near(codes):
+                text = bisect_right(bounds, at + place) - 1
+                first, end = bounds[text], bounds[text + 1]
                 item = int(index.items[entry])
-                start = max(0, at + place - int(index.offsets[entry]))
-                if (item, start) in seen:
+                start = max(first, at + place - int(index.offsets[entry]))
+                if at + place + size > end or (item, start) in seen:
                     continue
                 seen.add((item, start))
-                similarity = self.similarity(item, text[start : start + len(self.words[item])])
-                if similarity >= max(self.matching.similarity, best.get(item, {}).get("similarity", 0)):
-                    best[item] = {
+                passage = line[start : min(start + len(self.words[item]), end)]
+                similarity = self.similarity(item, passage)
+                if similarity >= max(self.matching.similarity, best[text].get(item, {}).get("similarity", 0)):
+                    best[text][item] = {
                         "item_id": self.ids[item],
                         "similarity": similarity,
                         "distance": distance,
-                        "first_word": start,
-                        "n_words": min(len(self.words[item]), len(text) - start),
+                        "first_word": start - first,
+                        "n_words": len(passage),
                     }
-        return [best[item] for item in sorted(best)]
+        return [[found[item] for item in sorted(found)] for found in best]
 
 
 def _found_items(text: Column, index: ItemIndex) -> Column:
@@ -176,7 +190,7 @@ def _found_items(text: Column, index: ItemIndex) -> Column:
                 }
             )
         )
-        return pa.array([shared.value.search(data) for data in texts_as_bytes(texts)], kind)
+        return pa.array(shared.value.search(texts_as_bytes(texts)), kind)
 
     return search(text)
 
