@@ -6,8 +6,10 @@ similarity of at least a threshold; the result is the connected components.
 1. Equal sets are one class, whatever the number of copies.
 2. Blocking.  The sizes of two linked sets bound the number of shingles in which
    they differ, say by d.  Cut into more than d parts by hash, they agree on a
-   whole part.  Classes that agree on a part become one family; no link leads
-   out of a family.
+   whole part.  More parts are cut than that, so linked sets agree on several,
+   and each set can do without as many of its most widespread parts: passages
+   that many texts share do not tie those texts together.  Classes that agree
+   on a part that is left become one family; no link leads out of a family.
 3. Inside a family the document by n-gram incidence matrix is multiplied with
    its own transpose, a block of rows at a time, which accumulates the overlap
    counts; pairs below the bound that their sizes set are discarded.  Rows that
@@ -62,30 +64,35 @@ class Similarity:
         sizes = edges[band + 1] - 1 + edges[band + 2] - 1
         return sizes * (100 - self.percent) // (100 + self.percent)
 
-    def part_keys(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of the parts of a sorted shingle set; linked sets share at least one.
+    def part_keys(self, shingles: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """Hashes of the parts of a sorted shingle set, and how many the set can do without.
 
-        Empty parts say nothing, so a few parts are cut in addition.  Sets with
-        more empty parts than that also give their first shingles by hash order,
-        of which two linked sets share at least one.
+        The parts are cut twice, for partners in the set's own band and in the one
+        below; even and odd keys tell the two apart.  Of the even keys that two
+        linked sets share, or of the odd ones, there are more than the surplus
+        returned for them.  Empty parts say nothing and lower the surplus.  Sets
+        with too many of them also give their first shingles by hash order, of
+        which two linked sets share at least one, and have no surplus.
         """
         size = len(shingles)
         edges = self.band_edges(size)
         own = bisect_right(edges, size) - 1
-        keys, thin = [], False
+        keys, surplus = [], [0, 0]
         for band in {own, max(own - 1, 0)}:
             differing = self.differing(edges, band)
-            spare = 2 + differing // 50
+            spare = 2 + differing // 4
             parts = np.uint64(differing + 1 + spare)
             part = ((shingles >> np.uint64(32)) * parts) >> np.uint64(32)
             starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
             sums = np.add.reduceat(mix(shingles + np.uint64(1)), starts)
-            keys.append(mix(sums + mix(part[starts] + np.uint64((band + 1) << 32))))
-            thin |= int(parts) - len(starts) > spare
-        if thin:
+            found = mix(sums + mix(part[starts] + np.uint64((band + 1) << 32)))
+            keys.append(found & ~np.uint64(1) | np.uint64(band % 2))
+            surplus[band % 2] = spare - (int(parts) - len(starts))
+        if min(surplus) < 0:
             first = size - -(-self.percent * size // 100) + 1
             keys.append(mix(shingles[:first] ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
-        return np.concatenate(keys)
+            surplus = [0, 0]
+        return np.concatenate(keys), surplus
 
     def links(self, overlap: np.ndarray, sizes: np.ndarray, size: np.ndarray) -> np.ndarray:
         return 100 * overlap >= self.percent * (sizes + size - overlap)
@@ -102,24 +109,63 @@ def _as_lists(rows: list[np.ndarray | None]) -> pa.Array:
 
 
 def shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row its ``doc_id``, set size and class, and the class's part keys once per task."""
+    """Per row its ``doc_id``, set size and class, and once per task the class's part keys and their surplus."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, classes, keys = [], [], []
+            sizes, classes, keys, surplus = [], [], [], []
             for data in texts_as_bytes(batch.column("text")):
                 found = shingle_set(data, similarity.words)
                 own = _set_key(found)
                 sizes.append(len(found))
                 classes.append(own)
-                keys.append(similarity.part_keys(found) if len(found) and own not in seen else None)
+                fresh = len(found) and own not in seen
+                own_keys, own_surplus = similarity.part_keys(found) if fresh else (None, None)
+                keys.append(own_keys)
+                surplus.append(own_surplus)
                 seen.add(own)
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, _as_lists(keys)], ["doc_id", "n_shingles", "class", "keys"])
+            columns = [
+                batch.column("doc_id"),
+                pa.array(sizes, pa.int64()),
+                pa.array(classes, pa.int64()),
+                _as_lists(keys),
+                pa.array(surplus, pa.list_(pa.int32())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "class", "keys", "surplus"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return rows.mapInArrow(shingle, "doc_id bigint, n_shingles bigint, class bigint, keys array<bigint>")
+    return rows.mapInArrow(
+        shingle, "doc_id bigint, n_shingles bigint, class bigint, keys array<bigint>, surplus array<int>"
+    )
+
+
+def agreeing_parts(rows: DataFrame) -> DataFrame:
+    """Edges from each class (``a``) to the part keys (``b``) that tie it to others.
+
+    A class leaves out its most widespread keys, as many as its surplus.  As all
+    classes rank keys alike, the rarest key that two linked ones share stays with both.
+    """
+    holders = Window.partitionBy("key")
+    shared = (
+        rows.select("class", F.explode("keys").alias("key"))
+        .select(
+            "class",
+            "key",
+            F.count("*").over(holders).alias("holders"),
+            (F.min("class").over(holders) < F.max("class").over(holders)).alias("shared"),
+        )
+        .where("shared")
+        .select("class", "key", "holders")
+        .distinct()
+    )
+    surplus = rows.where("surplus is not null").select("class", "surplus").distinct()
+    list_of = F.col("key").bitwiseAND(1)
+    widespread_first = Window.partitionBy("class", list_of).orderBy(F.desc("holders"), "key")
+    ranked = shared.join(surplus, "class").withColumn("place", F.row_number().over(widespread_first))
+    return ranked.where(F.col("place") > F.get("surplus", list_of)).select(
+        F.col("class").alias("a"), F.col("key").alias("b")
+    )
 
 
 def linked_groups(similarity: Similarity, classes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
@@ -156,10 +202,11 @@ def _class_links(docs: DataFrame, rows: DataFrame, families: DataFrame, similari
     )
     members = saved(listed.join(families, listed["class"] == families["node"]).drop("node"))
     blocks = members.groupBy("root").agg(
+        F.count("*").alias("classes"),
         F.ceil(
             F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("n_shingles") / BLOCK_SHINGLES)
-        ).alias("blocks")
-    )
+        ).alias("blocks"),
+    ).where("classes > 1")
     placed = members.join(blocks, "root").select("class", "doc_id", "root", "blocks")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,12 +245,9 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     only and count for no minimum.
     """
     rows = stored(shingled(docs, similarity), "shingled")
-    parts = rows.select("class", F.explode("keys").alias("key"))
-    first = F.first("class").over(Window.partitionBy("key").orderBy("class"))
-    agreeing = parts.select(F.col("class").alias("a"), first.alias("b")).where("a <> b")
-    families = connected_components(agreeing)
+    families = connected_components(agreeing_parts(rows))
     roots = connected_components(_class_links(docs, rows, families, similarity))
-    grouped = rows.drop("keys").join(roots, rows["class"] == roots["node"], "left")
+    grouped = rows.drop("keys", "surplus").join(roots, rows["class"] == roots["node"], "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "class"))
     lowest = grouped.groupBy("root").agg(F.min("doc_id").alias("lowest"))
     component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))

@@ -60,7 +60,13 @@ def test_no_documents(spark):
     assert near_duplicate_components(docs).collect() == []
 
 
-def test_linked_sets_share_a_part():
+def _without_surplus(keys, surplus):
+    """The keys left when as many as the surplus go from the even and the odd ones, the largest first."""
+    lists = [np.sort(keys[keys % 2 == k]) for k in (0, 1)]
+    return np.concatenate([found[: max(0, len(found) - more)] for found, more in zip(lists, surplus)])
+
+
+def test_linked_sets_share_a_part_that_neither_leaves_out():
     rng = np.random.default_rng(5)
     similarity = Similarity(4, 85)
     for size in [*range(1, 60), 100, 333, 1000, 2500]:
@@ -72,7 +78,8 @@ def test_linked_sets_share_a_part():
             b = np.unique(np.concatenate([kept, more]))
             overlap = len(np.intersect1d(a, b))
             if 100 * overlap >= 85 * (len(a) + len(b) - overlap):
-                assert len(np.intersect1d(similarity.part_keys(a), similarity.part_keys(b)))
+                left = [_without_surplus(*similarity.part_keys(shingles)) for shingles in (a, b)]
+                assert len(np.intersect1d(*left))
 
 
 def test_connected_components_of_a_path(spark):
