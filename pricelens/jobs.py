@@ -57,11 +57,10 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write raw listings as CSV (BOM, header, doubled quotes) twice, read the result back."""
+    """Write raw listings as CSV (BOM, header, doubled quotes) and read the result back."""
     out = job_output_dir(spark, "csv_sink")
     raw = read_table(spark, data_dir, "raw_listings")
     write_csv(raw, out)
-    write_csv(raw, out)
     return read_listings_csv(spark, out)
 
 
@@ -172,9 +171,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chartable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with a retailer and a positive 750 ml price; fails when none remain."""
-    chart = R.chartable_prices(clean_table(spark, data_dir))
-    R.require_rows(chart)
-    return chart.select("seq", "retailer", R.PRICE)
+    out = job_output_dir(spark, "chartable_prices")
+    chart = R.chartable_prices(clean_table(spark, data_dir)).select("seq", "retailer", R.PRICE)
+    return R.require_rows(_written_parquet(spark, chart, f"{out}/chartable_prices"))
 
 
 def retailer_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,10 +427,8 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, skipped pages and listing rows per catalog source."""
-    catalog, pages = _catalog(spark, data_dir), _pages(spark, data_dir)
-    claimed = X.claimed_pages(pages, catalog)
-    listings = X.extract_listings(X.scanned_sources(catalog, X.page_candidates(claimed)))
-    return X.source_yield(catalog, pages, listings)
+    catalog = _catalog(spark, data_dir)
+    return X.source_yield(catalog, X.page_candidates(X.claimed_pages(_pages(spark, data_dir), catalog)))
 
 
 def method_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -546,13 +543,14 @@ def usd_equivalent_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = job_output_dir(spark, "history")
-    return H.merge_snapshots(spark, raw_text(spark, data_dir), f"{out}/history")
+    """The clean listings of every run date, as the history table holds them."""
+    return H.clean_by_run_date(raw_text(spark, data_dir))
 
 
 def listing_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every run date of the raw listings into a fresh history table and return it."""
-    return _history(spark, data_dir)
+    """Merge every run date of the raw listings into the history table and return it."""
+    out = job_output_dir(spark, "history")
+    return H.merge_snapshots(spark, raw_text(spark, data_dir), f"{out}/history")
 
 
 def daily_category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -303,40 +303,22 @@ def extract_listings(scanned: DataFrame) -> DataFrame:
 
 
 def with_order_column(listings: DataFrame) -> DataFrame:
-    """Add ``seq``: the sortable order column ``struct(retailer_id, cat_pos, page_id, pos)``.
-
-    Structs compare field by field, so ``seq`` sorts rows in extraction
-    order without a global sort or a dense numbering pass.
-    """
-    seq = F.struct("retailer_id", "cat_pos", "page_id", "pos").alias("seq")
-    return listings.select(seq, *listings.columns)
+    """Add ``seq``, a number that grows in extraction order: by source, page and position."""
+    ordered = listings.orderBy("retailer_id", "cat_pos", "page_id", "pos")
+    return ordered.select(F.monotonically_increasing_id().alias("seq"), *listings.columns)
 
 
-def source_yield(catalog: DataFrame, pages: DataFrame, listings: DataFrame, markers=RENDERED_HOST_MARKERS) -> DataFrame:
+def source_yield(catalog: DataFrame, page_cands: DataFrame) -> DataFrame:
     """Per catalog source: distinct pages at its URL, how many were skipped, and listing rows."""
-    sources = source_catalog(catalog)
-    facts = pages.select("page_id", "url", route(F.col("url"), markers).alias("route"),
-                         "status", "html", "rendered_text")
-    facts = facts.select(
-        "page_id", "url", failure_reason(F.col("route")).isNotNull().alias("skipped")
-    ).dropDuplicates(["page_id"])
-    per_url = facts.groupBy("url").agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if("skipped").alias("skipped")
+    kept = F.size(F.filter("cands", lambda c: c["keep"]))
+    per_url = page_cands.groupBy("url").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(F.col("reason").isNotNull()).alias("skipped"),
+        F.sum(F.when(F.col("reason").isNull(), kept)).alias("n"),
     )
-    rows = listings.groupBy("retailer_id", "cat_pos").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        sources.join(per_url, "url", "left")
-        .join(rows, ["retailer_id", "cat_pos"], "left")
-        .select(
-            "retailer_id",
-            "cat_pos",
-            "retailer",
-            "category",
-            "url",
-            F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
-            F.coalesce("skipped", F.lit(0)).cast("long").alias("skipped"),
-            F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        )
+    totals = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("pages", "skipped", "n")]
+    return source_catalog(catalog).join(per_url, "url", "left").select(
+        "retailer_id", "cat_pos", "retailer", "category", "url", *totals
     )
 
 

@@ -46,11 +46,17 @@ def clean_by_run_date(raw: DataFrame) -> DataFrame:
 def merge_snapshots(spark: SparkSession, raw: DataFrame, history_path: str) -> DataFrame:
     """Upsert the run dates present in ``raw`` into the history table at ``history_path``.
 
-    Each date's partition is replaced, never appended to.  Returns the whole
-    history as read back from storage.
+    Each date's partition is replaced, never appended to.  A row that holds only
+    the date is written with it, so a date reloaded without any usable row loses
+    its former rows too.  Returns the whole history as read back from storage.
     """
+    clean = clean_by_run_date(raw)
+    types = dict((f.name, f.dataType) for f in raw.schema.fields)
+    day = iso_date(F.col("fecha_extraccion"), types.get("fecha_extraccion"))
+    loaded = raw.select(day.alias("fecha_extraccion")).dropna().distinct()
     (
-        clean_by_run_date(raw)
+        clean.unionByName(loaded, allowMissingColumns=True)
+        .hint("rebalance", "fecha_extraccion")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("fecha_extraccion")
@@ -71,7 +77,8 @@ def merge_run_date(spark: SparkSession, raw: DataFrame, run_date: str, history_p
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+    """The clean listings of the history; they all have a final price, unlike the rows that mark a load."""
+    return spark.read.parquet(history_path).where(F.col("precio_final_crc").isNotNull()).select(*HISTORY_COLUMNS)
 
 
 def daily_category_price_index(history: DataFrame) -> DataFrame:

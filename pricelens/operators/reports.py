@@ -9,8 +9,6 @@ independent of partitioning.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
@@ -20,6 +18,7 @@ from pricelens.defaults import HISTOGRAM_BINS, NO_DATA_LABEL, REQUIRED_CHART_COL
 from pricelens.functions.numbers import cents_mean, coerce_number, to_cents
 from pricelens.operators.clean import require_columns
 from pricelens.sources.catalog import enabled_entries
+from pricelens.sources.tables import shared_dir
 
 PRICE = "precio_equivalente_750ml_crc"
 
@@ -195,18 +194,20 @@ def histogram_edges(lo: float, hi: float, bins: int = HISTOGRAM_BINS) -> list[fl
 def price_histogram(chartable: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Counts of chartable prices in ``bins`` equal-width bins from min to max, empty bins too.
 
-    One small aggregate gives the bounds (and fails when there are no
-    prices); the binning pass then compares each price with literal edges.
+    Rows are counted per price once and these counts stored; they give the
+    bounds (none when there are no prices, which is an error) and the bins.
     A value's bin is the number of inner edges at or below it, so the
     maximum falls in the last bin.
     """
     v = F.col(PRICE)
-    bounds = chartable.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    shared_dir(chartable.sparkSession)
+    priced = chartable.groupBy(v).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    bounds = priced.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
     if bounds["lo"] is None:
         raise NoChartableRowsError("no clean listing has a retailer and a positive 750 ml price")
     edges = histogram_edges(bounds["lo"], bounds["hi"], bins)
     bin_of = sum((F.when(v >= F.lit(edges[i]), 1).otherwise(0) for i in range(1, bins)), F.lit(0))
-    counts = chartable.groupBy(bin_of.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = priced.groupBy(bin_of.cast("int").alias("bin")).agg(F.sum("rows").alias("n"))
     spine = chartable.sparkSession.createDataFrame(
         [(i, edges[i], edges[i + 1]) for i in range(bins)], "bin int, lower double, upper double"
     )
@@ -256,56 +257,24 @@ def retailer_volume_mix(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_price_quantiles(
-    clean: DataFrame, accuracy: int = 10000, max_rank_error: float = 0.01
-) -> DataFrame:
-    """Deciles of the 750 ml price per category, each within ``max_rank_error * n`` ranks.
+def approx_price_quantiles(clean: DataFrame) -> DataFrame:
+    """Deciles of the 750 ml price per category: the price at the rank nearest to ``q * n``.
 
-    Large categories use ``percentile_approx``: it merges fixed-size sketches
-    (no category gathers its rows in one task) and returns the value at rank
-    ``ceil(q * n)`` give or take ``n / accuracy``, which stays inside the bound
-    once ``n`` reaches ``1 / (max_rank_error - 1 / accuracy)``.  Smaller
-    categories, below that size by construction, take the exact value at the
-    nearest rank with a window over their few rows.
+    Rows are counted per category and price first; only these counts are put in
+    order, so a large category sends its distinct prices and not its rows.
     """
-    qs = [round(0.1 * i, 1) for i in range(1, 10)]
-    threshold = math.ceil(1.0 / (max_rank_error - 1.0 / accuracy)) + 1
-    priced = clean.where(F.col("categoria").isNotNull() & F.col(PRICE).isNotNull()).select(
-        "categoria", PRICE
-    )
-    sizes = priced.groupBy("categoria").agg(F.count(F.lit(1)).alias("n"))
-    large = sizes.where(F.col("n") >= threshold).select("categoria")
-    small = sizes.where(F.col("n") < threshold)
-    sketched = (
-        priced.join(large, "categoria", "left_semi")
-        .groupBy("categoria")
-        .agg(F.percentile_approx(PRICE, qs, accuracy).alias("values"))
-        .select(
-            "categoria",
-            F.inline(
-                F.arrays_zip(
-                    F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("values").alias("value")
-                )
-            ),
-        )
-    )
-    order = Window.partitionBy("categoria").orderBy(PRICE)
-    ranked = priced.join(small, "categoria", "inner").select(
-        "categoria", PRICE, "n", F.row_number().over(order).alias("r")
-    )
-    targets = F.array(
-        *[
-            F.struct(
-                F.lit(q).alias("q"),
-                F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.lit(q) * F.col("n")).cast("long"))).alias("t"),
-            )
-            for q in qs
-        ]
+    counts = (
+        clean.where(F.col("categoria").isNotNull() & F.col(PRICE).isNotNull())
+        .groupBy("categoria", PRICE)
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    exact = ranked.select(
-        "categoria", PRICE, F.explode(F.filter(targets, lambda x: x["t"] == F.col("r"))).alias("hit")
-    ).select("categoria", F.col("hit.q").alias("q"), F.col(PRICE).alias("value"))
-    return sketched.unionByName(exact)
+    last = F.sum("n").over(Window.partitionBy("categoria").orderBy(PRICE))
+    total = F.sum("n").over(Window.partitionBy("categoria"))
+    ranked = counts.select("categoria", PRICE, "n", last.alias("last"), total.alias("total"))
+    rank = lambda q: F.greatest(F.lit(1), F.round(q * F.col("total")))
+    held = lambda q: rank(q).between(F.col("last") - F.col("n") + 1, F.col("last"))
+    deciles = F.filter(F.array(*[F.lit(k / 10) for k in range(1, 10)]), held)
+    return ranked.select("categoria", F.explode(deciles).alias("q"), F.col(PRICE).alias("value"))
 
 
 def approx_distinct_products(clean: DataFrame, rsd: float = 0.01) -> DataFrame:

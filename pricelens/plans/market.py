@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from pricelens.defaults import REQUIRED_CHART_COLUMNS
+from pricelens.defaults import RAW_COLUMNS, REQUIRED_CHART_COLUMNS
 from pricelens.operators import clean as C
 from pricelens.operators import reports as R
 from pricelens.operators.checks import enforce, input_checks
@@ -102,7 +102,7 @@ def replay_saved_raw(
 ) -> DataFrame:
     """Save raw listings as CSV, read them back as a saved file, and run the market report."""
     saved = os.path.join(out_dir, "raw_listings_csv")
-    write_csv(raw, saved)
+    write_csv(raw.select("seq", *RAW_COLUMNS), saved)
     reread = read_listings_csv(spark, saved)
     return market_report(spark, reread, catalog, os.path.join(out_dir, "reports"), fmt)
 

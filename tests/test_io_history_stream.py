@@ -10,6 +10,7 @@ from pricelens import jobs
 from pricelens.functions.numbers import parse_price
 from pricelens.operators import extract as X
 from pricelens.operators import history as H
+from pricelens.plans import market
 from pricelens.sources.csv import read_listings_csv, scan_text_listings, write_csv
 from pricelens.streaming import pages as S
 
@@ -190,3 +191,25 @@ def test_csv_without_order_column_keeps_file_order(spark, tmp_path):
     for i, r in enumerate(rows):
         firsts.setdefault((r[3].lower(), float(r[4])), i)
     assert len(clean) == len(firsts)
+
+
+def test_reloaded_date_without_usable_rows_loses_its_old_ones(spark, small_dir, tmp_path):
+    raw = jobs.raw_text(spark, small_dir)
+    path = str(tmp_path / "history")
+    before = {r["fecha_extraccion"]: r["count"] for r in H.merge_snapshots(spark, raw, path).groupBy("fecha_extraccion").count().collect()}
+    day = min(before)
+    unpriced = raw.withColumns({c: F.lit(None).cast("string") for c in ("precio_lista_crc", "precio_oferta_crc")})
+    after = H.merge_run_date(spark, unpriced, str(day), path)
+    del before[day]
+    assert {r["fecha_extraccion"]: r["count"] for r in after.groupBy("fecha_extraccion").count().collect()} == before
+
+
+def test_extracted_snapshot_replays_from_csv(spark, small_dir, tmp_path):
+    snapshot = jobs.save_raw_snapshot(spark, jobs.extracted(spark, small_dir), str(tmp_path / "snapshot"))
+    assert dict(snapshot.dtypes)["seq"] == "bigint"
+    rows = snapshot.orderBy("seq").select("retailer_id", "cat_pos", "page_id", "pos").collect()
+    assert rows == sorted(rows)
+    catalog = spark.read.parquet(f"{small_dir}/retail_catalog.parquet")
+    live = market.market_report(spark, snapshot, catalog, str(tmp_path / "live"))
+    replayed = market.replay_saved_raw(spark, snapshot, catalog, str(tmp_path / "replayed"))
+    assert live.collect() == replayed.collect()
