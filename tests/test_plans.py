@@ -4,6 +4,7 @@ import os
 
 from pricelens import jobs
 from pricelens.operators import extract as X
+from pricelens.operators import history as H
 
 
 def _plan(df) -> str:
@@ -29,12 +30,14 @@ def test_page_bodies_are_not_shuffled(spark, small_dir):
     assert plan.count("Exchange") == 1
 
 
-def test_scan_reads_only_needed_columns(spark, small_dir):
+def test_scan_reads_only_needed_columns(spark, small_dir, tmp_path):
     plan = _plan(jobs.retailer_category_summary(spark, small_dir))
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "url_fuente" not in read_schema and "tipo_extraccion" not in read_schema
-    history = _plan(jobs.top_cheapest_per_category(spark, small_dir))
-    assert "PushedFilters: [IsNotNull(categoria), IsNotNull(precio_equivalente_750ml_crc)]" in history
+    history = H.merge_snapshots(spark, jobs.raw_text(spark, small_dir), str(tmp_path / "history"))
+    plan = _plan(H.top_cheapest_per_category(history))
+    pushed = plan[plan.index("PushedFilters"):].split("]")[0]
+    assert "IsNotNull(categoria)" in pushed and "IsNotNull(precio_equivalente_750ml_crc)" in pushed
 
 
 def test_top_k_limits_rows_before_the_shuffle(spark, small_dir):
