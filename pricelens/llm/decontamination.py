@@ -1,16 +1,16 @@
-"""Benchmark items found in documents by SimHash fingerprints of item-sized windows.
+"""Benchmark items found in documents by SimHash fingerprints of short windows.
 
 A fingerprint has 64 bits; each bit is the majority of that bit over the word
-hashes of a window.  Every item gives the fingerprints of its first and of its
-last words, a power of two of them up to a limit.  All windows of a document of that many
-words are fingerprinted, at every word.  Two fingerprints that differ in at most
+hashes of a window.  Every item gives the fingerprints of windows along its whole
+length.  All windows of a document of that size are fingerprinted, at every word.  Two fingerprints that differ in at most
 three bits agree on one of four blocks of 16 bits, so an index on each block
 finds every pair within that radius.  A candidate is then compared exactly: the
 weighted Jaccard similarity of the item's shingles and those at the same place in
 the document, where shingles that few items hold weigh more.
 
-A copy with changed words is found when at least one of the item's two windows is
-all but intact: a single other word already turns about four bits.
+A single other word already turns several bits, so a copy with changed words is found
+by a window that the changes leave intact.  The windows are so short and lie so close
+that changes which spoil all of them also take the similarity below its default threshold.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from pricelens.sources.tables import read_table
 RADIUS = 3
 BLOCKS = RADIUS + 1
 BLOCK_BITS = 64 // BLOCKS
-# Fingerprints cover this many words at most, so that the counts of a window fit a byte.
-LONGEST_WINDOW = 255
+# Words that a fingerprint covers; shorter items have one of all their words.
+WINDOW = 7
 # Windows that are fingerprinted at once; their counts then stay in the processor's cache.
 WINDOWS_AT_ONCE = 1 << 13
 # Items held by a task at once; more are compared in further slices.
@@ -72,6 +72,13 @@ def fingerprints(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int
                 yield size, at, np.packbits(majority, axis=1).view(np.uint64).ravel()
 
 
+def _offsets(n_words: int) -> list[int]:
+    """Where the windows of an item start."""
+    last = max(0, n_words - WINDOW)
+    # The middle one stays intact where only the first and the last word of a short item are changed.
+    return sorted({*range(0, last, WINDOW), last // 2, last})
+
+
 class _BlockIndex:
     """Fingerprints of one window size, by the value of each block of bits."""
 
@@ -117,13 +124,14 @@ class ItemIndex:
             if len(words) >= matching.min_words:
                 self.ids.append(item_id)
                 self.words.append(words)
-        shingles = [np.unique(self.shingles(words)) for words in self.words]
-        self.known, holders = np.unique(np.concatenate([np.empty(0, np.uint64), *shingles]), return_counts=True)
-        self.weights = np.log1p(len(shingles) / np.append(holders, 1))
+        self.held = [np.unique(self.shingles(words)) for words in self.words]
+        self.known, holders = np.unique(np.concatenate([np.empty(0, np.uint64), *self.held]), return_counts=True)
+        self.weights = np.log1p(len(self.held) / np.append(holders, 1))
+        self.held_weights = [self.weight(shingles) for shingles in self.held]
         by_size: dict[int, list] = {}
         for item, words in enumerate(self.words):
-            size = min(1 << (len(words).bit_length() - 1), LONGEST_WINDOW)
-            for offset in {0, len(words) - size}:
+            size = min(WINDOW, len(words))
+            for offset in _offsets(len(words)):
                 ((_, _, code),) = fingerprints(words[offset : offset + size], [size])
                 by_size.setdefault(size, []).append((int(code[0]), item, offset))
         self.by_size = {size: _BlockIndex(found) for size, found in by_size.items()}
@@ -131,14 +139,22 @@ class ItemIndex:
     def shingles(self, words: np.ndarray) -> np.ndarray:
         return window_hashes(words, min(self.matching.shingle_words, len(words)))
 
-    def weight(self, shingles: np.ndarray) -> float:
+    def weight(self, shingles: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.known, shingles)
         known = np.append(self.known, 0)[at] == shingles
-        return float(self.weights[np.where(known, at, len(self.known))].sum())
+        return self.weights[np.where(known, at, len(self.known))]
 
     def similarity(self, item: int, words: np.ndarray) -> float:
-        ours, theirs = np.unique(self.shingles(self.words[item])), np.unique(self.shingles(words))
-        return self.weight(np.intersect1d(ours, theirs)) / self.weight(np.union1d(ours, theirs))
+        """Weighted Jaccard similarity; 0 where the shared shingles alone show that it is too low."""
+        ours, weights, theirs = self.held[item], self.held_weights[item], self.shingles(words)
+        at = np.minimum(np.searchsorted(ours, theirs), len(ours) - 1)
+        same = ours[at] == theirs
+        shared = np.zeros(len(ours), bool)
+        shared[at[same]] = True
+        both, own = weights[shared].sum(), weights.sum()
+        if both < self.matching.similarity * own:
+            return 0.0
+        return float(both / (own + self.weight(np.unique(theirs[~same])).sum()))
 
     def search(self, texts: Iterable[bytes]) -> list[list[dict]]:
         """For each text the best match of every item that it holds.

@@ -104,3 +104,17 @@ def test_benchmark_items_are_found_in_any_place_and_case(spark, docs):
     assert {row.first_word for row in matches} == {70_000, 0, 7}
     assert decontamination.uncontaminated(every, benchmark).count() == every.count() - 3
     assert decontamination.uncontaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_items_with_changed_words_are_found_wherever_the_change_lies():
+    """Every copy that keeps 70 percent of its shingles, for one and two changed words of made-up items."""
+    for size in (8, 14, 15, 16, 23, 40):
+        item = [f"item{size}x{k}" for k in range(size)]
+        index = decontamination.ItemIndex([(size, " ".join(item))], decontamination.Matching())
+        copies = []
+        for changed in {frozenset(pair) for pair in np.ndindex(size, size)}:
+            lost = {at - back for at in changed for back in range(3) if 0 <= at - back < size - 2}
+            if size - 2 - len(lost) >= 0.7 * (size - 2 + len(lost)):
+                words = [f"other{k}" if k in changed else word for k, word in enumerate(item)]
+                copies.append(" ".join(["before", *words, "after"]).encode())
+        assert copies and all(index.search(copies))
