@@ -1,10 +1,11 @@
 """Personal data in texts: known forms, and terms that give away whose data it is.
 
-Masking an address or number is not enough when the words around it name it all
-the same.  Over the whole corpus the terms near each protected value are counted
-by distinct contexts; a term discloses a value when, given the term, the value is
-at least as likely as a threshold and much likelier than without it (pointwise
-mutual information).  Such terms are generalised where they stand near the value.
+Masking an address or number is not enough when other words of the text name it all
+the same.  Over the whole corpus the distinct texts of each term are counted, and
+those that also hold a protected value; a term discloses a value when, given the
+term, the value is at least as likely as a threshold and much likelier than without
+it (pointwise mutual information).  Such terms are generalised everywhere in the
+texts that hold the value.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.spans import SPANS, count, joined, matches, no_spans, replaced
+from pricelens.llm.spans import blanked, count, joined, matches, no_spans, replaced
 from pricelens.llm.tables import stored
 from pricelens.operators.joins import broadcast_if_small
 from pricelens.sources.tables import read_table
@@ -34,14 +35,13 @@ TERM = r"[\p{L}\p{N}]{3,}"
 
 @dataclass(frozen=True)
 class Disclosure:
-    """A term within ``reach`` characters of a value discloses it from these figures on.
+    """A term discloses a value from these figures on.
 
-    ``contexts`` distinct surroundings hold both, ``share`` of the term's
-    contexts are the value's, and the term makes the value ``bits`` bits likelier.
+    ``texts`` distinct texts hold both, ``share`` of the term's texts hold the
+    value, and the term makes the value ``bits`` bits likelier.
     """
 
-    reach: int = 60
-    contexts: int = 3
+    texts: int = 3
     share: float = 0.5
     bits: float = 2.0
 
@@ -69,67 +69,88 @@ def known_values(text: Column) -> Column:
     )
 
 
-def _near_terms(text: Column, span: Column, reach: int) -> Column:
-    """Whole terms on both sides of a span, with their places in the text."""
-    start = F.greatest(span["start"] - reach, F.lit(0))
-    shifted = lambda found, by: F.transform(
-        found,
-        lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), F.lit("term").alias("kind"), F.lower(s["value"]).alias("value")),
-    )
-    before = shifted(matches(F.substring(text, start + 1, span["start"] - start), TERM, "term"), start)
-    after = shifted(matches(F.substring(text, span["end"] + 1, F.lit(reach)), TERM, "term"), span["end"])
-    return F.concat(
-        F.filter(before, lambda s: (s["start"] > start) | (start == 0)),
-        F.filter(after, lambda s: (s["end"] < span["end"] + reach)),
-    )
-
-
 def with_values(docs: DataFrame) -> DataFrame:
     """``docs`` with the ``known`` spans and a ``text_key``, equal for equal texts."""
     text = F.coalesce("text", F.lit(""))
     return docs.withColumns({"known": known_values(text), "text_key": F.xxhash64(text)})
 
 
-def contexts(found: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """A row for each known value of each distinct text: the ``entity`` and its ``terms``."""
-    holding = found.where(F.size("known") > 0).select("text_key", "text", F.explode("known").alias("span"))
-    entity = F.concat_ws(":", "span.kind", F.lower("span.value"))
-    terms = _near_terms(F.col("text"), F.col("span"), disclosure.reach)
-    return holding.select("text_key", entity.alias("entity"), "span.start", terms.alias("terms")).dropDuplicates(
-        ["text_key", "entity", "start"]
+def _entities(found: DataFrame, disclosure: Disclosure) -> tuple[DataFrame, DataFrame]:
+    """The values in each distinct text, and in how many texts each value stands.
+
+    Values in too few texts, or in too large a part of them, have no disclosing
+    terms and are left out.
+    """
+    total = F.broadcast(found.agg(F.count_distinct("text_key").alias("total")))
+    entity = F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity")
+    held = found.select("text_key", F.explode("known").alias("span")).select("text_key", entity).distinct()
+    frequent = (
+        held.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"))
+        .where(F.col("with_entity") >= disclosure.texts)
+        .crossJoin(total)
+        .where(F.log2(F.col("total") / F.col("with_entity")) >= disclosure.bits)
     )
+    frequent = broadcast_if_small(stored(frequent, "entities"))
+    return stored(held.join(frequent.select("entity"), "entity"), "held-entities"), frequent
 
 
-def disclosing_spans(contexts: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """``text_key`` and the ``terms`` in it that disclose a value they stand near.
+def disclosing_terms(found: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
+    """``text_key`` and the ``telling`` terms that disclose a value in that text.
 
-    Contexts with the same terms count once, so copies of a text are no evidence.
+    ``found`` comes from ``with_values``.  Copies of a text count as one.
     """
-    same = F.xxhash64(F.transform("terms", lambda s: s["value"]))
-    pairs = (
-        contexts.select("entity", same.alias("context"), F.explode("terms.value").alias("term"))
-        .distinct()
+    compact = stored(found.select("text_key", "known"), "known-values")
+    held, frequent = _entities(compact, disclosure)
+    copied = compact.groupBy("text_key").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    entities = held.groupBy("text_key").agg(F.collect_list("entity").alias("entities"))
+    known_texts = stored(copied.join(entities, "text_key", "full"), "known-texts")
+    terms = F.array_distinct(F.transform(F.regexp_extract_all(blanked(F.col("text"), F.col("known")), F.lit(TERM), F.lit(0)), F.lower))
+    # Each text counts once for its terms alone (no entity), and once for every value in it.
+    nothing = F.array(F.lit(None).cast("string"))
+    counted = (
+        found.join(broadcast_if_small(known_texts), "text_key", "left")
+        .select(
+            (1 / F.coalesce("copies", F.lit(1))).alias("part"),
+            F.concat(nothing, F.coalesce("entities", F.array().cast("array<string>"))).alias("entities"),
+            F.explode(terms).alias("term"),
+        )
+        .select("part", "term", F.explode("entities").alias("entity"))
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("both"))
+        .agg(F.round(F.sum("part")).cast("bigint").alias("texts"))
+        .where(F.col("texts") >= disclosure.texts)
     )
-    total = F.broadcast(contexts.select("entity", same).distinct().agg(F.count("*").alias("total")))
-    of_entity = contexts.select("entity", same).distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    of_term = pairs.groupBy("term").agg(F.sum("both").alias("with_term"))
-    information = F.log2(F.col("both") * F.col("total") / (F.col("with_term") * F.col("with_entity")))
+    counted = stored(counted, "term-counts")
+    of_term = counted.where(F.col("entity").isNull()).select("term", F.col("texts").alias("with_term"))
+    information = F.log2(F.col("texts") * F.col("total") / (F.col("with_term") * F.col("with_entity")))
     telling = (
-        pairs.where(F.col("both") >= disclosure.contexts)
+        counted.where(F.col("entity").isNotNull())
         .join(of_term, "term")
-        .join(of_entity, "entity")
-        .crossJoin(total)
-        .where((F.col("both") >= disclosure.share * F.col("with_term")) & (information >= disclosure.bits))
-        .select("entity", "term")
+        .where(F.col("texts") >= disclosure.share * F.col("with_term"))
+        .join(frequent, "entity")
+        .where(information >= disclosure.bits)
+        .groupBy("entity")
+        .agg(F.collect_list("term").alias("terms"))
     )
-    placed = contexts.select("text_key", "entity", F.explode("terms").alias("span"))
     return (
-        placed.join(telling, (placed["entity"] == telling["entity"]) & (F.col("span.value") == telling["term"]))
+        held.join(broadcast_if_small(stored(telling, "telling-terms")), "entity")
         .groupBy("text_key")
-        .agg(F.array_sort(F.collect_set("span")).alias("terms"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("telling"))
+    )
+
+
+def with_spans(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
+    """``docs`` with the ``known`` spans and all ``spans``, those of disclosing terms included."""
+    found = with_values(docs)
+    telling = stored(disclosing_terms(found, disclosure), "disclosing")
+    terms = matches(
+        blanked(F.col("text"), F.col("known")),
+        TERM,
+        "term",
+        lambda value: F.array_contains("telling", F.lower(value)),
     )
+    spans = F.concat("known", F.when(F.col("telling").isNotNull(), terms).otherwise(no_spans()))
+    return found.join(broadcast_if_small(telling), "text_key", "left").withColumn("spans", spans)
 
 
 def sanitised(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -138,32 +159,18 @@ def sanitised(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFra
     All rows and columns stay.  Null and empty texts are unchanged; equal texts are
     treated alike.
     """
-    found = with_values(docs)
-    terms = disclosing_spans(stored(contexts(found, disclosure), "contexts"), disclosure)
-    spans = F.concat("known", F.coalesce("terms", no_spans()))
-    masked = found.join(broadcast_if_small(stored(terms, "disclosing")), "text_key", "left")
-    return masked.withColumn("text", replaced(F.col("text"), spans)).select(*docs.columns)
+    columns = [F.col(f"row.{name}") for name in docs.columns]
+    masked = with_spans(docs.select("text", F.struct("*").alias("row")), disclosure)
+    text = replaced(F.col("text"), F.col("spans")).alias("text")
+    return masked.select(*[text if name == "text" else column for name, column in zip(docs.columns, columns)])
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts of the known forms and the places of all spans."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    disclosure = Disclosure()
-    found = with_values(docs)
-    near = F.transform("known", lambda span: _near_terms(F.col("text"), span, disclosure.reach))
-    rows = stored(found.select("doc_id", "text_key", "known", near.alias("near")), "personal-data")
-    around = rows.select("text_key", F.inline(F.arrays_zip("known", "near"))).select(
-        "text_key",
-        F.concat_ws(":", "known.kind", F.lower("known.value")).alias("entity"),
-        F.col("known.start").alias("start"),
-        F.col("near").alias("terms"),
-    )
-    distinct = around.dropDuplicates(["text_key", "entity", "start"])
-    terms = disclosing_spans(distinct, disclosure)
-    spans = F.concat("known", F.coalesce("terms", no_spans()))
-    return rows.join(terms, "text_key", "left").select(
+    return with_spans(docs).select(
         "doc_id",
         *[count(F.col("known"), kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
-        joined(spans).alias("spans"),
+        joined(F.col("spans")).alias("spans"),
     )

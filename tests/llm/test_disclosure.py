@@ -59,6 +59,17 @@ def test_telling_terms_are_generalised(spark):
     assert found[300] is None
 
 
+def test_terms_far_from_the_value_are_weighed_over_the_whole_corpus(spark):
+    """Made-up texts: a nickname far from its address, and a word that is frequent in texts without one."""
+    far = "plain words " * 20
+    rows = [(k, f"Stormcrow {k} {far} ann@a.example with pleasure {k}") for k in range(5)]
+    rows += [(k, f"with pleasure {k} {far}") for k in range(10, 60)]
+    docs = spark.createDataFrame(rows + rows[:1] * 3, "doc_id long, text string")
+    found = {row.doc_id: row.text for row in sanitised(docs).collect()}
+    assert found[3] == f"[TERM] 3 {far} [EMAIL] with pleasure 3"
+    assert found[10] == rows[5][1]
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert personal_data(spark, str(tmp_path)).collect() == []
