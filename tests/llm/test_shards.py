@@ -34,5 +34,17 @@ def test_a_group_of_copies_is_spread(spark):
     assert max(counts.values()) < 1.1 * len(rows) / 10 and len(counts) == 10
 
 
+def test_copies_that_fit_a_shard_stay_together(spark):
+    texts = [f"copied text {k % 12}" for k in range(600)] + [f"text {k}" for k in range(3000)]
+    rows = sharded(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 10).collect()
+    _check_slots(rows)
+    shards = defaultdict(set)
+    for row in rows:
+        shards[texts[row.doc_id]].add(row.shard)
+    assert len(rows) == len(texts) and all(len(found) == 1 for found in shards.values())
+    counts = Counter(row.shard for row in rows)
+    assert max(counts.values()) < 1.1 * len(rows) / 10
+
+
 def test_no_documents(spark):
     assert sharded(spark.createDataFrame([], "doc_id long, text string")).collect() == []
