@@ -1,12 +1,12 @@
 """Quality rules whose cutoffs are learned with a guarantee against rejecting good documents.
 
 Each document is measured (share of symbols, repeated words, repeated lines,
-upper case).  For every stratum, a language by default, and every measure a
-cutoff is chosen from a fixed grid: one half of the labelled documents says
-which cutoffs are useful, the other half must prove them safe.  A cutoff is
-safe when the exact binomial bound on its rate of rejected good documents lies
-below the allowed risk; the error probability is divided by the number of all
-cutoffs tried (Bonferroni), so that all guarantees hold together.  Where the
+upper case).  For every stratum, a language by default, one rule is chosen: a
+cutoff from a fixed grid for each measure that is of use.  One half of the
+labelled documents says which rule is best, the other half must prove that one
+safe.  A rule is safe when the exact binomial bound on its rate of rejected good
+documents lies below the allowed risk; the error probability is divided by the
+number of strata (Bonferroni), so that all guarantees hold together.  Where the
 labels are too few to prove anything, nothing is rejected.
 """
 
@@ -132,48 +132,67 @@ def most_rejections(n: int, risk: float, error: float) -> int:
     return k
 
 
+def _best_rule(cells: np.ndarray, bad: np.ndarray, good: np.ndarray, allowed: int, good_cost: float) -> np.ndarray:
+    """The place in the grid of each measure's cutoff; the grid's length stands for none.
+
+    Every row of ``cells`` says how many cutoffs of each measure lie below, for
+    ``bad`` and ``good`` documents.  The change that gains most comes first.
+    """
+    rule, worth = np.full(cells.shape[1], len(GRID)), 0.0
+    while True:
+        best, gained = rule, worth
+        for measure in range(len(rule)):
+            for cutoff in reversed(range(len(GRID) + 1)):
+                tried = rule.copy()
+                tried[measure] = cutoff
+                hit = (cells > tried).any(axis=1)
+                gain = bad[hit].sum() / max(1, bad.sum()) - good_cost * good[hit].sum() / max(1, good.sum())
+                if good[hit].sum() <= allowed and gain > gained + 1e-12:
+                    best, gained = tried, gain
+        if best is rule:
+            return rule
+        rule, worth = best, gained
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> dict[str, dict]:
-    """Per measure the cutoff of each stratum that has a useful and safe one.
+    """Per measure the cutoff of each stratum whose rule is safe and uses that measure.
 
     ``measured`` has ``doc_id``, ``stratum`` and ``counts``; ``labels`` has
     ``doc_id`` and ``quality`` (1 good, 0 bad; null is no label).  A document
     labelled more than once is good only if every label says so.  Only counts
-    by stratum, measure and grid cell reach the driver.
+    by stratum and grid cell reach the driver.
     """
     good = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("good"))
     labelled = measured.join(good, "doc_id")
     largest = labelled.groupBy("stratum").count().orderBy(F.desc("count"), "stratum")
     own = [row.stratum for row in largest.limit(risk.max_strata).collect()]
-    cells = [
-        F.struct(F.lit(name).alias("measure"), sum((value > cutoff).cast("int") for cutoff in GRID).alias("cell"))
-        for name, value in measures().items()
-    ]
+    cells = [sum((value > cutoff).cast("int") for cutoff in GRID).alias(name) for name, value in measures().items()]
     counted = (
         labelled.select(
             F.when(F.col("stratum").isin(own), F.col("stratum")).alias("stratum"),
-            F.col("good"),
-            (F.crc32(F.col("doc_id").cast("string")) % 2).alias("half"),
-            F.inline(F.array(*cells)),
+            F.col("good").cast("int"),
+            (F.crc32(F.col("doc_id").cast("string")) % 2).cast("int").alias("half"),
+            F.array(*cells).alias("cells"),
         )
-        .groupBy("stratum", "measure", "half", "good", "cell")
-        .count()
+        .groupBy("stratum", "half", "good", "cells")
+        .agg(F.count("*").alias("times"))
         .collect()
     )
-    above: dict = defaultdict(lambda: np.zeros((2, 2, len(GRID) + 1), np.int64))
+    by_stratum: dict = defaultdict(list)
     for row in counted:
-        above[row.measure, row.stratum][row.half, int(row.good), : row.cell + 1] += row["count"]
-    error = risk.error / max(1, len(above) * len(GRID))
-    share = risk.false_rejection / len(cells)
+        by_stratum[row.stratum].append((row.half, row.good, row.times, *row.cells))
     cutoffs: dict[str, dict] = {name: {} for name in measures()}
-    for (name, stratum), seen in above.items():
-        totals, rejected = seen[:, :, 0], seen[:, :, 1:]
-        allowed = most_rejections(int(totals[1, 1]), share, error)
-        gain = rejected[0] / np.maximum(totals[0], 1)[:, None]
-        worth = gain[0] - risk.good_cost * gain[1]
-        worth[rejected[1, 1] > allowed] = 0
-        best = len(GRID) - 1 - int(np.argmax(worth[::-1]))
-        if worth[best] > 0:
-            cutoffs[name][stratum] = GRID[best]
+    for stratum, rows in by_stratum.items():
+        half, good, times, *places = np.array(rows, np.int64).T
+        places = np.array(places).T
+        choosing, proving = half == 0, (half == 1) & (good == 1)
+        allowed = most_rejections(int(times[proving].sum()), risk.false_rejection, risk.error / len(by_stratum))
+        bad_times, good_times = times * (1 - good), times * good
+        rule = _best_rule(places[choosing], bad_times[choosing], good_times[choosing], allowed, risk.good_cost)
+        if times[proving & (places > rule).any(axis=1)].sum() <= allowed:
+            for name, cutoff in zip(measures(), rule.tolist()):
+                if cutoff < len(GRID):
+                    cutoffs[name][stratum] = GRID[cutoff]
     return cutoffs
 
 

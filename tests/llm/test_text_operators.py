@@ -62,6 +62,19 @@ def test_cutoffs_part_bad_from_good(spark):
     assert not any(quality_cutoffs.fit_cutoffs(few.drop("quality"), few.select("doc_id", "quality")).values())
 
 
+def test_small_strata_get_cutoffs_too(spark):
+    """Four languages with about 130 good documents in the half that must prove a rule safe."""
+    rows = [
+        (k, ("de", "en", "es", "fr")[k % 4], (100, 500, 80 if k % 5 == 0 else 1, 0, 0, 5, 10), int(k % 5 != 0))
+        for k in range(1300)
+    ]
+    measured = spark.createDataFrame(
+        rows, f"doc_id long, stratum string, counts struct<{','.join(f'{n}:long' for n in quality_cutoffs.COUNTS)}>, quality int"
+    )
+    cutoffs = quality_cutoffs.fit_cutoffs(measured.drop("quality"), measured.select("doc_id", "quality"))
+    assert set(cutoffs["symbols"]) == {"de", "en", "es", "fr"}
+
+
 def test_terms_that_only_together_are_toxic():
     """Two terms are harmless alone; their product decides."""
     rng = np.random.default_rng(1)
