@@ -22,6 +22,7 @@ import unicodedata
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +82,7 @@ class Splitter:
         self.lower = np.arange(0x110000, dtype=np.uint32)
         self.lower[_codes(everything)] = [ord(low[0]) for low in lowered]
         self.lower[self.kinds == _WHITE] = 32
-        self.lower_ascii = self.lower[:128].astype(np.uint8)
+        self.lower_latin = self.lower[:256].astype(np.uint8)
 
     def words(self, text: str) -> list[str]:
         """The words in order; a special token is a word of its own."""
@@ -99,10 +100,10 @@ class Splitter:
         return found
 
     def _plain(self, text: str) -> list[str]:
-        if text.isascii():
-            letters, coding = np.frombuffer(text.encode(), np.uint8), "ascii"
-            codes = self.lower_ascii[letters]
-        else:
+        # One byte a character where that is enough; such texts are composed already.
+        try:
+            codes, coding = self.lower_latin[np.frombuffer(text.encode("latin-1"), np.uint8)], "latin-1"
+        except UnicodeEncodeError:
             text = unicodedata.normalize("NFC", text)
             for char, low in self.longer.items():
                 text = text.replace(char, low)
@@ -247,7 +248,7 @@ def encode_documents(
         known = _keep(key, lambda: _Frequent(frequent.value)).number
         split = splitter.value.words
         return pa.array(
-            [[word for word in split(text.as_py() or "") if word not in known] for text in texts],
+            [list(filterfalse(known.__contains__, split(text.as_py() or ""))) for text in texts],
             pa.list_(pa.string()),
         )
 
@@ -256,7 +257,7 @@ def encode_documents(
         known = _keep(key, lambda: _Frequent(frequent.value)).number
         split = splitter.value.words
         return pa.array(
-            ["".join([known.get(word, _GAP) for word in split(text.as_py() or "")]) for text in texts], pa.string()
+            ["".join(map(known.get, split(text.as_py() or ""), repeat(_GAP))) for text in texts], pa.string()
         )
 
     @F.arrow_udf("array<int>")
@@ -264,8 +265,9 @@ def encode_documents(
         ids = _keep(key, lambda: _Frequent(frequent.value)).ids
         found = []
         for text, missing in zip(numbers, gaps):
-            rest = iter(missing.as_py() or ())
-            found.append(b"".join([ids[c] if c != _GAP else next(rest) for c in text.as_py()]))
+            # The known words between gaps, and what fills the gaps, take turns.
+            known = [b"".join(map(ids.__getitem__, part)) for part in text.as_py().split(_GAP)]
+            found.append(b"".join(chain.from_iterable(zip(known, chain(missing.as_py() or (), (b"",))))))
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(found), np.int32))
 
