@@ -112,17 +112,18 @@ def near_pairs(words: DataFrame) -> DataFrame:
             )
 
     grams = saved(words.mapInArrow(index, "key string, word string, n bigint, last int, pivot boolean"))
-    a = grams.where("pivot").select("key", *[F.col(c).alias(f"a_{c}") for c in ("word", "n", "last")])
-    b = grams.select("key", *[F.col(c).alias(f"b_{c}") for c in ("word", "n", "last")])
-    lengths = F.abs(F.char_length("a_word") - F.char_length("b_word")) <= 1
-    found = a.join(b, "key").where((F.col("a_last") <= F.col("b_last")) & lengths)
+    length = F.char_length("word")
+    lengths = F.explode(F.array(length - 1, length, length + 1)).alias("length")
+    a = grams.where("pivot").select("key", lengths, *[F.col(c).alias(f"a_{c}") for c in ("word", "n", "last")])
+    b = grams.select("key", length.alias("length"), *[F.col(c).alias(f"b_{c}") for c in ("word", "n", "last")])
+    found = a.join(b, ["key", "length"]).where("a_last <= b_last")
     near = found.where(F.levenshtein("a_word", "b_word", 1) == 1)
     first = F.col("a_word") < F.col("b_word")
     one, other = F.struct(F.col("a_word").alias("w"), F.col("a_n").alias("n")), F.struct(
         F.col("b_word").alias("w"), F.col("b_n").alias("n")
     )
     ordered = near.select(F.when(first, one).otherwise(other).alias("a"), F.when(first, other).otherwise(one).alias("b"))
-    return ordered.distinct().select(
+    return saved(ordered.distinct()).select(
         F.col("a.w").alias("a"), F.col("a.n").alias("a_n"), F.col("b.w").alias("b"), F.col("b.n").alias("b_n")
     )
 
