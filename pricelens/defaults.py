@@ -90,3 +90,6 @@ INDICATOR_END = "30/06/2025"
 # Names, in the indicator list, of the dollar buying and selling rates.
 USD_BUY_NAME = "usd_compra"
 USD_SELL_NAME = "usd_venta"
+
+# Name, in the indicator list, of the consumer-price index.
+CPI_NAME = "ipc_general"

@@ -23,12 +23,17 @@ from pricelens.operators import extract as X
 from pricelens.operators import history as H
 from pricelens.operators import indicators as I
 from pricelens.operators import reports as R
+from pricelens.operators.products import same_product_candidates as same_products
 from pricelens.plans import market as M
+from pricelens.plans.incremental import update_history
 from pricelens.sources import pages as P
 from pricelens.sources.catalog import source_catalog as flatten_catalog
 from pricelens.sources.csv import read_listings_csv, scan_text_listings, write_csv
 from pricelens.sources.tables import job_output_dir, new_output_dir, read_table, spread
 
+# A date range, dd/MM/yyyy, that holds every indicator value.
+ALL_DAYS = ("01/01/1900", "31/12/2999")
+
 
 # ---------------------------------------------------------------- inputs
 
@@ -436,6 +441,11 @@ def method_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.method_yield(_scanned(spark, data_dir))
 
 
+def price_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose structured-data price differs from the price in the page's visible text."""
+    return X.price_source_conflicts(_scanned(spark, data_dir))
+
+
 # ---------------------------------------------------------------- end-to-end runs
 
 
@@ -578,11 +588,38 @@ def new_and_delisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.new_and_delisted_products(_history(spark, data_dir))
 
 
+def category_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median 750 ml price per category and run date, and its change over seven days."""
+    return H.category_price_trend(_history(spark, data_dir))
+
+
+def real_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly chained price index of the same products, also net of consumer-price inflation."""
+    responses, names = _indicator_inputs(spark, data_dir)
+    obs = I.indicator_range(I.indicator_xml_scan(responses, names), names, *ALL_DAYS)
+    monthly = I.indicator_monthly_average(I.indicator_daily_series(obs, responses))
+    return H.real_price_index(_history(spark, data_dir), I.monthly_cpi(monthly, names))
+
+
+def incremental_history_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the price history up to date with newly arrived pages, redoing only the run dates they touch.
+
+    With a fixed output folder, a later run continues where the last one ended.
+    """
+    out = job_output_dir(spark, "incremental_history")
+    return update_history(_pages(spark, data_dir), _catalog(spark, data_dir), f"{out}/history", f"{out}/deliveries")
+
+
 def retailer_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retailer's prices relative to the market median per run date."""
     return H.retailer_price_index(_history(spark, data_dir))
 
 
+def same_product_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of differently written product names that may mean the same product."""
+    return same_products(clean_table(spark, data_dir))
+
+
 def offer_discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share and depth of real offers per retailer and category."""
     return R.offer_discount_summary(clean_table(spark, data_dir))

@@ -332,3 +332,22 @@ def method_yield(scanned: DataFrame) -> DataFrame:
             F.count_if(F.col("c.keep")).alias("kept"),
         )
     )
+
+
+def price_source_conflicts(scanned: DataFrame) -> DataFrame:
+    """Products of a source page whose structured-data price differs from the one in its visible text.
+
+    Candidates with the same lower-cased name are one product; each side's price is its
+    first one in candidate order.  Both readings come out of one aggregation.
+    """
+    priced = scanned.select("retailer_id", "cat_pos", "page_id", F.explode("cands").alias("c")).where(
+        F.col("c.price").isNotNull() & F.col("c.producto").isNotNull()
+    )
+
+    def first_price(*methods: str) -> Column:
+        return F.min(F.when(F.col("c.method").isin(*methods), F.struct("c.cand_pos", "c.price")))["price"]
+
+    prices = priced.groupBy("retailer_id", "cat_pos", "page_id", F.lower("c.producto").alias("producto")).agg(
+        first_price("jsonld").alias("structured_price"), first_price("text_pair", "text_chunk").alias("text_price")
+    )
+    return prices.where(F.col("structured_price") != F.col("text_price"))

@@ -12,6 +12,8 @@ more than one row per (retailer, product, date) or (retailer, date).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -53,7 +55,12 @@ def merge_snapshots(spark: SparkSession, raw: DataFrame, history_path: str) -> D
     clean = clean_by_run_date(raw)
     types = dict((f.name, f.dataType) for f in raw.schema.fields)
     day = iso_date(F.col("fecha_extraccion"), types.get("fecha_extraccion"))
-    loaded = raw.select(day.alias("fecha_extraccion")).dropna().distinct()
+    replace_dates(clean, raw.select(day.alias("fecha_extraccion")).dropna().distinct(), history_path)
+    return read_history(spark, history_path)
+
+
+def replace_dates(clean: DataFrame, loaded: DataFrame, history_path: str) -> None:
+    """Replace the partitions of the run dates in ``loaded`` by the rows of ``clean``, which hold no others."""
     (
         clean.unionByName(loaded, allowMissingColumns=True)
         .hint("rebalance", "fecha_extraccion")
@@ -62,7 +69,6 @@ def merge_snapshots(spark: SparkSession, raw: DataFrame, history_path: str) -> D
         .partitionBy("fecha_extraccion")
         .parquet(history_path)
     )
-    return read_history(spark, history_path)
 
 
 def merge_run_date(spark: SparkSession, raw: DataFrame, run_date: str, history_path: str) -> DataFrame:
@@ -76,9 +82,11 @@ def merge_run_date(spark: SparkSession, raw: DataFrame, run_date: str, history_p
     return merge_snapshots(spark, raw.where(day == F.to_date(F.lit(run_date))), history_path)
 
 
-def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+def read_history(
+    spark: SparkSession, history_path: str, columns: Sequence[str] = HISTORY_COLUMNS
+) -> DataFrame:
     """The clean listings of the history; they all have a final price, unlike the rows that mark a load."""
-    return spark.read.parquet(history_path).where(F.col("precio_final_crc").isNotNull()).select(*HISTORY_COLUMNS)
+    return spark.read.parquet(history_path).where(F.col("precio_final_crc").isNotNull()).select(*columns)
 
 
 def daily_category_price_index(history: DataFrame) -> DataFrame:
@@ -235,3 +243,80 @@ def retailer_price_index(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("shared_products"),
         F.avg(F.col("price") / F.col("median_price")).alias("price_index"),
     )
+
+
+def category_price_trend(history: DataFrame) -> DataFrame:
+    """Per run date and category as written: the median 750 ml price and its change over seven days.
+
+    Rows are first counted per price, so the median's window holds one row per
+    distinct price of a category and date, however many listings share it.  Medians
+    are exact over whole cents and rounded to the cent with ties to even.
+    ``prev_median`` is that of the date exactly seven days earlier, or NULL.
+    """
+    counts = (
+        history.where(F.col("categoria").isNotNull() & F.col(PRICE).isNotNull())
+        .groupBy("fecha_extraccion", "categoria", to_cents(F.col(PRICE)).alias("cents"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    group = Window.partitionBy("fecha_extraccion", "categoria")
+    ranked = counts.select(
+        "fecha_extraccion", "categoria", "cents",
+        F.sum("n").over(group.orderBy("cents")).alias("upto"),
+        F.sum("n").over(group).alias("total"),
+    )
+    # Twice the upper rank of a value reaches the total first at the lower middle
+    # value, and exceeds it first at the upper one; both are one for odd totals.
+    lower = F.min(F.when(F.col("upto") * 2 >= F.col("total"), F.col("cents")))
+    upper = F.min(F.when(F.col("upto") * 2 > F.col("total"), F.col("cents")))
+    medians = ranked.groupBy("fecha_extraccion", "categoria").agg(
+        (F.rint((lower + upper).cast("double") / 2) / 100.0).alias("median_price")
+    )
+    week_before = Window.partitionBy("categoria").orderBy(F.unix_date("fecha_extraccion")).rangeBetween(-7, -7)
+    prev = F.first("median_price").over(week_before)
+    return medians.select("*", prev.alias("prev_median")).select(
+        "*",
+        (F.try_divide(F.col("median_price") - F.col("prev_median"), F.col("prev_median")) * 100.0).alias("change_pct"),
+    )
+
+
+def real_price_index(history: DataFrame, monthly_cpi: DataFrame) -> DataFrame:
+    """Monthly index of what the same products cost, chained from month to month, also net of inflation.
+
+    An item is a retailer's product, its price in a month the mean of its rows.  From
+    one month to the next the index grows by the geometric mean price ratio of the
+    items priced in both; months without such items end the chain (NULL from then on).
+    ``monthly_cpi`` has one consumer-price value, ``cpi``, per ``mes``.  ``real_index``
+    takes the first month with such a value as its base.
+
+    An item's window holds one row per month, and the chain runs over months only.
+    """
+    items = (
+        history.where(F.col("retailer_normalizado").isNotNull() & (F.col(PRICE) > 0))
+        .groupBy(F.trunc("fecha_extraccion", "month").alias("mes"), "retailer_normalizado", "producto_normalizado")
+        .agg(F.avg(PRICE).alias("price"))
+    )
+    by_month = Window.partitionBy("retailer_normalizado", "producto_normalizado").orderBy("mes")
+    steps = items.select(
+        "mes",
+        F.lag("mes").over(by_month).alias("last_mes"),
+        F.log(F.col("price") / F.lag("price").over(by_month)).alias("growth"),
+    )
+    # An item matches only if its last month is the table's last month, so sums are kept by both.
+    sums = steps.groupBy("mes", "last_mes").agg(F.count("growth").alias("matched"), F.sum("growth").alias("growth"))
+    calendar = Window.orderBy("mes")
+    months = sums.groupBy("mes").agg(F.collect_list(F.struct("last_mes", "matched", "growth")).alias("steps"))
+    chained = months.select("mes", "steps", F.lag("mes").over(calendar).alias("before")).select(
+        "mes", "before", F.get(F.filter("steps", lambda s: s["last_mes"] == F.col("before")), F.lit(0)).alias("step")
+    )
+    linked = chained.join(monthly_cpi, "mes", "left").select(
+        "mes", "cpi",
+        F.coalesce("step.matched", F.lit(0)).cast("bigint").alias("matched"),
+        F.when(F.col("before").isNull(), F.lit(0.0)).otherwise(F.col("step.growth") / F.col("step.matched")).alias("growth"),
+    )
+    unbroken = F.count_if(F.col("growth").isNull()).over(calendar) == 0
+    index = F.when(unbroken, F.exp(F.sum("growth").over(calendar)) * 100.0)
+    whole = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    base = F.first("cpi", ignorenulls=True).over(whole)
+    return linked.select("mes", "matched", index.alias("price_index"), "cpi", base.alias("base")).select(
+        "mes", "matched", "price_index", "cpi", (F.col("price_index") * F.col("base") / F.col("cpi")).alias("real_index")
+    )

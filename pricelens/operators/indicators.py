@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pricelens.defaults import INDICATOR_END, INDICATOR_START, USD_BUY_NAME, USD_SELL_NAME
+from pricelens.defaults import CPI_NAME, INDICATOR_END, INDICATOR_START, USD_BUY_NAME, USD_SELL_NAME
 from pricelens.functions.numbers import round_cents
 from pricelens.operators.joins import broadcast_if_small
 from pricelens.sources.tables import shared_dir
@@ -99,6 +99,13 @@ def indicator_monthly_average(daily: DataFrame) -> DataFrame:
     ).select("codigo_indicador", "indicador", "mes", "days", "mean", "min", "max")
 
 
+def monthly_cpi(monthly: DataFrame, indicator_list: DataFrame, name: str = CPI_NAME) -> DataFrame:
+    """``mes`` and ``cpi``: the monthly mean of the indicator that the list calls ``name``."""
+    code = broadcast_if_small(_code_of(indicator_list, name))
+    named = monthly.join(code, F.col("codigo_indicador") == F.col("c"), "left_semi")
+    return named.groupBy("mes").agg(F.max("mean").alias("cpi"))
+
+
 def _code_of(indicator_list: DataFrame, name: str):
     return indicator_list.where(F.col("name") == name).select(F.col("code").cast("int").alias("c"))
 
