@@ -7,6 +7,9 @@ job takes them as arguments so a different market can override them.
 # Product keyword searched for in page text and rendered lines.
 KEYWORD = "Vino"
 
+# What stands before an amount: the currency's sign and its ISO code.
+CURRENCY_MARKERS = ("₡", "CRC")
+
 # Hosts whose pages are read from their rendered (browser) text rather than
 # from HTML; matched as substrings of the lower-cased URL.
 RENDERED_HOST_MARKERS = ("preciosclub.example",)

@@ -1,23 +1,20 @@
 """Name-and-price candidates found in page text and rendered lines.
 
-An *amount* is a currency marker (``₡``, ``CRC`` or the six characters of the
-colón's escape ``\\u20a1``), optional white space, a digit, and two or more
+An *amount* is a currency marker (by default ``₡``, ``CRC`` or the six characters of
+the sign's escape ``\\u20a1``), optional white space, a digit, and two or more
 further digits, dots, commas or white-space characters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelens.defaults import KEYWORD
+from pricelens.defaults import CURRENCY_MARKERS, KEYWORD
 from pricelens.functions.text import WS, trim_ws
 
-# Currency markers before an amount: the colón sign, its ISO code and its
-# unprocessed JSON/Python escape (a backslash followed by u20a1).
-_MARKER = r"(?:₡|CRC|\\u20a1)"
-_AMOUNT_BODY = rf"{_MARKER}{WS}*([0-9][0-9.,{WS[1:-1]}]{{2,}})"
-
 # Unicode line breaks: CR LF, LF, CR, VT, FF, FS, GS, RS, NEL, LS, PS.
 _LINE_BREAK = r"\r\n|[\n\r\x0B\x0C\x1C\x1D\x1E\x85\u2028\u2029]"
 
@@ -29,29 +26,45 @@ def _quote(keyword: str) -> str:
     return r"\Q" + keyword + r"\E"
 
 
-def amount_pattern() -> str:
+def _any_of(markers: Sequence[str]) -> str:
+    return "(?:" + "|".join(map(_quote, markers)) + ")"
+
+
+def _signs(currency: Sequence[str]) -> list[str]:
+    return [marker for marker in currency if len(marker) == 1]
+
+
+def _amount_body(currency: Sequence[str]) -> str:
+    """A marker, or a sign's unprocessed JSON/Python escape, and the digits after it."""
+    escapes = [f"\\u{ord(sign):04x}" for sign in _signs(currency)]
+    return rf"{_any_of([*currency, *escapes])}{WS}*([0-9][0-9.,{WS[1:-1]}]{{2,}})"
+
+
+def amount_pattern(currency: Sequence[str] = CURRENCY_MARKERS) -> str:
     """Case-insensitive amount; group 1 is the amount from its first digit on."""
-    return rf"(?iU){_AMOUNT_BODY}"
+    return rf"(?iU){_amount_body(currency)}"
 
 
-def pair_pattern(keyword: str = KEYWORD) -> str:
-    """Keyword, 3 to 140 characters other than ₡, white space, then an amount."""
-    return rf"(?iU)({_quote(keyword)}[^₡]{{3,140}}){WS}+{_AMOUNT_BODY}"
+def pair_pattern(keyword: str = KEYWORD, currency: Sequence[str] = CURRENCY_MARKERS) -> str:
+    """Keyword, 3 to 140 characters other than the currency's sign, white space, then an amount."""
+    signs = "".join(_signs(currency))
+    other = f"[^{_quote(signs)}]" if signs else r"[\s\S]"
+    return rf"(?iU)({_quote(keyword)}{other}{{3,140}}){WS}+{_amount_body(currency)}"
 
 
-def text_pairs(text: Column, keyword: str = KEYWORD) -> Column:
+def text_pairs(text: Column, keyword: str = KEYWORD, currency: Sequence[str] = CURRENCY_MARKERS) -> Column:
     """Every keyword-then-amount pair, left to right without overlap.
 
     Returns ``array<struct<name, price_text>>``; empty when none match.
     ``text`` should be a column (not an expression), as it is scanned twice.
     """
-    pat = F.lit(pair_pattern(keyword))
+    pat = F.lit(pair_pattern(keyword, currency))
     names = F.regexp_extract_all(text, pat, 1)
     prices = F.regexp_extract_all(text, pat, 2)
     return F.arrays_zip(names.alias("name"), prices.alias("price_text"))
 
 
-def text_chunks(text: Column, keyword: str = KEYWORD) -> Column:
+def text_chunks(text: Column, keyword: str = KEYWORD, currency: Sequence[str] = CURRENCY_MARKERS) -> Column:
     """Chunk fallback: split at runs of 2+ white space and before a word-final keyword.
 
     Returns ``array<struct<chunk_pos, name, price_text>>`` for the chunks that
@@ -61,7 +74,7 @@ def text_chunks(text: Column, keyword: str = KEYWORD) -> Column:
     split_at = rf"(?U){WS}{{2,}}|(?={_quote(keyword)}\b)"
     chunks = F.split(F.regexp_replace(text, split_at, _CUT), _CUT, -1)
     word = rf"(?iU)\b{_quote(keyword)}\b"
-    amount = amount_pattern()
+    amount = amount_pattern(currency)
     numbered = F.transform(
         chunks, lambda c, i: F.struct((i + 1).alias("chunk_pos"), c.alias("chunk"))
     )
@@ -83,16 +96,18 @@ def split_lines(text: Column) -> Column:
     return F.split(text, _LINE_BREAK, -1)
 
 
-def rendered_pairs(lines: Column, keyword: str = KEYWORD, look_ahead: int = 4) -> Column:
+def rendered_pairs(
+    lines: Column, keyword: str = KEYWORD, look_ahead: int = 4, currency: Sequence[str] = CURRENCY_MARKERS
+) -> Column:
     """Pair each line holding ``keyword`` with the first currency line among the next ones.
 
     ``lines`` is a column holding the page's lines (see ``split_lines``).  A
-    currency line holds ``₡`` or ``CRC`` (case-sensitive), optional white
+    currency line holds a currency marker (case-sensitive), optional white
     space and a digit.  Each line is zipped with the ``look_ahead`` lines
     after it, so the array is read a fixed number of times per page.
     Returns ``array<struct<line_no, name, price_text>>``.
     """
-    price_line = rf"(?:₡|CRC){WS}*[0-9]"
+    price_line = rf"{_any_of(currency)}{WS}*[0-9]"
     size = F.size(lines)
     ahead = [F.slice(lines, k + 1, size).alias(f"next{k}") for k in range(1, look_ahead + 1)]
     zipped = F.arrays_zip(lines.alias("line"), *ahead)

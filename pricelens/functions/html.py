@@ -1,10 +1,10 @@
 """Page text without an HTML parser: regular expressions and array functions.
 
-A page is tokenised with Java regular expressions inside Spark, so the work
-stays in the JVM and runs in parallel over pages:
+A page is tokenised with Java regular expressions inside Spark, and runs in parallel
+over pages; only its short text nodes go through a decoder in Arrow batches:
 
-* comments and ``script``/``style``/``template`` elements are cut out,
-  whichever starts first, the way an HTML tokenizer meets them;
+* comments and ``script``/``style`` elements are cut out, whichever starts first,
+  the way an HTML tokenizer meets them, then ``template`` elements;
 * the rest is split on tags (a ``>`` inside a quoted attribute does not end
   a tag);
 * every text node is entity-decoded, trimmed of Unicode white space, and the
@@ -13,8 +13,12 @@ stays in the JVM and runs in parallel over pages:
 
 from __future__ import annotations
 
+from html import unescape
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelens.functions.text import trim_ws
 
@@ -23,18 +27,12 @@ from pricelens.functions.text import trim_ws
 _ATTRS = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 
 
-def _template(depth: int) -> str:
-    """A template element with templates nested up to ``depth`` deep inside."""
-    inner = f"{_template(depth - 1)}|" if depth else ""
-    return rf"<template(?=[\s/>]){_ATTRS}>(?:{inner}(?!</?template[\s/>]).)*+</template\s*>"
-
+# A comment, or a raw-text element with its content; an unclosed one runs to the end
+# of the page.
+_HIDDEN = rf"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]){_ATTRS}>.*?(?:</\1\s*>|\z)"
 
-# A comment, a template, or a raw-text element with its content; an unclosed one
-# runs to the end of the page.
-_HIDDEN = (
-    rf"(?is)<!--.*?(?:-->|\z)|{_template(4)}"
-    rf"|<(script|style|template)(?=[\s/>]){_ATTRS}>.*?(?:</\1\s*>|\z)"
-)
+# The start or end of a template element.
+_TEMPLATE = rf"(?i)</?template(?=[\s/>]){_ATTRS}>"
 
 # A tag: '<' then a letter, '/', '!' or '?', up to the first '>' outside quotes.
 _TAG = rf"<[A-Za-z/!?]{_ATTRS}>"
@@ -52,26 +50,53 @@ _RAW_OR_COMMENT = (
 _JSONLD_TYPE = r"""(?:^|\s)(?i:type)\s*=\s*(?:"application/ld\+json"|'application/ld\+json'|application/ld\+json(?=[\s/]|$))"""
 
 
-def _decode_entities(node: Column) -> Column:
-    """Decode named and numeric HTML entities of one text node."""
-    fixed = F.replace(node, F.lit("&apos;"), F.lit("'"))
-    decoded = F.call_function(
-        "reflect",
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        fixed,
-    )
-    return F.when(F.instr(node, "&") > 0, decoded).otherwise(node)
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _decoded(pages: pd.Series) -> pd.Series:
+    """Text nodes with their character references replaced, by the rules of HTML5.
+
+    These cover over two thousand names, some without a closing semicolon, and
+    numbers that stand for other characters than their own.
+    """
+    return pages.map(lambda nodes: nodes if nodes is None else [unescape(n) if "&" in n else n for n in nodes])
+
+
+def _without_templates(page: Column) -> Column:
+    """The page without its template elements, however deeply they are nested.
+
+    The text between template tags is kept where no template is open; one that is
+    never closed hides the rest of the page.
+    """
+    parts = F.split(page, _TEMPLATE, -1).alias("part")
+    tags = F.regexp_extract_all(page, F.lit(_TEMPLATE), F.lit(0)).alias("tag")
+
+    def step(seen: Column, s: Column) -> Column:
+        change = F.when(s["tag"].isNull(), 0).when(s["tag"].startswith("</"), -1).otherwise(1)
+        return F.struct(
+            F.greatest(seen["depth"] + change, F.lit(0)).alias("depth"),
+            F.when(seen["depth"] == 0, F.concat(seen["text"], s["part"], F.lit("<x>"))).otherwise(seen["text"]).alias("text"),
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    shown = F.aggregate(F.arrays_zip(parts, tags), start, step, lambda seen: seen["text"])
+    return F.when(page.rlike("(?i)<template"), shown).otherwise(page)
+
+
+def text_nodes(html: Column) -> Column:
+    """The pieces of a page between its tags, as written."""
+    # The array binds the stripped page to a name, so that it is computed once.
+    stripped = F.array(F.regexp_replace(html, _HIDDEN, "<x>"))
+    return F.get(F.transform(stripped, lambda page: F.split(_without_templates(page), _TAG, -1)), F.lit(0))
+
+
+def joined_text(nodes: Column) -> Column:
+    """Text nodes decoded, trimmed and, where not empty, joined by single spaces."""
+    cleaned = F.transform(_decoded(nodes), trim_ws)
+    return F.array_join(F.filter(cleaned, lambda n: n != ""), " ")
 
 
 def visible_text(html: Column) -> Column:
     """Trimmed text nodes of a page joined by single spaces; NULL for NULL html."""
-    body = F.regexp_replace(html, _HIDDEN, "<x>")
-    nodes = F.split(body, _TAG, -1)
-    cleaned = F.transform(
-        nodes, lambda n: trim_ws(_decode_entities(n))
-    )
-    return F.array_join(F.filter(cleaned, lambda n: n != ""), " ")
+    return joined_text(text_nodes(html))
 
 
 def without_comments(html: Column) -> Column:

@@ -19,18 +19,22 @@ _PRICE_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def _finite(c: Column) -> Column:
+    """NULL for numbers too large for a double, which would spoil means and bins, and for NaN."""
+    return F.when(F.abs(c) < float("inf"), c)
+
+
 def coerce_number(c: Column, dtype: T.DataType | None = None) -> Column:
     """Plain number parsing: valid decimal text gives its value, anything else NULL.
 
-    Numeric input is cast to double with NaN mapped to NULL.  Text is trimmed
+    Numeric input is cast to double with NaN and infinity mapped to NULL.  Text is trimmed
     of white space first, so ``' 5200.0 '`` gives 5200 while ``5,200`` and
     ``n/d`` give NULL.
     """
     if dtype is not None and isinstance(dtype, T.NumericType):
-        d = c.cast("double")
-        return F.when(~F.isnan(d), d)
+        return _finite(c.cast("double"))
     t = trim_ws(c.cast("string"))
-    return F.when(t.rlike(_PLAIN_NUMBER), t.try_cast("double"))
+    return F.when(t.rlike(_PLAIN_NUMBER), _finite(t.try_cast("double")))
 
 
 def parse_price(c: Column) -> Column:
@@ -64,7 +68,7 @@ def parse_price(c: Column) -> Column:
         .when(last_dot == 4, no_dots)
         .otherwise(t)
     )
-    return F.when(x.rlike(_PRICE_NUMBER), x.try_cast("double"))
+    return F.when(x.rlike(_PRICE_NUMBER), _finite(x.try_cast("double")))
 
 
 def round_cents(c: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.defaults import RAW_COLUMNS
 from pricelens.functions.numbers import parse_price
 from pricelens.functions.text import normalize_key, tidy_product_name
 from pricelens.functions.volume import parse_volume
@@ -401,26 +402,32 @@ def dedup_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.dedup_page(_scanned(spark, data_dir))
 
 
-def extracted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extraction with its two failure checks (no enabled source, no row)."""
+def extracted(spark: SparkSession, data_dir: str, settings: M.RunSettings = M.RunSettings()) -> DataFrame:
+    """Listing rows of all readable source pages; fails when the catalog has no enabled source."""
     catalog = _catalog(spark, data_dir)
     if flatten_catalog(catalog).where(F.col("url").isNotNull()).isEmpty():
         raise NoSourcesError("the catalog has no enabled source page")
     pages = X.claimed_pages(_pages(spark, data_dir), catalog)
-    return X.extract_listings(X.scanned_sources(catalog, X.page_candidates(pages)))
+    looked_for = settings.keyword, settings.rendered_hosts, settings.currency
+    return X.extract_listings(X.scanned_sources(catalog, X.page_candidates(pages, *looked_for)))
 
 
-def save_raw_snapshot(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
-    """Write extracted rows with their order column as the raw snapshot; fail when empty.
+def numbered(spark: SparkSession, listings: DataFrame) -> DataFrame:
+    """Extracted rows with their order column; fails when there are none.
 
-    The rows are written aside first, so an empty extraction leaves the last
-    snapshot at ``path`` as it is.
+    The rows are stored once as they come, so that neither this check nor the sort
+    extracts them again, and no earlier output is touched before they are there.
     """
-    aside = f"{new_output_dir(spark, 'extraction')}/raw_listings"
-    written = _written_parquet(spark, X.with_order_column(listings), aside)
-    if written.isEmpty():
+    path = f"{new_output_dir(spark, 'extraction')}/listings"
+    rows = _written_parquet(spark, listings, path)
+    if rows.isEmpty():
         raise EmptyExtractionError("extraction gave no listing row")
-    return _written_parquet(spark, written, path)
+    return X.with_order_column(rows)
+
+
+def save_raw_snapshot(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
+    """Write extracted rows with their order column as the raw snapshot, replacing the last one."""
+    return M.save_snapshot(spark, numbered(spark, listings), path)
 
 
 def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,9 +462,14 @@ def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.market_report(spark, raw_text(spark, data_dir), _catalog(spark, data_dir), out)
 
 
-def replay_saved_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the raw listings as CSV, reload the file, then produce every report output."""
+def replay_saved_raw(spark: SparkSession, data_dir: str, saved_raw: str | None = None) -> DataFrame:
+    """Reload a saved raw listings CSV and produce every report output from it.
+
+    Without the path ``saved_raw``, the table ``raw_listings`` is saved as CSV first.
+    """
     out = job_output_dir(spark, "replay_saved_raw")
+    if saved_raw:
+        return M.replay_snapshot(spark, saved_raw, _catalog(spark, data_dir), f"{out}/reports")
     raw = read_table(spark, data_dir, "raw_listings")
     return M.replay_saved_raw(spark, raw, _catalog(spark, data_dir), out)
 
@@ -477,6 +489,39 @@ def full_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_row.unionByName(report)
 
 
+def custom_market_run(
+    spark: SparkSession, data_dir: str, settings: M.RunSettings = M.RunSettings(keyword="Espumoso", fmt="csv")
+) -> DataFrame:
+    """Extract and report with another market's settings, by default sparkling wines as CSV files.
+
+    The output folder then holds ``raw_listings`` and every report under its own name,
+    replacing those of an earlier run; returns the category summary read from there.
+    """
+    out = settings.out_dir or job_output_dir(spark, "custom_market_run")
+    listings = numbered(spark, extracted(spark, data_dir, settings))
+    typed = M.save_snapshot(spark, listings, f"{new_output_dir(spark, 'custom_market_run')}/raw_listings")
+    catalog = _catalog(spark, data_dir)
+    M.check_inputs(typed, catalog)
+    M.write_output(typed.select("seq", *RAW_COLUMNS), f"{out}/raw_listings", settings.fmt)
+    M.market_report(spark, typed, catalog, out, settings.fmt)
+    summary = R.retailer_category_summary(C.clean_listings(typed)).schema
+    return M.read_output(spark, f"{out}/retailer_category_summary", settings.fmt, summary)
+
+
+def replay_live_snapshot(spark: SparkSession, data_dir: str, saved_raw: str | None = None) -> DataFrame:
+    """Rebuild every report from the raw CSV of an earlier live run; returns the quality report.
+
+    The pages are only read when no path ``saved_raw`` is given: then a live run's
+    snapshot is extracted and saved first.
+    """
+    out = job_output_dir(spark, "replay_live_snapshot")
+    if not saved_raw:
+        saved_raw = f"{out}/raw_listings"
+        M.save_snapshot(spark, numbered(spark, extracted(spark, data_dir)), saved_raw, "csv")
+    M.replay_snapshot(spark, saved_raw, _catalog(spark, data_dir), f"{out}/reports")
+    return spark.read.parquet(f"{out}/reports/quality_report")
+
+
 # ---------------------------------------------------------------- indicators
 
 

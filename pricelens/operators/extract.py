@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.defaults import EXTRACTION_KIND, KEYWORD, RENDERED_HOST_MARKERS
+from pricelens.defaults import CURRENCY_MARKERS, EXTRACTION_KIND, KEYWORD, RENDERED_HOST_MARKERS
 from pricelens.functions.candidates import rendered_pairs, split_lines, text_chunks, text_pairs
-from pricelens.functions.html import jsonld_bodies, visible_text, without_comments
+from pricelens.functions.html import joined_text, jsonld_bodies, text_nodes, without_comments
 from pricelens.functions.jsonld import PRODUCT_TYPE, jsonld_products
 from pricelens.functions.numbers import parse_price, utc_date
 from pricelens.functions.text import tidy_product_name
@@ -63,6 +63,7 @@ def page_features(
     pages: DataFrame,
     keyword: str = KEYWORD,
     markers: Sequence[str] = RENDERED_HOST_MARKERS,
+    currency: Sequence[str] = CURRENCY_MARKERS,
 ) -> DataFrame:
     """Per delivered page row: route, failure reason, visible text and every extraction array.
 
@@ -81,25 +82,28 @@ def page_features(
         failure_reason(r).alias("reason"),
     ).select(
         "*",
-        F.when(F.col("route") == "static", visible_text(F.col("html"))).alias("text"),
+        F.when(F.col("route") == "static", text_nodes(F.col("html"))).alias("nodes"),
         without_comments(F.col("html")).alias("bare_html"),
         F.when(
             (F.col("route") == "rendered") & F.col("rendered_text").isNotNull(),
             split_lines(F.col("rendered_text")),
         ).alias("line_list"),
     )
-    with_pairs = staged.select(
+    # From here on rows are compact: both Python steps see text nodes and script bodies only.
+    compact = staged.select(
         "*",
-        _or_empty(text_pairs(F.col("text"), keyword), PAIR).alias("pairs"),
         jsonld_bodies(F.col("bare_html")).alias("bodies"),
-        rendered_pairs(F.col("line_list"), keyword).alias("lines"),
-    ).drop("bare_html", "line_list")
+        rendered_pairs(F.col("line_list"), keyword, currency=currency).alias("lines"),
+    ).drop("html", "rendered_text", "bare_html", "line_list")
+    read = compact.select(
+        "*", joined_text(F.col("nodes")).alias("text"), jsonld_products(F.col("bodies")).alias("products")
+    ).drop("nodes")
+    with_pairs = read.select("*", _or_empty(text_pairs(F.col("text"), keyword, currency), PAIR).alias("pairs"))
     return with_pairs.select(
         "*",
         F.when(
-            F.col("text").isNotNull() & (F.size("pairs") == 0), text_chunks(F.col("text"), keyword)
+            F.col("text").isNotNull() & (F.size("pairs") == 0), text_chunks(F.col("text"), keyword, currency)
         ).alias("chunks"),
-        jsonld_products(F.col("bodies")).alias("products"),
     )
 
 
@@ -199,6 +203,7 @@ def page_candidates(
     pages: DataFrame,
     keyword: str = KEYWORD,
     markers: Sequence[str] = RENDERED_HOST_MARKERS,
+    currency: Sequence[str] = CURRENCY_MARKERS,
 ) -> DataFrame:
     """One compact row per distinct page: facts plus its enriched candidate array.
 
@@ -206,7 +211,7 @@ def page_candidates(
     about 1%), then copies of a page are removed on these compact rows, so no
     page body crosses the network.
     """
-    return with_candidates(page_features(pages, keyword, markers)).dropDuplicates(["page_id"])
+    return with_candidates(page_features(pages, keyword, markers, currency)).dropDuplicates(["page_id"])
 
 
 def claimed_pages(pages: DataFrame, catalog: DataFrame, max_urls: int = 200_000) -> DataFrame:

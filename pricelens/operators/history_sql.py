@@ -95,3 +95,13 @@ SELECT r.fecha_extraccion, r.retailer_normalizado, CAST(count(*) AS BIGINT) AS s
   avg(r.price / m.median_price) AS price_index
 FROM r JOIN m USING (fecha_extraccion, producto_normalizado) GROUP BY ALL"""
 )
+
+CATEGORY_PRICE_TREND = (
+    WITH_HISTORY
+    + f""", medians AS (
+  SELECT fecha_extraccion, categoria, round_even(median(round({_P} * 100)), 0) / 100 AS median_price
+  FROM history WHERE categoria IS NOT NULL AND {_P} IS NOT NULL GROUP BY ALL)
+SELECT m.fecha_extraccion, m.categoria, m.median_price, p.median_price AS prev_median,
+  (m.median_price - p.median_price) / NULLIF(p.median_price, 0) * 100 AS change_pct
+FROM medians m LEFT JOIN medians p ON p.categoria = m.categoria AND p.fecha_extraccion = m.fecha_extraccion - 7"""
+)

@@ -15,6 +15,8 @@ failed query resumes where it left off:
 * ``start_daily_page_stream``: pages per retailer and fetch day; a day is
   closed once the event-time watermark passes it plus the lateness
   allowance, and pages arriving after that are dropped.
+* ``start_late_page_stream``: sets exactly those late pages aside, once each, so
+  that they can be reprocessed in batch; ``late_page_report`` counts them.
 
 For a large set of page ids use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``), which keeps the state
@@ -25,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -237,3 +239,53 @@ def start_daily_page_stream(
         .option("checkpointLocation", checkpoint_dir)
     )
     return _start(writer, available_now, interval, spark, state_partitions)
+
+
+def arrived_late(allowance_days: int = 1) -> Column:
+    """Whether a page arrived once its UTC fetch day was closed: ``allowance_days`` after the day's end."""
+    day = 86_400_000_000
+    closes = (F.floor(F.unix_micros("fetched_at") / day) + 1 + allowance_days) * day
+    return F.unix_micros("ingested_at") >= closes
+
+
+def start_late_page_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    catalog: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    allowance_days: int = 1,
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Append each late page of a catalog source, whole and once, to the parquet table at ``out_dir``.
+
+    Lateness is decided by the page's own times, not by a watermark, so it depends
+    neither on batch boundaries nor on restarts.  Only late pages enter the state that
+    removes redelivered ones.
+    """
+    urls = source_catalog(catalog).where(F.col("url").isNotNull()).select("url").distinct()
+    late = page_stream(spark, landing_dir, max_files_per_trigger).where(arrived_late(allowance_days))
+    writer = (
+        late.join(urls, "url", "left_semi")
+        .dropDuplicates(["page_id"])
+        .select(*PAGES_SCHEMA.fieldNames())
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return _start(writer, available_now, interval, spark, state_partitions)
+
+
+def late_page_report(late_pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Late pages per retailer and UTC fetch day; a page counts once for each retailer that claims it."""
+    claims = source_catalog(catalog).where(F.col("url").isNotNull()).select("url", "retailer_id").distinct()
+    return (
+        late_pages.select("url", utc_date(F.col("fetched_at")).alias("fetched_on"))
+        .join(claims, "url")
+        .groupBy("retailer_id", "fetched_on")
+        .agg(F.count(F.lit(1)).alias("late_pages"))
+    )

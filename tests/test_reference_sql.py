@@ -5,7 +5,7 @@ import os
 import pytest
 
 from pricelens import jobs
-from pricelens.operators import clean_sql, history_sql, reports_sql
+from pricelens.operators import clean_sql, history_sql, products_sql, reports_sql
 from pricelens.sources import pages_sql, xml_sql
 
 from sql_compare import compare, duck
@@ -50,6 +50,8 @@ CASES = {
     "orphan_pages": (jobs.orphan_pages, pages_sql.ORPHAN_PAGES),
     "offer_discount_summary": (jobs.offer_discount_summary, reports_sql.OFFER_DISCOUNT_SUMMARY),
     "retailer_price_index": (jobs.retailer_price_index, history_sql.RETAILER_PRICE_INDEX),
+    "category_price_trend": (jobs.category_price_trend, history_sql.CATEGORY_PRICE_TREND),
+    "same_product_candidates": (jobs.same_product_candidates, products_sql.SAME_PRODUCT_CANDIDATES),
     "csv_sink": (jobs.csv_sink, clean_sql.CSV_SCAN),
     "charts_from_saved_clean": (jobs.charts_from_saved_clean, reports_sql.PRICE_HISTOGRAM),
     "market_report": (jobs.market_report, reports_sql.MARKET_REPORT_COUNTS),
