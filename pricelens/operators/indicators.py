@@ -18,7 +18,7 @@ from pricelens.defaults import CPI_NAME, INDICATOR_END, INDICATOR_START, USD_BUY
 from pricelens.functions.numbers import round_cents
 from pricelens.operators.joins import broadcast_if_small
 from pricelens.sources.tables import shared_dir
-from pricelens.sources.xml import observations, parsed_response, readable_responses, well_formed
+from pricelens.sources.xml import observations, parsed_response, well_formed
 
 OBS_COLUMNS = ("response_id", "obs_pos", "fecha", "valor", "indicador", "codigo_indicador")
 
@@ -37,7 +37,7 @@ def _names(indicator_list: DataFrame) -> DataFrame:
 
 def indicator_xml_scan(responses: DataFrame, indicator_list: DataFrame) -> DataFrame:
     """Observation rows of every readable response, tagged with the list name (NULL if unlisted)."""
-    obs = observations(readable_responses(responses))
+    obs = observations(responses)
     return obs.join(_names(indicator_list), "codigo_indicador", "left").select(*OBS_COLUMNS)
 
 

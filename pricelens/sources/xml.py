@@ -32,20 +32,19 @@ def well_formed(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
-def readable_responses(responses: DataFrame) -> DataFrame:
-    """Responses with HTTP status 200 and a well-formed body, with the parsed body as ``doc``."""
+def observations(responses: DataFrame) -> DataFrame:
+    """One row per ``obs`` child of each response with status 200 and a well-formed body, numbered from 1.
+
+    Unreadable bodies are told apart in the projection, and their missing lists drop out
+    after the explode.  A filter on the parsed body would be moved below the projection
+    and parse every body again.
+    """
     parsed = responses.where(F.col("status") == 200).select(
-        "*", parsed_response(F.col("xml")).alias("doc")
+        "response_id", "code", parsed_response(F.col("xml")).alias("doc")
     )
-    return parsed.where(well_formed(F.col("doc")))
-
-
-def observations(readable: DataFrame) -> DataFrame:
-    """One row per ``obs`` child of each readable response, numbered from 1."""
-    return readable.select(
-        "response_id",
-        "code",
-        F.posexplode(F.col("doc.obs")).alias("p0", "o"),
+    listed = parsed.select("response_id", "code", F.when(well_formed(F.col("doc")), F.col("doc.obs")).alias("obs"))
+    return listed.select("response_id", "code", F.posexplode_outer("obs").alias("p0", "o")).where(
+        F.col("p0").isNotNull()
     ).select(
         "response_id",
         (F.col("p0") + 1).cast("int").alias("obs_pos"),

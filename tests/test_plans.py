@@ -22,6 +22,11 @@ def test_extraction_runs_python_only_for_jsonld(spark, small_dir):
     assert "BatchEvalPython" not in plan
 
 
+def test_each_indicator_response_is_parsed_once(spark, small_dir):
+    for job in (jobs.indicator_xml_scan, jobs.indicator_daily_series):
+        assert _plan(job(spark, small_dir)).count("from_xml(") == 1, job.__name__
+
+
 def test_page_bodies_are_not_shuffled(spark, small_dir):
     pages = spark.read.parquet(os.path.join(small_dir, "collected_pages.parquet"))
     plan = _plan(X.page_candidates(pages))
