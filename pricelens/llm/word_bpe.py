@@ -152,7 +152,7 @@ class WordTokenizer:
         return tokenizers.Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
 
 
-# What a Python worker keeps from one task to the next, by the key of the encoding run.
+# What a Python worker keeps from one task to the next: one table at a time, named for its run and use.
 _kept: dict[str, object] = {}
 
 
@@ -213,15 +213,21 @@ def frequent_from(words: DataFrame, most: int = FREQUENT_WORDS, most_bytes: int
     return lowest
 
 
-class _Frequent:
-    """Frequent words by number and back; a number is written as one character."""
+def _numbered(frequent: pa.Table) -> tuple[pa.Table, list[str]]:
+    """Frequent words in a fixed order, and each one's number, written as one character."""
+    ordered = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+    # Number 0 marks a gap; surrogates are no characters.
+    return ordered, [chr(k if k < 0xD800 else k + 0x800) for k in range(1, len(ordered) + 1)]
 
-    def __init__(self, table: pa.Table):
-        ordered = table.sort_by([("n", "descending"), ("word", "ascending")])
-        # Number 0 marks a gap; surrogates are no characters.
-        numbers = [chr(k if k < 0xD800 else k + 0x800) for k in range(1, len(ordered) + 1)]
-        self.number = dict(zip(ordered["word"].to_pylist(), numbers))
-        self.ids = dict(zip(numbers, ordered["ids"].to_pylist()))
+
+def _number_by_word(frequent: pa.Table) -> dict[str, str]:
+    ordered, numbers = _numbered(frequent)
+    return dict(zip(ordered["word"].to_pylist(), numbers))
+
+
+def _ids_by_number(frequent: pa.Table) -> dict[str, bytes]:
+    ordered, numbers = _numbered(frequent)
+    return dict(zip(numbers, ordered["ids"].to_pylist()))
 
 
 def encode_documents(
@@ -245,7 +251,7 @@ def encode_documents(
 
     @F.arrow_udf("array<string>")
     def rare_words(texts: pa.Array) -> pa.Array:
-        known = _keep(key, lambda: _Frequent(frequent.value)).number
+        known = _keep(f"{key} numbers", lambda: _number_by_word(frequent.value))
         split = splitter.value.words
         return pa.array(
             [list(filterfalse(known.__contains__, split(text.as_py() or ""))) for text in texts],
@@ -254,7 +260,7 @@ def encode_documents(
 
     @F.arrow_udf("string")
     def word_numbers(texts: pa.Array) -> pa.Array:
-        known = _keep(key, lambda: _Frequent(frequent.value)).number
+        known = _keep(f"{key} numbers", lambda: _number_by_word(frequent.value))
         split = splitter.value.words
         return pa.array(
             ["".join(map(known.get, split(text.as_py() or ""), repeat(_GAP))) for text in texts], pa.string()
@@ -262,7 +268,7 @@ def encode_documents(
 
     @F.arrow_udf("array<int>")
     def joined_ids(numbers: pa.Array, gaps: pa.Array) -> pa.Array:
-        ids = _keep(key, lambda: _Frequent(frequent.value)).ids
+        ids = _keep(f"{key} ids", lambda: _ids_by_number(frequent.value))
         found = []
         for text, missing in zip(numbers, gaps):
             # The known words between gaps, and what fills the gaps, take turns.
