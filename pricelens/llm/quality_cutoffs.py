@@ -7,13 +7,13 @@ labelled documents says which rule is best, the other half must prove that one
 safe.  A rule is safe when the exact binomial bound on its rate of rejected good
 documents lies below the allowed risk; the error probability is divided by the
 number of strata (Bonferroni), so that all guarantees hold together.  Where the
-labels are too few to prove anything, nothing is rejected.
+labels are too few to prove anything, nothing is rejected; a stratum never takes
+over the rule of others.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,13 +52,12 @@ class Risk:
     measures together reject; it holds with probability ``1 - error`` for all
     strata at once.  ``good_cost`` is how many rejected bad documents (as a
     share of the bad) outweigh one rejected good document (as a share of the
-    good).  ``max_strata`` most labelled strata are fitted apart, the rest together.
+    good).
     """
 
     false_rejection: float = 0.04
     error: float = 0.05
     good_cost: float = 5.0
-    max_strata: int = 50
 
 
 def _repeated_words(words: np.ndarray) -> int:
@@ -154,78 +153,81 @@ def _best_rule(cells: np.ndarray, bad: np.ndarray, good: np.ndarray, allowed: in
         rule, worth = best, gained
 
 
-def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> dict[str, dict]:
+def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> dict[str, dict[str, float]]:
     """Per measure the cutoff of each stratum whose rule is safe and uses that measure.
 
     ``measured`` has ``doc_id``, ``stratum`` and ``counts``; ``labels`` has
     ``doc_id`` and ``quality`` (1 good, 0 bad; null is no label).  A document
-    labelled more than once is good only if every label says so.  Only counts
-    by stratum and grid cell reach the driver.
+    labelled more than once is good only if every label says so.  Every stratum is
+    fitted on its own, in a task of its own, from counts by grid cell.  Only safe
+    rules reach the driver; proving one takes about a hundred good documents.
     """
     good = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("good"))
-    labelled = measured.join(good, "doc_id")
-    largest = labelled.groupBy("stratum").count().orderBy(F.desc("count"), "stratum")
-    own = [row.stratum for row in largest.limit(risk.max_strata).collect()]
     cells = [sum((value > cutoff).cast("int") for cutoff in GRID).alias(name) for name, value in measures().items()]
-    counted = (
-        labelled.select(
-            F.when(F.col("stratum").isin(own), F.col("stratum")).alias("stratum"),
+    counted = saved(
+        measured.dropna(subset=["stratum"])
+        .join(good, "doc_id")
+        .select(
+            "stratum",
             F.col("good").cast("int"),
             (F.crc32(F.col("doc_id").cast("string")) % 2).cast("int").alias("half"),
             F.array(*cells).alias("cells"),
         )
         .groupBy("stratum", "half", "good", "cells")
         .agg(F.count("*").alias("times"))
-        .collect()
     )
-    by_stratum: dict = defaultdict(list)
-    for row in counted:
-        by_stratum[row.stratum].append((row.half, row.good, row.times, *row.cells))
-    cutoffs: dict[str, dict] = {name: {} for name in measures()}
-    for stratum, rows in by_stratum.items():
-        half, good, times, *places = np.array(rows, np.int64).T
-        places = np.array(places).T
+    strata = counted.select("stratum").distinct().count()
+
+    def safe_rule(rows: pa.Table) -> pa.Table:
+        half, good, times = (rows.column(name).to_numpy() for name in ("half", "good", "times"))
+        places = np.array(rows.column("cells").to_pylist())
         choosing, proving = half == 0, (half == 1) & (good == 1)
-        allowed = most_rejections(int(times[proving].sum()), risk.false_rejection, risk.error / len(by_stratum))
+        allowed = most_rejections(int(times[proving].sum()), risk.false_rejection, risk.error / strata)
         bad_times, good_times = times * (1 - good), times * good
         rule = _best_rule(places[choosing], bad_times[choosing], good_times[choosing], allowed, risk.good_cost)
-        if times[proving & (places > rule).any(axis=1)].sum() <= allowed:
-            for name, cutoff in zip(measures(), rule.tolist()):
-                if cutoff < len(GRID):
-                    cutoffs[name][stratum] = GRID[cutoff]
+        if times[proving & (places > rule).any(axis=1)].sum() > allowed:
+            rule[:] = len(GRID)
+        return pa.table({"stratum": rows.column("stratum")[:1], "rule": pa.array([rule.tolist()], pa.list_(pa.int32()))})
+
+    rules = counted.groupBy("stratum").applyInArrow(safe_rule, "stratum string, rule array<int>")
+    cutoffs: dict[str, dict[str, float]] = {name: {} for name in measures()}
+    for stratum, rule in rules.where(F.array_min("rule") < len(GRID)).collect():
+        for name, cutoff in zip(cutoffs, rule):
+            if cutoff < len(GRID):
+                cutoffs[name][stratum] = GRID[cutoff]
     return cutoffs
 
 
-def rejected(cutoffs: dict[str, dict]) -> Column:
-    """Whether any measure lies above the cutoff of the document's stratum."""
+def rejected(cutoffs: dict[str, dict[str, float]]) -> Column:
+    """Whether any measure lies above the cutoff of the document's stratum; never where that has none."""
     verdict = F.lit(False)
-    own = {stratum for by_stratum in cutoffs.values() for stratum in by_stratum if stratum is not None}
     for name, by_stratum in cutoffs.items():
-        limit = F.lit(by_stratum.get(None, math.inf))
-        for stratum in sorted(own):
-            limit = F.when(F.col("stratum") == stratum, by_stratum.get(stratum, math.inf)).otherwise(limit)
-        verdict = verdict | (measures()[name] > limit)
+        if by_stratum:
+            limits = F.create_map(*[F.lit(value) for pair in sorted(by_stratum.items()) for value in pair])
+            verdict = verdict | F.coalesce(measures()[name] > limits[F.col("stratum")], F.lit(False))
     return verdict
 
 
 def measured_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with its ``stratum`` (the language, empty when unknown) and text ``counts``."""
-    return docs.withColumns(
-        {"stratum": F.coalesce("lang", F.lit("")), "counts": text_counts(F.col("text"))}
+    """Each row of ``docs`` as ``document``, its ``doc_id``, ``stratum`` (the language, empty when unknown) and ``counts``."""
+    return docs.select(
+        F.struct("*").alias("document"),
+        "doc_id",
+        F.coalesce("lang", F.lit("")).alias("stratum"),
+        text_counts(F.col("text")).alias("counts"),
     )
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, with their own columns.
+    """The rows of ``docs`` that no rule rejects, with their own columns, whatever their names.
 
     Null and empty texts have too few words and go.  Copies of a row get the
     same verdict.
     """
-    columns = docs.columns
     measured = measured_documents(docs)
     compact = saved(measured.select("doc_id", "stratum", "counts"))
     verdict = base_failed() | rejected(fit_cutoffs(compact, labels, risk))
-    return measured.where(~verdict).select(*columns)
+    return measured.where(~verdict).select("document.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
