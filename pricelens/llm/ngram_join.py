@@ -109,7 +109,7 @@ def _as_lists(rows: list[np.ndarray | None]) -> pa.Array:
 
 
 def shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row its ``doc_id``, set size and class, and once per task the class's part keys and their surplus."""
+    """Per row its ``doc_id``, ``text_key``, set size and class, and once per task the class's part keys and their surplus."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -127,16 +127,18 @@ def shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 seen.add(own)
             columns = [
                 batch.column("doc_id"),
+                batch.column("text_key"),
                 pa.array(sizes, pa.int64()),
                 pa.array(classes, pa.int64()),
                 _as_lists(keys),
                 pa.array(surplus, pa.list_(pa.int32())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "class", "keys", "surplus"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "class", "keys", "surplus"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text")
     return rows.mapInArrow(
-        shingle, "doc_id bigint, n_shingles bigint, class bigint, keys array<bigint>, surplus array<int>"
+        shingle,
+        "doc_id bigint, text_key bigint, n_shingles bigint, class bigint, keys array<bigint>, surplus array<int>",
     )
 
 
@@ -236,6 +238,15 @@ def _class_links(docs: DataFrame, rows: DataFrame, families: DataFrame, similari
     return dealt.groupBy("root", "x", "y").applyInArrow(multiply, "a bigint, b bigint")
 
 
+def _with_roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles`` and ``root``, which names the component, for every row of ``docs``."""
+    rows = stored(shingled(docs, similarity), "shingled")
+    families = connected_components(agreeing_parts(rows))
+    roots = connected_components(_class_links(docs, rows, families, similarity))
+    grouped = rows.drop("keys", "surplus").join(roots, rows["class"] == roots["node"], "left")
+    return grouped.select("doc_id", "text_key", "n_shingles", F.coalesce("root", "class").alias("root"))
+
+
 def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -244,25 +255,38 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     Repeated rows share a component; rows without ``doc_id`` link with equal sets
     only and count for no minimum.
     """
-    rows = stored(shingled(docs, similarity), "shingled")
-    families = connected_components(agreeing_parts(rows))
-    roots = connected_components(_class_links(docs, rows, families, similarity))
-    grouped = rows.drop("keys", "surplus").join(roots, rows["class"] == roots["node"], "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "class"))
+    grouped = _with_roots(docs, similarity)
     lowest = grouped.groupBy("root").agg(F.min("doc_id").alias("lowest"))
     component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
     return grouped.join(lowest, "root").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of their component, with their own columns.
+    """Exactly one row of ``docs`` per component, with its own columns.
 
-    Rows without words or without ``doc_id`` stay, and so do all rows that repeat
-    the id that stays.
+    The smallest ``doc_id`` stays, a row without one only where no other has any.
+    Rows that repeat both the id and the text that stay count as one.  An id that
+    stands for several texts loses only those that are copies.  Texts without words
+    are copies of nothing and stay.
     """
-    components = near_duplicate_components(docs, similarity)
-    copies = saved(components.where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(broadcast_if_small(copies, BROADCAST_CLASSES), "doc_id", "left_anti").select(*docs.columns)
+    grouped = _with_roots(docs, similarity).where("n_shingles > 0")
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+    held = grouped.groupBy("root", row.alias("row")).agg(F.count("*").alias("times"))
+    first = held.groupBy("root").agg(F.min("row").alias("first"))
+    marked = saved(
+        held.join(first, "root")
+        .where("row <> first or times > 1")
+        .select("row.doc_id", "row.text_key", (F.col("row") == F.col("first")).alias("stays"))
+    )
+
+    def matching(marks: DataFrame, how: str) -> DataFrame:
+        marks = broadcast_if_small(marks.select("doc_id", "text_key"), BROADCAST_CLASSES).alias("marks")
+        same = F.col("docs.doc_id").eqNullSafe(F.col("marks.doc_id")) & (F.xxhash64("docs.text") == F.col("marks.text_key"))
+        return docs.alias("docs").join(marks, same, how)
+
+    repeated = matching(marked.where("stays"), "left_semi")
+    once = repeated.dropDuplicates(["doc_id", "text"])
+    return matching(marked, "left_anti").unionByName(once)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from pricelens.llm.components import connected_components
-from pricelens.llm.ngram_join import Similarity, near_duplicate_components
+from pricelens.llm.ngram_join import Similarity, near_duplicate_components, without_near_duplicates
 
 
 def _expected(rows, words, percent):
@@ -86,3 +86,18 @@ def test_connected_components_of_a_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(50, 40), (7, 7)], "a long, b long")
     found = {row.node: row.root for row in connected_components(edges).collect()}
     assert found == {**dict.fromkeys(range(21), 0), 40: 40, 50: 40}
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Made-up texts: repeated ids, missing ids, and an id that stands for two unrelated texts."""
+    text, other, alone = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    rows = [(1, text), (1, text), (1, text), (2, text.upper()), (None, text), (None, text)]
+    rows += [(2, other), (3, other + " end"), (None, alone), (None, alone), (4, None), (4, ""), (None, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as text_key", "7 as root")
+    kept = without_near_duplicates(docs.repartition(3))
+    assert kept.columns == docs.columns
+    expected = [(1, text), (2, other), (None, alone), (4, None), (4, ""), (None, " ")]
+    assert sorted(map(repr, kept.select("doc_id", "text").collect())) == sorted(
+        f"Row(doc_id={doc_id!r}, text={words!r})" for doc_id, words in expected
+    )
+    assert without_near_duplicates(docs.limit(0)).count() == 0
