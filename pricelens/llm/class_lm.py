@@ -1,10 +1,18 @@
 """Class-based bigram language model with exchange clustering.
 
-The most frequent words are assigned to classes so that the classes of
-neighbouring words tell most about each other: each word in turn is exchanged to
-the class that raises the likelihood most.  All other words form one more class,
-and so does the end of a text.  A text's probability is the product of the
-transitions between classes and of each word's share of its class, both smoothed.
+Every word has a class, and a text's probability is the product of the transitions
+between the classes of its words and of each word's share of its class, both smoothed.
+
+1. The most frequent words are exchanged between classes, each in turn to the class
+   that raises the likelihood most, so that the classes of neighbouring words tell
+   most about each other.
+2. Each other word joins the class that best explains the classes found next to it.
+   A word without such neighbours, or one never seen, counts to the class that
+   holds the most distinct words.
+3. Transitions and shares are counted again over all words.
+
+Every task holds the classes of common words.  Those of rarer words are joined, so
+neither the vocabulary nor the number of classified words has a bound.
 """
 
 from __future__ import annotations
@@ -14,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.tables import stored
@@ -27,13 +35,13 @@ END = np.uint64(1)
 
 @dataclass(frozen=True)
 class Sizes:
-    """``clustered`` most frequent words are exchanged among ``classes`` classes in ``passes`` rounds at most.
+    """The ``core`` most frequent words are exchanged among ``classes`` classes in ``passes`` rounds at most.
 
-    Counts of the ``common`` most frequent words are held by every task; those of
-    rarer words are joined.
+    Counts and classes of the ``common`` most frequent words are held by every task;
+    those of rarer words are joined.  This changes no result.
     """
 
-    clustered: int = 1000
+    core: int = 1000
     classes: int = 48
     passes: int = 6
     common: int = 1 << 16
@@ -139,120 +147,276 @@ def exchange(counts: np.ndarray, classes: int, passes: int) -> np.ndarray:
     return own
 
 
+def _neighbours(docs: DataFrame, core: np.ndarray, own: np.ndarray, classes: int) -> DataFrame:
+    """How often each ``word`` has each ``trait``, counted by task.
+
+    Traits below ``classes + 1`` are classes that follow the word, the next as many
+    are classes before it.  The rest count the word itself: one trait for each class
+    that a core word has, and one for all other words.
+    """
+    ends, itself = classes, 2 * (classes + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, class_of = _Places(core), np.append(own[: len(core)], -1)
+        for batch in batches:
+            words, traits = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            for data in texts_as_bytes(batch.column("text")):
+                found = word_hashes(data, lower=True)
+                line = np.full(len(found) + 2, ends)
+                line[1:-1] = class_of[places.of(found)]
+                here, before, after = line[1:-1], line[:-2], line[2:]
+                words.append(found)
+                traits.append(itself + np.where(here < 0, classes, here))
+                for beside, first in ((after, 0), (before, classes + 1)):
+                    telling = (here < 0) & (beside >= 0)
+                    words.append(found[telling])
+                    traits.append(first + beside[telling])
+            words, index = np.unique(np.concatenate(words), return_inverse=True)
+            width = itself + classes + 1
+            cells, times = np.unique(index * width + np.concatenate(traits), return_counts=True)
+            columns = {"word": words.view(np.int64)[cells // width], "trait": (cells % width).astype(np.int16), "times": times}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.select("text").mapInArrow(count, "word bigint, trait smallint, times bigint")
+
+
+def _trait_weights(table: np.ndarray) -> np.ndarray:
+    """What each trait says for each class, from the class bigrams of the core.
+
+    Weights are whole numbers, so that sums do not depend on the order of rows.
+    """
+    classes = len(table) - 1
+    follows = np.log((table + 1) / (table.sum(axis=1, keepdims=True) + len(table)))[:classes].T
+    precedes = np.log((table + 1) / (table.sum(axis=0, keepdims=True) + len(table)))[:, :classes]
+    weights = np.rint(np.concatenate([follows, precedes]) * (1 << 20)).astype(np.int64)
+    return np.concatenate([weights, np.eye(classes + 1, classes, dtype=np.int64)])
+
+
+def word_classes(docs: DataFrame, counts: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
+    """``word`` (as hash), ``times`` and ``class`` of every word of ``docs``, whose ``word_counts`` are ``counts``.
+
+    The class is -1 for words that never stand beside a core word or an end.
+    """
+    ranked = counts.where(F.col("word") != int(END)).orderBy(F.desc("times"), "word").limit(sizes.core).toArrow()
+    core = ranked.column("word").to_numpy().view(np.uint64)
+    neighbours = neighbour_counts(docs, core)
+    own = exchange(neighbours, sizes.classes, sizes.passes)
+    member = np.eye(sizes.classes + 2, dtype=np.int64)[own]
+    known = np.delete(np.arange(sizes.classes + 2), sizes.classes)
+    weights = _trait_weights((member.T @ neighbours @ member)[np.ix_(known, known)])
+    itself = 2 * (sizes.classes + 1)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up each word's rows, which follow each other; the last word of a batch may go on in the next."""
+        word, times, votes = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, sizes.classes), np.int64)
+
+        def chosen(part: slice) -> pa.RecordBatch:
+            best = np.where(votes[part].any(axis=1), votes[part].argmax(axis=1), -1)
+            return pa.RecordBatch.from_pydict({"word": word[part], "times": times[part], "class": best.astype(np.int32)})
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            trait, count = batch.column("trait").to_numpy(), batch.column("times").to_numpy()
+            lines = np.concatenate([word[-1:], batch.column("word").to_numpy()])
+            starts = np.flatnonzero(np.diff(lines, prepend=lines[0] ^ 1))
+            times = np.add.reduceat(np.concatenate([times[-1:], count * (trait >= itself)]), starts)
+            votes = np.add.reduceat(np.concatenate([votes[-1:], weights[trait] * count[:, None]]), starts)
+            word = lines[starts]
+            yield chosen(slice(0, -1))
+        yield chosen(slice(-1, None))
+
+    together = _neighbours(docs, core, own, sizes.classes).repartition("word").sortWithinPartitions("word")
+    return together.mapInArrow(choose, "word bigint, times bigint, class int")
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """Log10 probabilities; ``common`` words with their counts, most frequent first.
+    """Words of every task, and the logarithm (base 10) of what a word's count plus one is divided by in each class.
 
-    The first words of ``common`` are the clustered ones, in the order of ``classes``.
+    ``open_class`` is the class of words without one.
     """
 
     common: np.ndarray
     times: np.ndarray
     classes: np.ndarray
-    transitions: np.ndarray
-    emissions: np.ndarray
-    tokens: int
-    distinct: int
-    other_total: float
+    open_class: int
+    totals: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, counts: DataFrame, sizes: Sizes = Sizes()) -> ClassModel:
-        """Learn from ``docs``, whose ``word_counts`` are ``counts``."""
-        tokens, distinct = (value or 0 for value in counts.agg(F.sum("times"), F.count("*")).first())
-        ranked = counts.where(F.col("word") != int(END)).orderBy(F.desc("times"), "word").limit(sizes.common).toArrow()
-        common = ranked.column("word").to_numpy().view(np.uint64)
-        times = ranked.column("times").to_numpy()
-        clustered = min(sizes.clustered, len(common))
-        neighbours = neighbour_counts(docs, common[:clustered])
-        own = exchange(neighbours, sizes.classes, sizes.passes)
-        member = np.eye(sizes.classes + 2, dtype=np.int64)[own]
-        table = member.T @ neighbours @ member
-        ends = int(neighbours[-1].sum())
-        others = tokens - ends - int(times[:clustered].sum())
-        of_class = np.bincount(own[:clustered], times[:clustered], sizes.classes + 2)
+    def of(cls, words: DataFrame, sizes: Sizes) -> ClassModel:
+        """From the ``word_classes`` of the training texts."""
+        tokens, distinct = np.zeros((2, sizes.classes + 1), np.int64)
+        for row in words.groupBy("class").agg(F.sum("times").alias("tokens"), F.count("*").alias("distinct")).collect():
+            tokens[row["class"]], distinct[row["class"]] = row.tokens, row.distinct
+        open_class = int(distinct[:-1].argmax())
+        tokens[open_class] += tokens[-1]
+        distinct[open_class] += distinct[-1]
+        common = words.orderBy(F.desc("times"), "word").limit(sizes.common).toArrow()
+        classes = common.column("class").to_numpy()
         return cls(
-            common,
-            times,
-            own,
-            np.log10((table + 1) / (table.sum(axis=1, keepdims=True) + len(table))),
-            np.log10(times[:clustered] / of_class[own[:clustered]]),
-            tokens,
-            distinct,
-            float(np.log10(others + max(0, distinct - clustered - 1) + 1)),
+            common.column("word").to_numpy().view(np.uint64),
+            common.column("times").to_numpy(),
+            np.where(classes < 0, open_class, classes),
+            open_class,
+            np.log10(tokens[:-1] + distinct[:-1] + 1),
         )
 
     def parts(self, places: _Places, words: np.ndarray) -> tuple:
-        """What common words and classes give; then the rare words and how often each occurs.
+        """What common words give: their number, logarithms and class pairs; then the rare words and their neighbours.
 
-        Of each rare word the logarithm of its count plus one is still to be added
-        to both scores.
+        A neighbour that is rare itself has the class -1.
         """
-        size = len(self.emissions)
+        ends = len(self.totals)
         at = places.of(words)
         common = at < len(self.common)
-        clustered = at[at < size]
-        line = np.full(len(words) + 2, len(self.classes) - 1)
-        line[1:-1] = np.minimum(at, size)
-        line = self.classes[line]
-        plus_one = np.log10(self.times[at[common]] + 1.0)
-        others = plus_one[at[common] >= size].sum() - (len(words) - len(clustered)) * self.other_total
-        score = self.transitions[line[:-1], line[1:]].sum() + self.emissions[clustered].sum() + others
-        rare, times = np.unique(words[~common], return_counts=True)
-        return int(common.sum()), float(plus_one.sum()), float(score), rare.view(np.int64), times
+        line = np.full(len(words) + 2, ends)
+        line[1:-1] = np.append(self.classes, -1)[at]
+        plus_one = float(np.log10(self.times[at[common]] + 1.0).sum())
+        shares = plus_one - float(self.totals[line[1:-1][common]].sum())
+        known = (line[:-1] >= 0) & (line[1:] >= 0)
+        pairs = (line[:-1] * (ends + 1) + line[1:])[known]
+        rare = np.flatnonzero(~common)
+        return int(common.sum()), plus_one, shares, pairs, words[rare].view(np.int64), rare, line[rare], line[rare + 2]
+
+
+def _lists(parts: tuple, kind: pa.DataType) -> pa.Array:
+    ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *parts]), kind))
+
+
+_PARTS = {
+    "n_tokens": pa.int64(),
+    "known": pa.int64(),
+    "logs": pa.float64(),
+    "shares": pa.float64(),
+    "pairs": pa.int32(),
+    "word": pa.int64(),
+    "place": pa.int32(),
+    "before": pa.int32(),
+    "after": pa.int32(),
+}
+
+
+def _common_parts(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """``ClassModel.parts`` of every row; lists of rare words side by side."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        places = _Places(model.common)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            words = [word_hashes(data, lower=True) for data in texts_as_bytes(batch.column("text"))]
+            values = [[len(line) + 1 for line in words], *zip(*[model.parts(places, line) for line in words])]
+            columns = [
+                (pa.array if k < 4 else _lists)(value, kind) for k, (value, kind) in enumerate(zip(values, _PARTS.values()))
+            ]
+            own = [batch.column(name) for name in ("row", "doc_id", "learned")]
+            yield pa.RecordBatch.from_arrays(own + columns, ["row", "doc_id", "learned", *_PARTS])
+
+    lists = "pairs array<int>, word array<bigint>, place array<int>, before array<int>, after array<int>"
+    return docs.mapInArrow(
+        split,
+        f"row bigint, doc_id bigint, learned boolean, n_tokens bigint, known bigint, logs double, shares double, {lists}",
+    )
+
+
+def _rare_pairs(classes: int) -> Column:
+    """Class pairs around the rare words of a text, from the list ``rare`` in any order."""
+
+    @F.arrow_udf("array<int>")
+    def pairs(rare: pa.Array) -> pa.Array:
+        place, own, before, after = (column.to_numpy().astype(np.int64) for column in rare.flatten().flatten())
+        text = np.repeat(np.arange(len(rare)), rare.value_lengths().to_numpy())
+        order = np.lexsort((place, text))
+        text, own, before, after = text[order], own[order], before[order], after[order]
+        # A rare word after another one begins where that one ends; that pair counts with the later word.
+        before = np.where(before < 0, np.roll(own, 1), before)
+        found = np.concatenate([before * (classes + 1) + own, (own * (classes + 1) + after)[after >= 0]])
+        text = np.concatenate([text, text[after >= 0]])
+        ends = np.append(0, np.cumsum(np.bincount(text, minlength=len(rare)))).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, pa.array(found[np.argsort(text, kind="stable")], pa.int32()))
+
+    return pairs(F.col("rare"))
+
+
+def _transitions(pairs: DataFrame, classes: int) -> np.ndarray:
+    """Log10 probabilities of each class after each other one, one added to each count."""
+    size = classes + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column("pairs").flatten().to_numpy(), minlength=size * size)
+        yield pa.RecordBatch.from_pydict({"pair": np.arange(size * size), "times": total})
+
+    counted = pairs.mapInArrow(count, "pair bigint, times bigint").groupBy("pair").agg(F.sum("times").alias("times"))
+    table = np.zeros(size * size, np.int64)
+    for row in counted.collect():
+        table[row.pair] = row.times
+    table = table.reshape(size, size)
+    return np.log10((table + 1) / (table.sum(axis=1, keepdims=True) + size))
 
 
-_PARTS = "n_tokens bigint, n_known bigint, base double, score double, rare array<struct<word:bigint,times:bigint>>"
+def _sum_of(transitions: np.ndarray) -> Column:
+    @F.arrow_udf("double")
+    def total(pairs: pa.Array) -> pa.Array:
+        text = np.repeat(np.arange(len(pairs)), pairs.value_lengths().to_numpy())
+        return pa.array(np.bincount(text, transitions.ravel()[pairs.flatten().to_numpy()], len(pairs)), pa.float64())
 
+    return total(F.col("pairs"))
 
-def scored(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
-    """Token counts and log10 probabilities of every row's text.
+
+def text_scores(docs: DataFrame, learned: Column, sizes: Sizes = Sizes()) -> DataFrame:
+    """Token counts and log10 probabilities of every row's text, by a model of the rows that are ``learned``.
 
     ``base_score`` is that of single words with one added to each count,
     ``score`` that of the class model.  Null and empty texts consist of their end.
     Columns of ``docs`` other than ``doc_id`` are not returned; repeated rows are
     scored each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rare_type = pa.list_(pa.struct({"word": pa.int64(), "times": pa.int64()}))
+    training = docs.where(learned).select("text")
+    counts = stored(word_counts(training), "word-counts")
+    tokens, distinct = (value or 0 for value in counts.agg(F.sum("times"), F.count("*")).first())
+    ends = counts.where(F.col("word") == int(END)).agg(F.sum("times")).first()[0] or 0
+    words = stored(word_classes(training, counts, sizes), "word-classes")
+    model = ClassModel.of(words, sizes)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        places = _Places(model.common)
-        for batch in batches:
-            words = [word_hashes(data, lower=True) for data in texts_as_bytes(batch.column("text"))]
-            found = [model.parts(places, line) for line in words]
-            known, base, total, rare, times = zip(*found) if found else ([], [], [], [], [])
-            ends = np.cumsum([0, *map(len, rare)], dtype=np.int32)
-            pairs = [np.concatenate([np.empty(0, np.int64), *part]) for part in (rare, times)]
-            columns = [
-                batch.column("row"),
-                batch.column("doc_id"),
-                pa.array([len(line) + 1 for line in words], pa.int64()),
-                pa.array(known, pa.int64()),
-                pa.array(base, pa.float64()),
-                pa.array(total, pa.float64()),
-                pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(pairs, ["word", "times"])).cast(rare_type),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare"])
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text")
-    parts = stored(rows.mapInArrow(score, f"row bigint, doc_id bigint, {_PARTS}"), "class-lm")
-    rare = parts.select("row", F.inline("rare")).withColumnRenamed("times", "here")
-    rare_sums = (
-        rare.join(counts.hint("shuffle_hash"), "word")
-        .groupBy("row")
-        .agg(F.sum("here").alias("rare_known"), F.sum(F.col("here") * F.log10(F.col("times") + 1)).alias("rare_logs"))
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), learned.alias("learned"), "text"
     )
-    ends = counts.where(F.col("word") == int(END)).agg(F.sum("times")).first()[0] or 0
-    logs = F.coalesce("rare_logs", F.lit(0.0))
-    per_token = float(np.log10(model.tokens + model.distinct + 1))
-    return parts.drop("rare").join(rare_sums, "row", "left").select(
+    parts = stored(_common_parts(rows, model), "text-classes")
+    times = F.coalesce("times", F.lit(0))
+    own = F.when(F.col("class") >= 0, F.col("class")).otherwise(model.open_class)
+    totals = F.array(*map(F.lit, model.totals.tolist()))
+    rare = (
+        parts.select("row", "learned", F.inline(F.arrays_zip("word", "place", "before", "after")))
+        .join(words.hint("shuffle_hash"), "word", "left")
+        .groupBy("row", "learned")
+        .agg(
+            F.count("times").alias("rare_known"),
+            F.sum(F.log10(times + 1)).alias("rare_logs"),
+            F.sum(F.log10(times + 1) - F.get(totals, own)).alias("rare_shares"),
+            F.collect_list(F.struct("place", own.alias("own"), "before", "after")).alias("rare"),
+        )
+    )
+    rare = stored(rare.withColumn("pairs", _rare_pairs(sizes.classes)).drop("rare"), "rare-words")
+    pairs = parts.where("learned").select("pairs").unionAll(rare.where("learned").select("pairs"))
+    transitions = _sum_of(_transitions(pairs, sizes.classes))
+
+    rare = rare.select("row", "rare_known", "rare_logs", "rare_shares", transitions.alias("rare_transitions"))
+    common = parts.select("row", "doc_id", "n_tokens", "known", "logs", "shares", transitions.alias("transitions"))
+    filled = common.join(rare, "row", "left").fillna(0, rare.columns[1:])
+    per_token = float(np.log10(tokens + distinct + 1))
+    return filled.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + logs + float(np.log10(ends + 1)) - F.col("n_tokens") * per_token).alias("base_score"),
-        (F.col("score") + logs).alias("score"),
+        (F.col("known") + F.col("rare_known") + int(ends > 0)).alias("n_known"),
+        F.lit(tokens).cast("bigint").alias("train_tokens"),
+        (F.col("logs") + F.col("rare_logs") + float(np.log10(ends + 1)) - F.col("n_tokens") * per_token).alias("base_score"),
+        (F.col("shares") + F.col("rare_shares") + F.col("transitions") + F.col("rare_transitions")).alias("score"),
     )
 
 
@@ -260,9 +424,6 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents; a seventh, chosen by a checksum of the id, is held out from learning."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    learned = docs.where(~held_out)
-    counts = stored(word_counts(learned), "word-counts")
-    found = scored(docs, ClassModel.fit(learned, counts), counts)
-    return found.withColumns(
+    return text_scores(docs, ~held_out).withColumns(
         {"held_out": held_out, "perplexity": F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))}
     )
