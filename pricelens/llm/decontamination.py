@@ -11,10 +11,14 @@ the document, where shingles that few items hold weigh more.
 A single other word already turns several bits, so a copy with changed words is found
 by a window that the changes leave intact.  The windows are so short and lie so close
 that changes which spoil all of them also take the similarity below its default threshold.
+
+Short items are found only where all their words stand unchanged.  In scripts written
+without spaces every character counts as a word.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -41,6 +45,9 @@ SLICE_ITEMS = 20_000
 # Case, punctuation and white space do not tell a passage from its copy.
 _BREAKS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
+# UTF-8 bytes of Chinese characters, Japanese kana and Thai letters.
+_UNSPACED = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}|\xe0[\xb8\xb9][\x80-\xbf]")
+
 MATCHES = "array<struct<item_id:bigint,similarity:double,distance:int,first_word:bigint,n_words:bigint>>"
 
 
@@ -48,13 +55,16 @@ MATCHES = "array<struct<item_id:bigint,similarity:double,distance:int,first_word
 class Matching:
     """``similarity`` of the shingles of ``shingle_words`` words from which an item counts as found.
 
-    Items of fewer than ``min_words`` words are phrases that any text may hold
-    and are not searched for.
+    Items of fewer than ``exact_below`` words must be found word for word.
     """
 
     shingle_words: int = 3
     similarity: float = 0.7
-    min_words: int = 8
+    exact_below: int = 8
+
+
+def _words(data: bytes) -> np.ndarray:
+    return word_hashes(_UNSPACED.sub(rb" \g<0> ", data), lower=True, breaks=_BREAKS)
 
 
 def fingerprints(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -120,8 +130,8 @@ class ItemIndex:
         self.matching = matching
         self.ids, self.words = [], []
         for item_id, text in items:
-            words = word_hashes((text or "").encode(), lower=True, breaks=_BREAKS)
-            if len(words) >= matching.min_words:
+            words = _words((text or "").encode())
+            if len(words):
                 self.ids.append(item_id)
                 self.words.append(words)
         self.held = [np.unique(self.shingles(words)) for words in self.words]
@@ -145,7 +155,12 @@ class ItemIndex:
         return self.weights[np.where(known, at, len(self.known))]
 
     def similarity(self, item: int, words: np.ndarray) -> float:
-        """Weighted Jaccard similarity; 0 where the shared shingles alone show that it is too low."""
+        """Weighted Jaccard similarity; 0 where the shared shingles alone show that it is too low.
+
+        A short item has similarity 1 with its own words and 0 with all others.
+        """
+        if len(self.words[item]) < self.matching.exact_below:
+            return float(np.array_equal(self.words[item], words))
         ours, weights, theirs = self.held[item], self.held_weights[item], self.shingles(words)
         at = np.minimum(np.searchsorted(ours, theirs), len(ours) - 1)
         same = ours[at] == theirs
@@ -162,7 +177,7 @@ class ItemIndex:
         The words of all texts are searched in one line; windows that reach
         over the end of a text are left out.
         """
-        words = [word_hashes(data, lower=True, breaks=_BREAKS) for data in texts]
+        words = [_words(data) for data in texts]
         bounds = list(accumulate(map(len, words), initial=0))
         line = np.concatenate([np.empty(0, np.uint64), *words])
         best: list[dict[int, dict]] = [{} for _ in words]
@@ -215,8 +230,8 @@ def benchmark_matches(text: Column, benchmark: DataFrame, matching: Matching = M
     """The benchmark items in each text, as an array of ``MATCHES``.
 
     ``benchmark`` has ``item_id`` and ``text``.  It may have any size: at most
-    about ``SLICE_ITEMS`` items are held at once.  Null, empty and short texts hold
-    no item; repeated items are each reported.
+    about ``SLICE_ITEMS`` items are held at once.  Null and empty texts hold no item
+    and null or empty items are in no text; repeated items are each reported.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text")
     slices = -(-items.count() // SLICE_ITEMS) or 1

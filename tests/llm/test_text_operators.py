@@ -131,3 +131,21 @@ def test_items_with_changed_words_are_found_wherever_the_change_lies():
                 words = [f"other{k}" if k in changed else word for k, word in enumerate(item)]
                 copies.append(" ".join(["before", *words, "after"]).encode())
         assert copies and all(index.search(copies))
+
+
+def test_short_items_and_scripts_without_spaces():
+    """Made-up items: short ones count only word for word, Chinese and Thai ones by character."""
+    items = [(1, "What is red, round?"), (2, "水的沸点是多少度请问"), (3, "เมืองหลวงคือ"), (4, "yes"), (5, "..."), (6, None)]
+    index = decontamination.ItemIndex(items, decontamination.Matching())
+    texts = {
+        "he asked: what is red round and sweet": {1},
+        "what is red and round": set(),
+        "what is round red": set(),
+        "老师问水的沸点是多少度请问大家": {2},
+        "水很热": set(),
+        "ถามว่าเมืองหลวงคืออะไร": {3},
+        "Yes!": {4},
+        "yesterday ...": set(),
+    }
+    found = index.search([text.encode() for text in texts])
+    assert [{match["item_id"] for match in matches} for matches in found] == list(texts.values())
