@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,21 +160,23 @@ def _neighbours(docs: DataFrame, core: np.ndarray, own: np.ndarray, classes: int
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, class_of = _Places(core), np.append(own[: len(core)], -1)
         for batch in batches:
-            words, traits = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            found = [np.full(1, END)]
             for data in texts_as_bytes(batch.column("text")):
-                found = word_hashes(data, lower=True)
-                line = np.full(len(found) + 2, ends)
-                line[1:-1] = class_of[places.of(found)]
-                here, before, after = line[1:-1], line[:-2], line[2:]
-                words.append(found)
-                traits.append(itself + np.where(here < 0, classes, here))
-                for beside, first in ((after, 0), (before, classes + 1)):
-                    telling = (here < 0) & (beside >= 0)
-                    words.append(found[telling])
-                    traits.append(first + beside[telling])
-            words, index = np.unique(np.concatenate(words), return_inverse=True)
+                found += [word_hashes(data, lower=True), found[0]]
+            # Texts form one line, with an end before and after each.
+            index, words = pd.factorize(np.concatenate(found))
+            of_word = class_of[places.of(words)]
+            of_word[0] = ends
+            line = of_word[index]
             width = itself + classes + 1
-            cells, times = np.unique(index * width + np.concatenate(traits), return_counts=True)
+            inner = np.flatnonzero(index)
+            here = line[inner]
+            cells = [index[inner] * width + itself + np.where(here < 0, classes, here)]
+            others = inner[here < 0]
+            for beside, first in ((line[others + 1], 0), (line[others - 1], classes + 1)):
+                telling = beside >= 0
+                cells.append(index[others[telling]] * width + first + beside[telling])
+            cells, times = np.unique(np.concatenate(cells), return_counts=True)
             columns = {"word": words.view(np.int64)[cells // width], "trait": (cells % width).astype(np.int16), "times": times}
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -232,14 +235,17 @@ def word_classes(docs: DataFrame, counts: DataFrame, sizes: Sizes = Sizes()) ->
 
 @dataclass(frozen=True)
 class ClassModel:
-    """Words of every task, and the logarithm (base 10) of what a word's count plus one is divided by in each class.
+    """The ``common`` words of every task, with what each gives to a text's scores, in logarithms to base 10.
 
-    ``open_class`` is the class of words without one.
+    ``classes``, ``logs`` (of the count plus one) and ``shares`` (of the class) end
+    with an entry for all other words.  ``totals`` is what a word's count plus one is
+    divided by in each class, ``open_class`` the class of words without one.
     """
 
     common: np.ndarray
-    times: np.ndarray
     classes: np.ndarray
+    logs: np.ndarray
+    shares: np.ndarray
     open_class: int
     totals: np.ndarray
 
@@ -254,12 +260,16 @@ class ClassModel:
         distinct[open_class] += distinct[-1]
         common = words.orderBy(F.desc("times"), "word").limit(sizes.common).toArrow()
         classes = common.column("class").to_numpy()
+        classes = np.where(classes < 0, open_class, classes)
+        totals = np.log10(tokens[:-1] + distinct[:-1] + 1)
+        logs = np.log10(common.column("times").to_numpy() + 1.0)
         return cls(
             common.column("word").to_numpy().view(np.uint64),
-            common.column("times").to_numpy(),
-            np.where(classes < 0, open_class, classes),
+            np.append(classes, -1),
+            np.append(logs, 0.0),
+            np.append(logs - totals[classes], 0.0),
             open_class,
-            np.log10(tokens[:-1] + distinct[:-1] + 1),
+            totals,
         )
 
     def parts(self, places: _Places, words: np.ndarray) -> tuple:
@@ -269,15 +279,14 @@ class ClassModel:
         """
         ends = len(self.totals)
         at = places.of(words)
-        common = at < len(self.common)
         line = np.full(len(words) + 2, ends)
-        line[1:-1] = np.append(self.classes, -1)[at]
-        plus_one = float(np.log10(self.times[at[common]] + 1.0).sum())
-        shares = plus_one - float(self.totals[line[1:-1][common]].sum())
-        known = (line[:-1] >= 0) & (line[1:] >= 0)
-        pairs = (line[:-1] * (ends + 1) + line[1:])[known]
-        rare = np.flatnonzero(~common)
-        return int(common.sum()), plus_one, shares, pairs, words[rare].view(np.int64), rare, line[rare], line[rare + 2]
+        line[1:-1] = self.classes[at]
+        rare = np.flatnonzero(line[1:-1] < 0)
+        pairs = line[:-1] * (ends + 1) + line[1:]
+        if len(rare):
+            pairs = np.delete(pairs, np.concatenate([rare, rare + 1]))
+        logs, shares = float(self.logs[at].sum()), float(self.shares[at].sum())
+        return len(words) - len(rare), logs, shares, pairs, words[rare].view(np.int64), rare, line[rare], line[rare + 2]
 
 
 def _lists(parts: tuple, kind: pa.DataType) -> pa.Array:
