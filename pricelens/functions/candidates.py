@@ -34,10 +34,14 @@ def _signs(currency: Sequence[str]) -> list[str]:
     return [marker for marker in currency if len(marker) == 1]
 
 
+def marker_pattern(currency: Sequence[str] = CURRENCY_MARKERS) -> str:
+    """A marker, or a sign's unprocessed JSON/Python escape."""
+    return _any_of([*currency, *[f"\\u{ord(sign):04x}" for sign in _signs(currency)]])
+
+
 def _amount_body(currency: Sequence[str]) -> str:
-    """A marker, or a sign's unprocessed JSON/Python escape, and the digits after it."""
-    escapes = [f"\\u{ord(sign):04x}" for sign in _signs(currency)]
-    return rf"{_any_of([*currency, *escapes])}{WS}*([0-9][0-9.,{WS[1:-1]}]{{2,}})"
+    """A marker and the digits after it."""
+    return rf"{marker_pattern(currency)}{WS}*([0-9][0-9.,{WS[1:-1]}]{{2,}})"
 
 
 def amount_pattern(currency: Sequence[str] = CURRENCY_MARKERS) -> str:
@@ -91,6 +95,55 @@ def text_chunks(text: Column, keyword: str = KEYWORD, currency: Sequence[str] =
     )
 
 
+# Noncharacters, which page text cannot hold: one before the marker of a struck-out
+# amount, one before the keyword.
+_STRUCK, _NAMED = "\ufdd0", "\ufdd1"
+
+
+def mark_struck_amounts(text: Column, currency: Sequence[str] = CURRENCY_MARKERS) -> Column:
+    """Struck-out text with a sign before each currency marker, for ``struck_price_pairs``."""
+    return F.regexp_replace(text, f"(?iU)(?={marker_pattern(currency)})", _STRUCK)
+
+
+def named_products(text: Column, keyword: str = KEYWORD) -> Column:
+    """Text with a sign before each keyword that is a whole word, for ``struck_price_pairs``."""
+    return F.regexp_replace(text, rf"(?iU)\b{_quote(keyword)}\b(?!{_STRUCK}\w)", f"{_NAMED}$0")
+
+
+def struck_price_pairs(text: Column, keyword: str = KEYWORD, currency: Sequence[str] = CURRENCY_MARKERS) -> Column:
+    """Products with a struck-out amount followed by one that is not struck out.
+
+    The keyword, 3 to 140 characters, the old amount and the new one follow each
+    other with no other keyword or amount in between.  ``text`` is a column with both
+    kinds of signs.  Returns ``array<struct<name, old_text, new_text>>``.
+    """
+    amount = amount_pattern(currency)
+    # Amounts alternate with the text before them.
+    before, amounts = F.split(text, amount, -1), F.regexp_extract_all(text, F.lit(amount), 1)
+    steps = F.arrays_zip(
+        F.transform(before, lambda t: F.replace(F.substring_index(t, _NAMED, -1), F.lit(_STRUCK), F.lit(""))).alias("name"),
+        F.transform(before, lambda t: t.contains(_NAMED)).alias("named"),
+        F.transform(before, lambda t: t.endswith(_STRUCK)).alias("struck"),
+        amounts.alias("amount"),
+    )
+    pairs = F.zip_with(steps, F.slice(steps, 2, F.size(steps)), lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+    found = F.filter(
+        pairs,
+        lambda p: p["old"]["named"]
+        & p["old"]["struck"]
+        & F.length(p["old"]["name"]).between(len(keyword) + 3, len(keyword) + 140)
+        & p["new"]["amount"].isNotNull()
+        & ~p["new"]["struck"]
+        & ~p["new"]["named"],
+    )
+    return F.transform(
+        found,
+        lambda p: F.struct(
+            p["old"]["name"].alias("name"), p["old"]["amount"].alias("old_text"), p["new"]["amount"].alias("new_text")
+        ),
+    )
+
+
 def split_lines(text: Column) -> Column:
     """Lines of a rendered text, split at every Unicode line break."""
     return F.split(text, _LINE_BREAK, -1)

@@ -13,6 +13,7 @@ over pages; only its short text nodes go through a decoder in Arrow batches:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from html import unescape
 
 import pandas as pd
@@ -37,6 +38,9 @@ _TEMPLATE = rf"(?i)</?template(?=[\s/>]){_ATTRS}>"
 # A tag: '<' then a letter, '/', '!' or '?', up to the first '>' outside quotes.
 _TAG = rf"<[A-Za-z/!?]{_ATTRS}>"
 
+# Elements whose text is shown struck out.
+_STRUCK = "s|del|strike"
+
 # A script element: its attributes (quote-aware) and its raw content.
 _SCRIPT = rf"(?is)<script(?=[\s/>])({_ATTRS})>(.*?)(?:</script\s*>|\z)"
 
@@ -81,11 +85,16 @@ def _without_templates(page: Column) -> Column:
     return F.when(page.rlike("(?i)<template"), shown).otherwise(page)
 
 
-def text_nodes(html: Column) -> Column:
-    """The pieces of a page between its tags, as written."""
+def shown_markup(html: Column) -> Column:
+    """A page without its comments, scripts, styles and templates."""
     # The array binds the stripped page to a name, so that it is computed once.
     stripped = F.array(F.regexp_replace(html, _HIDDEN, "<x>"))
-    return F.get(F.transform(stripped, lambda page: F.split(_without_templates(page), _TAG, -1)), F.lit(0))
+    return F.get(F.transform(stripped, _without_templates), F.lit(0))
+
+
+def text_nodes(html: Column) -> Column:
+    """The pieces of a page between its tags, as written."""
+    return F.split(shown_markup(html), _TAG, -1)
 
 
 def joined_text(nodes: Column) -> Column:
@@ -94,6 +103,42 @@ def joined_text(nodes: Column) -> Column:
     return F.array_join(F.filter(cleaned, lambda n: n != ""), " ")
 
 
+@F.pandas_udf(T.ArrayType(T.BooleanType()))
+def _inside(pages: pd.Series) -> pd.Series:
+    """Whether an element is open after each tag, given as ``s``, ``/s`` or, if of no interest, an empty text."""
+
+    def flags(tags) -> list[bool]:
+        opened, found = [], [False]
+        for tag in tags:
+            if not tag.startswith("/"):
+                opened += [tag] if tag else []
+            elif tag[1:] in opened:
+                opened.remove(tag[1:])
+            found.append(bool(opened))
+        return found
+
+    return pages.map(lambda tags: tags if tags is None else flags(tags))
+
+
+def has_struck_text(html: Column) -> Column:
+    """Whether a page may hold struck-out text at all."""
+    return html.rlike(rf"(?i)<(?:{_STRUCK})[\s/>]")
+
+
+def text_marking_struck(markup: Column, mark: Callable[[Column], Column]) -> Column:
+    """Visible text as ``visible_text`` gives it, with ``mark`` applied to each struck-out text node.
+
+    ``markup`` is a column that holds the page's ``shown_markup``; it is scanned twice.
+    """
+    tags = F.regexp_extract_all(markup, F.lit(_TAG), F.lit(0))
+    names = F.transform(tags, lambda tag: F.lower(F.regexp_extract(tag, rf"(?i)^<(/?(?:{_STRUCK}))(?=[\s/>])", 1)))
+    nodes = F.arrays_zip(_decoded(F.split(markup, _TAG, -1)).alias("text"), _inside(names).alias("struck"))
+    cleaned = F.transform(
+        nodes, lambda n: F.when(n["struck"], mark(trim_ws(n["text"]))).otherwise(trim_ws(n["text"]))
+    )
+    return F.array_join(F.filter(cleaned, lambda n: n != ""), " ")
+
+
 def visible_text(html: Column) -> Column:
     """Trimmed text nodes of a page joined by single spaces; NULL for NULL html."""
     return joined_text(text_nodes(html))

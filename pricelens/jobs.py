@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.defaults import RAW_COLUMNS
-from pricelens.functions.numbers import parse_price
+from pricelens.functions.numbers import parse_price, utc_date
 from pricelens.functions.text import normalize_key, tidy_product_name
 from pricelens.functions.volume import parse_volume
 from pricelens.functions.html import jsonld_bodies, visible_text, without_comments
@@ -23,10 +23,13 @@ from pricelens.operators.checks import checks_table
 from pricelens.operators import extract as X
 from pricelens.operators import history as H
 from pricelens.operators import indicators as I
+from pricelens.operators import exchange
+from pricelens.operators import monitoring
 from pricelens.operators import reports as R
+from pricelens.operators import promotions
 from pricelens.operators.products import same_product_candidates as same_products
 from pricelens.plans import market as M
-from pricelens.plans.incremental import update_history
+from pricelens.plans.incremental import LISTING_ORDER, update_history
 from pricelens.sources import pages as P
 from pricelens.sources.catalog import source_catalog as flatten_catalog
 from pricelens.sources.csv import read_listings_csv, scan_text_listings, write_csv
@@ -453,6 +456,28 @@ def price_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.price_source_conflicts(_scanned(spark, data_dir))
 
 
+def page_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounts shown as a struck-out old price before the current one."""
+    return promotions.page_promotions(_catalog(spark, data_dir), _pages(spark, data_dir))
+
+
+def source_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run dates on which a catalog source gave no listings, or unusually few, with the cause."""
+    catalog, pages = _catalog(spark, data_dir), _pages(spark, data_dir)
+    run_dates = read_table(spark, data_dir, "collected_pages").select(utc_date(F.col("fetched_at")).alias("fecha")).distinct()
+    return monitoring.source_gap_report(catalog, run_dates, X.page_candidates(X.claimed_pages(pages, catalog)))
+
+
+def implausible_price_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracted listings whose 750 ml price is far from the median of their category.
+
+    The clean listings are stored first, so that the pages are read once.
+    """
+    listings = X.extract_listings(_scanned(spark, data_dir)).withColumn("seq", F.struct(*LISTING_ORDER))
+    out = new_output_dir(spark, "implausible_price_review")
+    return monitoring.implausible_prices(_written_parquet(spark, C.clean_listings(listings), f"{out}/clean_listings"))
+
+
 # ---------------------------------------------------------------- end-to-end runs
 
 
@@ -566,6 +591,12 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.indicator_daily_series(ranged, responses)
 
 
+def _all_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series of every listed indicator, without a date limit."""
+    responses, names = _indicator_inputs(spark, data_dir)
+    return I.indicator_daily_series(I.indicator_range(I.indicator_xml_scan(responses, names), names, *ALL_DAYS), responses)
+
+
 def indicator_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value per indicator and day, the latest request winning."""
     return _daily(spark, data_dir)
@@ -640,10 +671,16 @@ def category_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def real_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly chained price index of the same products, also net of consumer-price inflation."""
-    responses, names = _indicator_inputs(spark, data_dir)
-    obs = I.indicator_range(I.indicator_xml_scan(responses, names), names, *ALL_DAYS)
-    monthly = I.indicator_monthly_average(I.indicator_daily_series(obs, responses))
-    return H.real_price_index(_history(spark, data_dir), I.monthly_cpi(monthly, names))
+    monthly = I.indicator_monthly_average(_all_days(spark, data_dir))
+    return H.real_price_index(_history(spark, data_dir), I.monthly_cpi(monthly, read_table(spark, data_dir, "indicator_list")))
+
+
+def exchange_rate_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a change in the dollar's selling rate reaches prices after 0 to 8 weeks."""
+    out = new_output_dir(spark, "exchange_rate_pass_through")
+    steps = _written_parquet(spark, exchange.price_steps(_history(spark, data_dir)), f"{out}/price_steps")
+    rates = I.named_series(_all_days(spark, data_dir), read_table(spark, data_dir, "indicator_list"))
+    return exchange.exchange_rate_pass_through(steps, rates)
 
 
 def incremental_history_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,11 +64,13 @@ def page_features(
     keyword: str = KEYWORD,
     markers: Sequence[str] = RENDERED_HOST_MARKERS,
     currency: Sequence[str] = CURRENCY_MARKERS,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Per delivered page row: route, failure reason, visible text and every extraction array.
 
-    Built in projection stages so that each page-sized value (text, lines,
-    comment-free HTML) is computed once and then only referenced.
+    Columns of ``pages`` named in ``also`` stay.  Built in projection stages so that
+    each page-sized value (text, lines, comment-free HTML) is computed once and then
+    only referenced.
     """
     r = route(F.col("url"), markers)
     staged = pages.select(
@@ -78,6 +80,7 @@ def page_features(
         "status",
         "html",
         "rendered_text",
+        *also,
         r.alias("route"),
         failure_reason(r).alias("reason"),
     ).select(
@@ -164,7 +167,7 @@ def _dedup_key(c: Column) -> Column:
     )
 
 
-def with_candidates(features: DataFrame) -> DataFrame:
+def with_candidates(features: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Add ``cands``: each readable page's candidates with ``keep`` marking page-level survivors.
 
     A candidate survives when it has a price and is the first of its page
@@ -172,6 +175,7 @@ def with_candidates(features: DataFrame) -> DataFrame:
     key array, computed once per page).
     """
     parsed = features.select(
+        *also,
         "page_id",
         "url",
         "fetched_at",
@@ -181,6 +185,7 @@ def with_candidates(features: DataFrame) -> DataFrame:
     )
     keyed = parsed.select("*", F.transform("parsed", _dedup_key).alias("keys"))
     return keyed.select(
+        *also,
         "page_id",
         "url",
         "fetched_at",

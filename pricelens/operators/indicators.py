@@ -99,6 +99,12 @@ def indicator_monthly_average(daily: DataFrame) -> DataFrame:
     ).select("codigo_indicador", "indicador", "mes", "days", "mean", "min", "max")
 
 
+def named_series(daily: DataFrame, indicator_list: DataFrame, name: str = USD_SELL_NAME) -> DataFrame:
+    """``fecha`` and ``valor`` of the indicator that the list calls ``name``."""
+    code = broadcast_if_small(_code_of(indicator_list, name))
+    return daily.join(code, F.col("codigo_indicador") == F.col("c"), "left_semi").select("fecha", "valor")
+
+
 def monthly_cpi(monthly: DataFrame, indicator_list: DataFrame, name: str = CPI_NAME) -> DataFrame:
     """``mes`` and ``cpi``: the monthly mean of the indicator that the list calls ``name``."""
     code = broadcast_if_small(_code_of(indicator_list, name))
