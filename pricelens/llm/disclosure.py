@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.spans import blanked, count, joined, matches, no_spans, replaced
 from pricelens.llm.tables import stored
-from pricelens.operators.joins import broadcast_if_small
+from pricelens.operators.joins import BROADCAST_MAX_ROWS
 from pricelens.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -30,6 +30,9 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
 
+BROADCAST_BYTES = 16 << 20
+ENTITY = "struct<a:bigint,b:bigint>"
+
 TERM = r"[\p{L}\p{N}]{3,}"
 
 
@@ -76,23 +79,34 @@ def with_values(docs: DataFrame) -> DataFrame:
 
 
 def _entities(found: DataFrame, disclosure: Disclosure) -> tuple[DataFrame, DataFrame]:
-    """The values in each distinct text, and in how many texts each value stands.
+    """The entities in each distinct text, and in how many texts each entity stands.
 
-    Values in too few texts, or in too large a part of them, have no disclosing
-    terms and are left out.
+    Values that stand in exactly the same texts have the same disclosing terms, so
+    they are one entity, named by two hashes of these texts: a list of addresses that
+    is copied about counts once, however long it is.  Values in too few texts, or in
+    too large a part of them, have no disclosing terms and are left out.
     """
     total = F.broadcast(found.agg(F.count_distinct("text_key").alias("total")))
-    entity = F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity")
-    held = found.select("text_key", F.explode("known").alias("span")).select("text_key", entity).distinct()
+    value = F.concat_ws(":", "span.kind", F.lower("span.value")).alias("value")
+    held = found.select("text_key", F.explode("known").alias("span")).select("text_key", value).distinct()
+    texts = [F.bit_xor(F.xxhash64("text_key", F.lit(k))).alias(name) for k, name in enumerate("ab")]
     frequent = (
-        held.groupBy("entity")
-        .agg(F.count("*").alias("with_entity"))
+        held.groupBy("value")
+        .agg(F.count("*").alias("with_entity"), *texts)
         .where(F.col("with_entity") >= disclosure.texts)
         .crossJoin(total)
         .where(F.log2(F.col("total") / F.col("with_entity")) >= disclosure.bits)
+        .select("value", F.struct("a", "b").alias("entity"), "with_entity", "total")
     )
-    frequent = broadcast_if_small(stored(frequent, "entities"))
-    return stored(held.join(frequent.select("entity"), "entity"), "held-entities"), frequent
+    frequent = stored(frequent, "frequent-values")
+    entities = held.join(frequent.select("value", "entity"), "value").select("text_key", "entity").distinct()
+    return stored(entities, "held-entities"), frequent.drop("value").distinct()
+
+
+def _broadcast_if_light(df: DataFrame, size: Column) -> DataFrame:
+    """Mark a stored table for broadcast only where its rows, of ``size`` bytes each, are few and small."""
+    rows, total = df.agg(F.count("*"), F.sum(size)).first()
+    return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS and (total or 0) <= BROADCAST_BYTES else df
 
 
 def disclosing_terms(found: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -106,13 +120,13 @@ def disclosing_terms(found: DataFrame, disclosure: Disclosure = Disclosure()) ->
     entities = held.groupBy("text_key").agg(F.collect_list("entity").alias("entities"))
     known_texts = stored(copied.join(entities, "text_key", "full"), "known-texts")
     terms = F.array_distinct(F.transform(F.regexp_extract_all(blanked(F.col("text"), F.col("known")), F.lit(TERM), F.lit(0)), F.lower))
-    # Each text counts once for its terms alone (no entity), and once for every value in it.
-    nothing = F.array(F.lit(None).cast("string"))
+    # Each text counts once for its terms alone (no entity), and once for every entity in it.
+    nothing = F.array(F.lit(None).cast(ENTITY))
     counted = (
-        found.join(broadcast_if_small(known_texts), "text_key", "left")
+        found.join(_broadcast_if_light(known_texts, 16 * F.coalesce(F.size("entities"), F.lit(0))), "text_key", "left")
         .select(
             (1 / F.coalesce("copies", F.lit(1))).alias("part"),
-            F.concat(nothing, F.coalesce("entities", F.array().cast("array<string>"))).alias("entities"),
+            F.concat(nothing, F.coalesce("entities", F.array().cast(f"array<{ENTITY}>"))).alias("entities"),
             F.explode(terms).alias("term"),
         )
         .select("part", "term", F.explode("entities").alias("entity"))
@@ -129,14 +143,10 @@ def disclosing_terms(found: DataFrame, disclosure: Disclosure = Disclosure()) ->
         .where(F.col("texts") >= disclosure.share * F.col("with_term"))
         .join(frequent, "entity")
         .where(information >= disclosure.bits)
-        .groupBy("entity")
-        .agg(F.collect_list("term").alias("terms"))
-    )
-    return (
-        held.join(broadcast_if_small(stored(telling, "telling-terms")), "entity")
-        .groupBy("text_key")
-        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("telling"))
+        .select("entity", "term")
     )
+    told = held.join(stored(telling, "telling-terms"), "entity")
+    return told.groupBy("text_key").agg(F.collect_set("term").alias("telling"))
 
 
 def with_spans(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -150,7 +160,8 @@ def with_spans(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFr
         lambda value: F.array_contains("telling", F.lower(value)),
     )
     spans = F.concat("known", F.when(F.col("telling").isNotNull(), terms).otherwise(no_spans()))
-    return found.join(broadcast_if_small(telling), "text_key", "left").withColumn("spans", spans)
+    telling = _broadcast_if_light(telling, F.octet_length(F.concat_ws(" ", "telling")))
+    return found.join(telling, "text_key", "left").withColumn("spans", spans)
 
 
 def sanitised(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:

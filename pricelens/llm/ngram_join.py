@@ -41,6 +41,10 @@ BLOCK_CLASSES = 2048
 BLOCK_SHINGLES = 1 << 20
 # Rows of the incidence matrix that are multiplied at once.
 ROWS_AT_ONCE = 16
+# Part keys are widespread from this fraction of all rows on, so there are no more of them
+# than this; they are found among the keys of every SAMPLED-th class.
+WIDESPREAD_KEYS = 10_000
+SAMPLED = 64
 # Classes whose texts are read again are found by a broadcast up to this number.
 BROADCAST_CLASSES = 500_000
 
@@ -142,25 +146,39 @@ def shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _with_holders(keyed: DataFrame) -> DataFrame:
+    """``class`` and ``key`` with the key's number of ``holders``, and whether several classes have it (``shared``).
+
+    The rows of a widespread key stay where they are: only their counts are brought
+    together.  All other keys are counted by a window.  Which keys count as widespread
+    changes the way they are counted, not the result.
+    """
+    sample = keyed.where(F.pmod(F.xxhash64("class"), F.lit(SAMPLED)) == 0)
+    counts = saved(sample.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"))
+    least = sample.count() / WIDESPREAD_KEYS
+    widespread = F.broadcast(counts.where(F.col("times") > least).select("key"))
+    several = F.min("class"), F.max("class")
+    counted = keyed.join(widespread, "key", "left_semi").groupBy("key").agg(
+        F.count("*").alias("holders"), (several[0] < several[1]).alias("shared")
+    )
+    holders = Window.partitionBy("key")
+    others = keyed.join(widespread, "key", "left_anti").select(
+        "class",
+        "key",
+        F.count("*").over(holders).alias("holders"),
+        (several[0].over(holders) < several[1].over(holders)).alias("shared"),
+    )
+    return others.unionByName(keyed.join(F.broadcast(saved(counted)), "key"))
+
+
 def agreeing_parts(rows: DataFrame) -> DataFrame:
     """Edges from each class (``a``) to the part keys (``b``) that tie it to others.
 
     A class leaves out its most widespread keys, as many as its surplus.  As all
     classes rank keys alike, the rarest key that two linked ones share stays with both.
     """
-    holders = Window.partitionBy("key")
-    shared = (
-        rows.select("class", F.explode("keys").alias("key"))
-        .select(
-            "class",
-            "key",
-            F.count("*").over(holders).alias("holders"),
-            (F.min("class").over(holders) < F.max("class").over(holders)).alias("shared"),
-        )
-        .where("shared")
-        .select("class", "key", "holders")
-        .distinct()
-    )
+    shared = _with_holders(rows.select("class", F.explode("keys").alias("key"))).where("shared")
+    shared = shared.select("class", "key", "holders").distinct()
     surplus = rows.where("surplus is not null").select("class", "surplus").distinct()
     list_of = F.col("key").bitwiseAND(1)
     widespread_first = Window.partitionBy("class", list_of).orderBy(F.desc("holders"), "key")

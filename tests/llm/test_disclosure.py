@@ -1,6 +1,7 @@
 import hashlib
 import re
 
+from pricelens.llm import disclosure
 from pricelens.llm.disclosure import personal_data, sanitised
 
 # Made up for the test; no real person's data.
@@ -73,3 +74,25 @@ def test_terms_far_from_the_value_are_weighed_over_the_whole_corpus(spark):
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert personal_data(spark, str(tmp_path)).collect() == []
+
+
+def test_long_lists_of_values_do_not_multiply_with_terms(spark, monkeypatch):
+    """Made-up texts: a list of addresses that is copied with a nickname, in each text with other words."""
+    store, rows = disclosure.stored, {}
+
+    def counting(df, name):
+        table = store(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(disclosure, "stored", counting)
+
+    def stored_rows(addresses):
+        listed = " ".join(f"user{k}@a.example word{k}" for k in range(addresses))
+        texts = [(k, f"Stormcrow {listed} {k}") for k in range(4)] + [(k, f"plain letter {k}") for k in range(10, 40)]
+        found = {row.doc_id: row.text for row in sanitised(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+        assert found[0] == "[TERM] " + "[EMAIL] [TERM] " * addresses + "0"
+        assert found[10] == "plain letter 10"
+        return rows["term-counts"]
+
+    assert stored_rows(80) <= 2 * stored_rows(40)

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from pricelens.llm import ngram_join
 from pricelens.llm.components import connected_components
 from pricelens.llm.ngram_join import Similarity, near_duplicate_components, without_near_duplicates
 
@@ -101,3 +102,13 @@ def test_one_row_of_each_group_stays(spark):
         f"Row(doc_id={doc_id!r}, text={words!r})" for doc_id, words in expected
     )
     assert without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_holders_of_widespread_keys_are_counted_alike(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SAMPLED", 1)
+    monkeypatch.setattr(ngram_join, "WIDESPREAD_KEYS", 10)
+    pairs = [(c, 1) for c in range(60)] + [(7, 2)] * 50 + [(c, 3 + c % 9) for c in range(20)] + [(5, 99)]
+    holders = {key: [c for c, k in pairs if k == key] for _, key in pairs}
+    found = ngram_join._with_holders(spark.createDataFrame(pairs, "class long, key long"))
+    got = sorted(tuple(row) for row in found.select("class", "key", "holders", "shared").collect())
+    assert got == sorted((c, k, len(holders[k]), len(set(holders[k])) > 1) for c, k in pairs)
