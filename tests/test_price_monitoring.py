@@ -11,7 +11,7 @@ import pytest
 from pricelens.operators import exchange, monitoring
 from pricelens.operators import extract as X
 from pricelens.operators.promotions import page_promotions
-from pricelens.streaming.alerts import start_price_drop_stream
+from pricelens.streaming.alerts import page_prices, start_price_drop_stream
 from pricelens.streaming.pages import PAGES_SCHEMA
 
 SHOP, OTHER = "https://tienda.example/tintos", "https://tienda.example/blancos"
@@ -121,6 +121,13 @@ def test_alerts_follow_arrival_and_survive_restarts(spark, catalog, tmp_path):
     assert alerts("steps", pages[:2], pages[2:5], pages[5:]) == want
 
 
+def test_alert_prices_do_not_build_candidates_twice(spark, catalog):
+    prices = page_prices(spark.createDataFrame([page(1, "01-06T12:00", "<p>Vino Alto ₡ 5.000</p>")], PAGES_SCHEMA), catalog)
+    plan = prices._jdf.queryExecution().optimizedPlan().toString()
+    assert "size(transform(" not in plan and "size(CASE" not in plan
+    assert [(r.producto_normalizado, r.price) for r in prices.collect()] == [("vino alto", 5000.0)]
+
+
 def test_price_changes_follow_the_rate_weeks_later(spark):
     rates = {dt.date(2025, 1, 1): 500.0, dt.date(2025, 1, 13): 510.0, dt.date(2025, 1, 20): 530.0, dt.date(2025, 1, 27): 520.0}
     # Prices move by half of what the rate did a week before.
