@@ -17,10 +17,12 @@ from collections.abc import Callable
 from html import unescape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.functions.batches import convert_rows
 from pricelens.functions.text import trim_ws
 
 # The rest of a tag up to its '>'.  A quote opens a value only after '=', so an
@@ -54,14 +56,18 @@ _RAW_OR_COMMENT = (
 _JSONLD_TYPE = r"""(?:^|\s)(?i:type)\s*=\s*(?:"application/ld\+json"|'application/ld\+json'|application/ld\+json(?=[\s/]|$))"""
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _decoded(pages: pd.Series) -> pd.Series:
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _decoded(pages: pa.Array) -> pa.Array:
     """Text nodes with their character references replaced, by the rules of HTML5.
 
     These cover over two thousand names, some without a closing semicolon, and
     numbers that stand for other characters than their own.
     """
-    return pages.map(lambda nodes: nodes if nodes is None else [unescape(n) if "&" in n else n for n in nodes])
+
+    def decode(nodes: list[str] | None) -> list[str] | None:
+        return nodes and [unescape(n) if "&" in n else n for n in nodes]
+
+    return convert_rows(pages, decode, pa.list_(pa.string()))
 
 
 def _without_templates(page: Column) -> Column:

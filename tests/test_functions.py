@@ -1,8 +1,12 @@
 """Column functions on small hand-built inputs, including odd rows."""
 
+import weakref
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.functions.batches import convert_rows
 from pricelens.functions.numbers import coerce_number, parse_price, round_cents
 from pricelens.functions.text import normalize_key, tidy_product_name
 from pricelens.functions.volume import parse_volume
@@ -151,3 +155,26 @@ def test_normalize_key(spark):
         None,
         "ámbar",
     ]
+
+
+def test_rows_are_converted_a_few_at_a_time():
+    alive, most = weakref.WeakSet(), 0
+
+    class Text(str):
+        pass
+
+    def convert(words):
+        nonlocal most
+        if words is None:
+            return None
+        out = [Text(w.upper()) for w in words]
+        alive.update(out)
+        most = max(most, len(alive))
+        return out
+
+    rows = [None if k % 7 == 0 else ["a", str(k)] for k in range(1000)]
+    kind = pa.list_(pa.string())
+    got = convert_rows(pa.array(rows, kind), convert, kind).to_pylist()
+    assert got == [None if r is None else [w.upper() for w in r] for r in rows]
+    assert most <= 2 * 64
+    assert convert_rows(pa.array([], kind), convert, kind).to_pylist() == []
