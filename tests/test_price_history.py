@@ -5,12 +5,13 @@ All shops, pages, products and prices here are made up for the test.
 
 import datetime as dt
 import math
+import random
 
 import pytest
 
 from pricelens.operators import extract as X
 from pricelens.operators import history as H
-from pricelens.operators.products import same_product_candidates
+from pricelens.operators.products import maybe_similar, same_product_candidates
 from pricelens.plans.incremental import update_history
 from pricelens.streaming.pages import PAGES_SCHEMA, late_page_report, start_late_page_stream
 
@@ -143,3 +144,25 @@ def test_conflicting_prices_of_a_page(spark, catalog):
     assert sorted(tuple(r) for r in got) == [
         (retailer, pos, 9, "vino alto", 5200.0, 5300.0) for retailer, pos in ((1, 1), (1, 2), (2, 1))
     ]
+
+
+def test_long_names_of_few_words_are_hardly_compared(spark):
+    # Made-up names: most are drawn at random from 90 words, every fifth is a close variant of the one before.
+    draw = random.Random(5)
+    sets = []
+    for k in range(500):
+        words = set(sets[-1]) if k % 5 == 4 else set(draw.sample(range(90), draw.randint(3, 40)))
+        if k % 5 == 4:
+            words ^= set(draw.sample(range(90), draw.randint(1, 5)))
+        sets.append(sorted(words))
+    rows = [(750.0, k, words) for k, words in enumerate(sets)]
+    found = maybe_similar(spark.createDataFrame(rows, "presentacion_ml double, id long, words array<long>"), 80)
+    pairs = {(r.a, r.b) for r in found.collect()}
+    alike = {
+        (a, b)
+        for a in range(500)
+        for b in range(a, 500)
+        if len({*sets[a]} & {*sets[b]}) * 5 >= len({*sets[a]} | {*sets[b]}) * 4
+    }
+    assert len(alike) > 520 and alike <= pairs
+    assert len(pairs) < 1500
