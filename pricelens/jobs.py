@@ -699,7 +699,10 @@ def retailer_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_product_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of differently written product names that may mean the same product."""
-    return same_products(clean_table(spark, data_dir))
+    # The names are read several times; from a stored table, each reading is a small plan.
+    out = job_output_dir(spark, "same_product_candidates")
+    names = clean_table(spark, data_dir).select("presentacion_ml", "producto_normalizado").distinct()
+    return same_products(_written_parquet(spark, names, f"{out}/product_names"))
 
 
 def offer_discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
